@@ -75,7 +75,13 @@ def replace_window(current: DataFrame, fresh: DataFrame, date_col: str, start: C
 
 
 class VersionedTable:
-    """A table stored as numbered, atomically committed version folders."""
+    """A table stored as numbered, atomically committed version folders.
+
+    Each version carries a tag naming the change that produced it (for example the
+    load date). Committing a tag that is already committed returns that version
+    unchanged, so a rerun of a finished job is a no-op; a version folder left without
+    ``_SUCCESS`` by a stopped job is never read and is skipped by the next number.
+    """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -85,7 +91,7 @@ class VersionedTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self) -> list[tuple[int, str, bool]]:
+    def _versions(self) -> list[tuple[int, str, str, bool]]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return []
@@ -93,34 +99,51 @@ class VersionedTable:
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("version-"):
+                parts = name.split("-", 2)
                 try:
-                    seq = int(name.split("-")[1])
+                    seq = int(parts[1])
                 except (IndexError, ValueError):
                     continue
+                tag = parts[2] if len(parts) > 2 else ""
                 done = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-                out.append((seq, status.getPath().toString(), done))
+                out.append((seq, tag, status.getPath().toString(), done))
         return sorted(out)
 
     def latest_path(self) -> str | None:
-        committed = [p for _, p, done in self._versions() if done]
+        committed = [p for _, _, p, done in self._versions() if done]
         return committed[-1] if committed else None
 
+    def committed_path(self, tag: str) -> str | None:
+        paths = [p for _, t, p, done in self._versions() if done and t == tag]
+        return paths[-1] if paths else None
+
     def exists(self) -> bool:
         return self.latest_path() is not None
 
-    def read(self) -> DataFrame:
-        path = self.latest_path()
+    def read(self, tag: str | None = None) -> DataFrame:
+        path = self.latest_path() if tag is None else self.committed_path(tag)
         if path is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return the committed table."""
+    def commit(self, df: DataFrame, tag: str) -> DataFrame:
+        """Write ``df`` as the next version tagged ``tag`` and return the committed
+        table; when ``tag`` is already committed, return that version instead."""
+        done = self.committed_path(tag)
+        if done is not None:
+            return self.spark.read.parquet(done)
         versions = self._versions()
         seq = versions[-1][0] + 1 if versions else 1
-        path = f"{self.root}/version-{seq:06d}"
+        path = f"{self.root}/version-{seq:06d}-{tag}"
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df`` under ``path`` (dynamic
+    partition overwrite); other partitions are left as they are."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))

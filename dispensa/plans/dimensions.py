@@ -196,18 +196,20 @@ def dim_campaign_scope(campaigns: DataFrame, units: DataFrame, customer_versions
     roots = units.filter(F.col("parent_id").isNull()).select(F.col("unit_id").alias("_root"))
     regional = (units.join(roots, F.col("parent_id") == F.col("_root"), "left_semi")
                 .select(F.col("unit_id").alias("_regional")))
-    biz = units.filter(F.col("is_unit") == 1).select(F.col("unit_id").alias("_u"), "parent_id", "region_code")
-
-    c = camp.join(F.broadcast(regional), F.col("unit_id") == F.col("_regional"), "left")
-    all_units = (c.filter(F.col("unit_id") == 0)
-                 .join(F.broadcast(biz.filter(F.col("region_code").isNotNull())), how="inner")
-                 .select("campaign_id", F.col("_u").alias("scope_unit")))
-    region_units = (c.filter(F.col("_regional").isNotNull())
-                    .join(F.broadcast(biz), F.col("parent_id") == F.col("unit_id"))
-                    .select("campaign_id", F.col("_u").alias("scope_unit")))
-    own_unit = (c.filter((F.col("unit_id") != 0) & F.col("_regional").isNull())
-                .select("campaign_id", F.col("unit_id").alias("scope_unit")))
-    camp_units = all_units.unionByName(region_units).unionByName(own_unit).distinct()
+    # Every business unit answers to the campaign unit ids that select it: 0 when its
+    # region is known, and its parent when that parent is a regional company.
+    biz = units.filter(F.col("is_unit") == 1)
+    by_region = biz.join(regional, F.col("parent_id") == F.col("_regional"))
+    selectors = (biz.filter(F.col("region_code").isNotNull())
+                 .select(F.lit(0).cast("long").alias("_selector"), F.col("unit_id").alias("scope_unit"))
+                 .unionByName(by_region.select(F.col("parent_id").alias("_selector"),
+                                               F.col("unit_id").alias("scope_unit"))))
+    wildcard_units = (camp.join(selectors, F.col("unit_id") == F.col("_selector"))
+                      .select("campaign_id", "scope_unit"))
+    is_wildcard = camp.join(regional, F.col("unit_id") == F.col("_regional"), "left").select(
+        "campaign_id", "unit_id", ((F.col("unit_id") == 0) | F.col("_regional").isNotNull()).alias("_wild"))
+    own_unit = is_wildcard.filter(~F.col("_wild")).select("campaign_id", F.col("unit_id").alias("scope_unit"))
+    camp_units = wildcard_units.unionByName(own_unit).distinct()
 
     cust = current_customers(customer_versions).select("customer_id", "home_unit_id")
     meta = camp.select("campaign_id", "customer_ids", "excluded_ids",

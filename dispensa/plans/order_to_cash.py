@@ -8,8 +8,6 @@ sale line through their bridge ids, so no join multiplies a line.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +16,7 @@ from dispensa.functions.columns import decode, flag
 from dispensa.operators.history import current_versions, point_in_time_join
 from dispensa.operators.windows import running_total
 from dispensa.plans.dimensions import current_products, customer_intervals
+from dispensa.sources.tables import Tables
 
 AMOUNT = T.DecimalType(18, 4)
 SUM_AMOUNT = T.DecimalType(28, 4)
@@ -32,17 +31,9 @@ PAYMENT_TYPES = {1: "advance", 2: "cash", 3: "arrears"}
 JUNK_CREATION_BEFORE = "2012-01-01 00:00:00"
 
 
-@dataclass
-class WholesaleSources:
-    """The raw wholesale history tables a fact build reads."""
-
-    order_versions: DataFrame
-    order_line_versions: DataFrame
-    settlement_lines: DataFrame | None = None
-    receipt_lines: DataFrame | None = None
-    product_versions: DataFrame | None = None
-    quota_terms: DataFrame | None = None
-    customer_versions: DataFrame | None = None
+# The raw tables a wholesale model reads (order_versions, order_line_versions,
+# settlement_lines, receipt_lines, product_versions, quota_terms, customer_versions).
+WholesaleSources = Tables
 
 
 def line_amount(quantity: Column | str = "quantity", price: Column | str = "unit_price") -> Column:
@@ -109,8 +100,9 @@ def sales_line_fact(src: WholesaleSources) -> DataFrame:
                     ).otherwise(F.lit(0)).cast(T.DecimalType(10, 4))
     is_device = F.coalesce(F.col("_is_device") == 1, F.lit(False))
     return lines.select(
-        "line_id", "order_id", "unit_id", "customer_id", "product_id", "salesperson_id", "clerk_id", "source",
-        "created", "confirmed", "status", "sale_type", "sale_mode", "batch_net_price", "settle_flag",
+        "line_id", "order_id", "unit_id", "customer_id", "product_id", "salesperson_id", "clerk_id",
+        "department_id", "source", "storage_id", "created", "confirmed", "status", "sale_type", "sale_mode",
+        "web_order_id", "marketplace_ref", "placed_by_rep", "web_amount_x10000", "batch_net_price", "settle_flag",
         F.when(is_device, F.to_date("confirmed")).otherwise(F.to_date("created")).alias("business_date"),
         flag(F.col("web_order_id").isNotNull() | F.col("tender_ref").isNotNull()
              | F.col("marketplace_ref").isNotNull()).alias("is_ecommerce"),

@@ -134,3 +134,32 @@ def typed_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table of the warehouse, checked against its declared schema."""
     return typed_scan(spark, table_path(tables_dir, name), SCHEMAS[name])
+
+
+class Tables:
+    """The raw tables of one warehouse folder, each read on first use under its
+    declared schema.
+
+    ``Tables(spark, folder)`` reads Parquet files named after the tables;
+    ``Tables.of(name=frame, ...)`` wraps DataFrames that are already built, which is
+    how small hand-made inputs are fed to the same model code.
+    """
+
+    def __init__(self, spark: SparkSession | None = None, tables_dir: str | None = None, **frames: DataFrame):
+        self._spark = spark
+        self._dir = tables_dir
+        self._frames: dict[str, DataFrame] = dict(frames)
+
+    @classmethod
+    def of(cls, **frames: DataFrame) -> Tables:
+        return cls(None, None, **frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            if name not in SCHEMAS or self._dir is None:
+                raise AttributeError(f"no table {name!r}")
+            frames[name] = read_table(self._spark, self._dir, name)
+        return frames[name]
