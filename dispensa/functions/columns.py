@@ -104,3 +104,22 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
 
 def round_half_up(c: Column, scale: int) -> Column:
     return F.round(c, scale)
+
+
+def exact_mean(col: str, scale: int, divisor: int = 1) -> Column:
+    """Aggregate: mean of the integer column ``col`` divided by ``divisor``, rounded
+    half away from zero at ``scale`` places from the exact quotient (integer
+    arithmetic, so ties such as 35.425 never fall to floating-point error). Null when
+    the group has no non-null value."""
+    unit = 10 ** scale
+    s, n = f"sum({col})", f"count({col})"
+    return F.expr(f"CAST(signum({s}) * ((abs({s}) * {2 * unit} + {n} * {divisor}) div ({2 * divisor} * {n})) "
+                  f"AS DOUBLE) / {unit}")
+
+
+def exact_ratio(num: str, den: str, scale: int) -> Column:
+    """``num / den`` of two integer columns rounded half away from zero at ``scale``
+    places from the exact quotient; null when ``den`` is 0 or null."""
+    unit = 10 ** scale
+    return F.expr(f"CASE WHEN {den} <> 0 THEN CAST(signum({num}) * signum({den}) * ((abs({num}) * {2 * unit} "
+                  f"+ abs({den})) div (2 * abs({den}))) AS DOUBLE) / {unit} END")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensa.functions.columns import clean_numeric_id, normalize_label, whole_minutes
+from dispensa.functions.columns import clean_numeric_id, exact_mean, normalize_label, whole_minutes
 from dispensa.functions.worktime import warehouse_minutes
 from dispensa.operators.history import point_in_time_join
 from dispensa.plans.dimensions import product_intervals, storage_category
@@ -100,10 +100,11 @@ def inbound_daily(src: Tables) -> DataFrame:
     act = F.col("act")
     on_receipt = act == "received"
     on_shelf = act == "shelf"
+    stacked = stacked.withColumn("_receipt_min", F.when(on_receipt, F.col("order_receipt_min")))
     g = stacked.groupBy("stat_date", "warehouse_id", "owner_id", "category_norm", "operation").agg(
         *[F.count_if(act == a).alias(f"{a}_lines") for a in ["ordered", "received", "inspected", "shelved",
                                                              "auto_shelved"]],
-        F.round(F.avg(F.when(on_receipt, F.col("order_receipt_min") / 60.0)), 2).alias("mean_receipt_hours"),
+        exact_mean("_receipt_min", 2, 60).alias("mean_receipt_hours"),
         F.count_if(on_receipt & (F.col("_days") <= 2)).alias("received_2d"),
         F.count_if(on_receipt & (F.col("_days") <= 7)).alias("received_7d"),
         F.count_if(on_shelf & (F.col("receipt_shelf_min") <= 1440)).alias("shelved_24h"),
@@ -154,7 +155,7 @@ def _stacked_stages(src: Tables) -> DataFrame:
     starts = {st: s for st, (s, _) in _stage_ends().items()}
     items = [F.when(starts[st].isNotNull() & ends[st].isNotNull(), F.struct(
         F.lit(st).alias("stage"), F.to_date(ends[st]).alias("_end_day"),
-        F.col(f"{st}_min").cast("double").alias("_min"), F.col(f"{st}_work").cast("double").alias("_work")))
+        F.col(f"{st}_min").alias("_min"), F.col(f"{st}_work").alias("_work")))
         for st in STAGES]
     s = d.select("warehouse_id", F.col("category_norm").alias("category"),
                  F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_s"))
@@ -169,16 +170,18 @@ def inbound_service(src: Tables, grain: str = "day") -> DataFrame:
     period = "stat_date" if grain == "day" else "stat_month"
     s = s.withColumn(period, F.col("_end_day") if grain == "day" else F.trunc("_end_day", "month"))
     hours, work = F.col("_min") / 60.0, F.col("_work") / 60.0
+    s = (s.withColumn("_in24", F.when(F.col("_min") <= 1440, 1).otherwise(0))
+         .withColumn("_in48", F.when(F.col("_min") <= 2880, 1).otherwise(0)))
     keys = [period, "warehouse_id", "stage"]
     g = s.groupingSets([[*keys, "category"], keys], *keys, "category").agg(
         _all_label("category"),
         F.count("*").alias("lines"),
-        F.round(F.avg(hours), 4).alias("mean_hours"),
+        exact_mean("_min", 4, 60).alias("mean_hours"),
         F.percentile(hours, [0.5, 0.95]).alias("_p"),
-        F.round(F.avg(work), 4).alias("mean_work_hours"),
+        exact_mean("_work", 4, 60).alias("mean_work_hours"),
         F.percentile(work, [0.5, 0.95]).alias("_pw"),
-        F.round(F.avg(F.when(F.col("_min") <= 1440, 1.0).otherwise(0.0)), 4).alias("within_24h"),
-        F.round(F.avg(F.when(F.col("_min") <= 2880, 1.0).otherwise(0.0)), 4).alias("_w48"))
+        exact_mean("_in24", 4).alias("within_24h"),
+        exact_mean("_in48", 4).alias("_w48"))
     return _relabel(g, "category").select(
         period, "warehouse_id", "category", "stage", "lines", "mean_hours",
         F.col("_p")[0].alias("median_hours"), F.col("_p")[1].alias("p95_hours"), "mean_work_hours",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensa.functions.columns import safe_ratio
+from dispensa.functions.columns import exact_mean, safe_ratio
 from dispensa.operators.history import current_versions
 from dispensa.plans.order_to_cash import (
     SUM_AMOUNT, SUM_QTY, Tables, paid_time, receipt_line_fact, receivable_lines, sales_line_fact,
@@ -80,10 +80,6 @@ def product_sales_daily(src: Tables, sales: DataFrame | None = None) -> DataFram
                     _zero(F.col("return_amount"), SUM_AMOUNT).alias("return_amount"))
 
 
-def _days_mean(days: Column) -> Column:
-    return F.round(F.avg(days.cast("double")), 2)
-
-
 def customer_cash_daily(src: Tables, sales: DataFrame | None = None,
                         receivables: DataFrame | None = None) -> DataFrame:
     """Per day, unit and customer with confirmed sales: sales, the settlements and
@@ -96,12 +92,11 @@ def customer_cash_daily(src: Tables, sales: DataFrame | None = None,
     rec = receivables if receivables is not None else receivable_lines(src, sales)
     rec = rec.select("line_id", "is_settled", "settled_at", "is_paid", "paid_at")
     keys = ["stat_date", "unit_id", "customer_id"]
-    day = (lines.join(rec, "line_id", "left").groupBy(*keys).agg(
-        F.sum("amount").alias("sales_amount"),
-        _days_mean(F.when(F.col("is_settled") == 1, F.datediff(F.to_date("settled_at"), "stat_date")))
-        .alias("mean_days_settled"),
-        _days_mean(F.when(F.col("is_paid") == 1, F.datediff(F.to_date("paid_at"), "stat_date")))
-        .alias("mean_days_paid")))
+    day = (lines.join(rec, "line_id", "left")
+           .withColumn("_ds", F.when(F.col("is_settled") == 1, F.datediff(F.to_date("settled_at"), "stat_date")))
+           .withColumn("_dp", F.when(F.col("is_paid") == 1, F.datediff(F.to_date("paid_at"), "stat_date")))
+           .groupBy(*keys).agg(F.sum("amount").alias("sales_amount"), exact_mean("_ds", 2).alias("mean_days_settled"),
+                               exact_mean("_dp", 2).alias("mean_days_paid")))
 
     owner = lines.select(F.col("line_id").alias("_line"), "unit_id", "customer_id")
     settle = current_versions(src.settlement_lines, "settlement_line_id")
@@ -136,11 +131,10 @@ def settlement_daily(src: Tables, sales: DataFrame | None = None, receivables: D
          .join(sale, F.col("sales_line_id") == F.col("_line"))
          .join(paid, "_line", "left"))
     keys = ["stat_date", "unit_id", "customer_id", "procurement_type"]
-    g = s.groupBy(F.to_date("settle_confirmed").alias("stat_date"), "unit_id", "customer_id",
-                  "procurement_type").agg(
-        F.sum("amount").alias("settle_amount"), F.count("*").alias("settle_lines"),
-        F.count("paid_at").alias("paid_lines"),
-        _days_mean(F.datediff(F.to_date("paid_at"), "business_date")).alias("mean_days_paid"))
+    g = (s.withColumn("_days", F.datediff(F.to_date("paid_at"), "business_date"))
+         .groupBy(F.to_date("settle_confirmed").alias("stat_date"), "unit_id", "customer_id", "procurement_type")
+         .agg(F.sum("amount").alias("settle_amount"), F.count("*").alias("settle_lines"),
+              F.count("paid_at").alias("paid_lines"), exact_mean("_days", 2).alias("mean_days_paid")))
     return g.select(*keys, F.col("settle_amount").cast(SUM_AMOUNT), "settle_lines", "paid_lines", "mean_days_paid")
 
 
@@ -177,8 +171,8 @@ def receipt_daily(src: Tables, sales: DataFrame | None = None, receivables: Data
     paid_off = (per_line.select(*keys, "sales_line_id", "business_date").distinct()
                 .join(paid_day, "sales_line_id")
                 .filter(F.col("_paid_day") == F.col("stat_date"))
-                .groupBy(*keys).agg(F.count("*").alias("paid_off_lines"),
-                                    _days_mean(F.datediff("stat_date", "business_date")).alias("mean_days")))
+                .withColumn("_days", F.datediff("stat_date", "business_date"))
+                .groupBy(*keys).agg(F.count("*").alias("paid_off_lines"), exact_mean("_days", 2).alias("mean_days")))
     out = receipts.join(paid_off, keys, "left")
     return out.select(*keys, F.col("amount").cast(SUM_AMOUNT), F.col("receipts").cast("long"),
                       F.col("lines").cast("long"), _zero(F.col("paid_off_lines"), T.LongType()).alias("paid_off_lines"),
