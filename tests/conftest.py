@@ -9,9 +9,8 @@ from dispensa.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", shuffle_partitions=8, app="dispensa-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="dispensa-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
         s.sparkContext.setCheckpointDir(folder)
     yield s
 
