@@ -28,16 +28,20 @@ from dispensa.session import work_root
 from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, typed_scan
 
 AUDIT = {"row_hash", "created_at", "updated_at", "is_active"}
+# Layout version of the written tables; a change to what a job writes gets a new
+# number, so tables written by an earlier layout are never read as current.
+LAYOUT = "v3"
 
 
 def _ts(text: str):
     return F.lit(text).cast("timestamp_ntz")
 
 
-def table_root(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """Folder of a written table for one source folder, under the shared root."""
+def table_root(spark: SparkSession, name: str, tables_dir: str, root: str | None = None) -> str:
+    """Folder of a written table for one source folder: under ``root`` when given,
+    else under the shared root of the session."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{name}/{digest}"
+    return f"{root or work_root(spark)}/{name}/{digest}-{LAYOUT}"
 
 
 def _unique(df: DataFrame, table: str) -> DataFrame:
@@ -96,7 +100,7 @@ def product_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_line_nightly_capture(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01",
-                               prior: str = "2025-06-01", window_days: int = 60) -> DataFrame:
+                               prior: str = "2025-06-01", window_days: int = 60, root: str | None = None) -> DataFrame:
     """Nightly capture of sales lines into their history table.
 
     1. The history table starts as the source history before ``prior`` (committed
@@ -108,7 +112,7 @@ def order_line_nightly_capture(spark: SparkSession, tables_dir: str, as_of: str
        active only if it is its line's newest and was never retired.
     Every step is keyed by ``as_of``; a rerun reuses what is already committed.
     """
-    root = table_root(spark, "order_line_history", tables_dir)
+    root = table_root(spark, "order_line_history", tables_dir, root)
     table = VersionedTable(spark, root)
     tag = f"capture-{as_of}"
     if table.committed_path(tag) is not None:
@@ -151,12 +155,13 @@ def _latest(df: DataFrame, key: str) -> DataFrame:
     return newest_per_key(df, key)
 
 
-def order_upsert(spark: SparkSession, tables_dir: str, split: str = "2025-06-01", until: str = "2025-07-01") -> DataFrame:
+def order_upsert(spark: SparkSession, tables_dir: str, split: str = "2025-06-01", until: str = "2025-07-01",
+                 root: str | None = None) -> DataFrame:
     """Keyed order table: the latest header before ``split``, upserted with the latest
     header changed in [split, until). Written as a tagged version, so a rerun leaves
     the table unchanged."""
     o = Tables(spark, tables_dir).order_versions
-    table = VersionedTable(spark, table_root(spark, "orders_keyed", tables_dir))
+    table = VersionedTable(spark, table_root(spark, "orders_keyed", tables_dir, root))
     cols = ["order_id", "row_hash", "status", "created_at", "is_active"]
     base = table.commit(_latest(o.filter(F.col("created_at") < _ts(split)), "order_id").select(*cols),
                         f"base-{split}")
@@ -174,12 +179,12 @@ def order_delete_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_incremental_load(spark: SparkSession, tables_dir: str, split: str = "2025-06-01",
-                          lookback_days: int = 60) -> DataFrame:
+                          lookback_days: int = 60, root: str | None = None) -> DataFrame:
     """Incremental load of active line versions into a keyed line table: the changes
     since the target's high-water mark minus ``lookback_days`` are upserted; an empty
     target loads everything. The result is committed atomically as a new version."""
     lines = Tables(spark, tables_dir).order_line_versions.filter(F.col("is_active") == 1)
-    table = VersionedTable(spark, table_root(spark, "lines_keyed", tables_dir))
+    table = VersionedTable(spark, table_root(spark, "lines_keyed", tables_dir, root))
     cols = ["line_id", "row_hash", "quantity", "updated_at"]
     target = table.commit(_latest(lines.filter(F.col("updated_at") < _ts(split)), "line_id").select(*cols),
                           f"base-{split}")
@@ -199,14 +204,14 @@ def lines_per_day(order_versions: DataFrame, order_line_versions: DataFrame) ->
 
 
 def daily_lines_window_refresh(spark: SparkSession, tables_dir: str, old_before: str = "2025-11-01",
-                               start: str = "2025-11-02", end: str = "2026-01-01") -> DataFrame:
+                               start: str = "2025-11-02", end: str = "2026-01-01", root: str | None = None) -> DataFrame:
     """Daily line counts, stored partitioned by month: the table built from rows
     created before ``old_before`` is refreshed by recomputing the days in
     [start, end) from all rows. Only the months the window touches are rewritten; their
     days outside the window are carried over, and a window day without lines ends up
     without a row."""
     s = Tables(spark, tables_dir)
-    root = table_root(spark, "lines_per_day", tables_dir)
+    root = table_root(spark, "lines_per_day", tables_dir, root)
     month = F.trunc("stat_date", "month")
     table = VersionedTable(spark, f"{root}/base", partition_by=["stat_month"])
     cut = _ts(f"{old_before} 00:00:00")

@@ -76,7 +76,7 @@ def snapshot_merge(history: DataFrame, snapshot: DataFrame, key: str | Sequence[
     snap_keys = snapshot.select(*keys).distinct().withColumn("_in_snapshot", F.lit(1))
 
     h = history.join(snap_pairs, match_cols, "left").join(snap_keys, keys, "left")
-    scope = F.lit(True) if in_scope is None else in_scope
+    scope = F.lit(True) if in_scope is None else F.coalesce(in_scope, F.lit(False))
     retire = (F.col("is_active") == 1) & F.col("_seen").isNull() & scope
     keep_active = (F.col("is_active") == 1) & ~retire
     merged_history = (

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from dispensa.jobs import ingestion, logistics, wholesale
+from dispensa.jobs import ingestion, logistics, streams, wholesale
 from dispensa.sql import reference_sql
 
 JOBS = {
@@ -57,12 +57,34 @@ JOBS = {
     "stock_movements": logistics.stock_movements,
     "outbound_owner_daily": logistics.outbound_owner_daily,
     "outbound_owner_monthly": logistics.outbound_owner_monthly,
+    "conditional_update": wholesale.repaired_creation_times,
+    "eshop_orders": wholesale.eshop_orders,
+    "repair_active_flag": ingestion.order_flag_repair,
+    "windowed_extract": ingestion.lines_to_reextract,
+    "typed_source_scan": ingestion.product_source_scan,
+    "snapshot_merge": ingestion.customer_snapshot_merge,
+    "scoped_snapshot_merge": ingestion.customer_scoped_merge,
+    "keyed_upsert": ingestion.order_upsert,
+    "propagate_deletes": ingestion.order_delete_propagation,
+    "incremental_load": ingestion.line_incremental_load,
+    "replace_window": ingestion.daily_lines_window_refresh,
+    "order_line_nightly_capture": ingestion.order_line_nightly_capture,
+    "order_change_stream_capture": streams.order_change_capture,
+    "stock_move_stream_workload": streams.stock_move_workload,
 }
 
 SQL = reference_sql()
 
 
+WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "replace_window",
+           "order_change_stream_capture", "stock_move_stream_workload"}
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, sf001, tmp_path, name):
     assert name in JOBS, f"no job registered for reference SQL {name}"
-    assert_same(JOBS[name](spark, sf001), sf001, SQL[name])
+    if name in WRITING:
+        df = JOBS[name](spark, sf001, root=str(tmp_path))
+    else:
+        df = JOBS[name](spark, sf001)
+    assert_same(df, sf001, SQL[name])
