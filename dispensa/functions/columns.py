@@ -30,17 +30,39 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def safe_ratio(num: Column | str, den: Column | str, scale: int = 4, precision: int = 10) -> Column:
-    """``num / den`` rounded half-up to ``scale`` places, 0 when the denominator is 0 or null.
-
-    Both sides are divided as decimals so the rounding is exact. A ratio that does
-    not fit the result type becomes null rather than failing the job.
+def decimal_ratio(num: Column | str, den: Column | str, scale: int = 4, precision: int = 10,
+                  input_scale: int = 6) -> Column:
+    """``num / den`` rounded half away from zero at ``scale`` places from the exact
+    quotient; null when ``den`` is 0 or null, or when the ratio does not fit
+    ``decimal(precision, scale)``.
+
+    Spark's decimal division rounds its quotient to a bounded scale before any
+    further rounding, which can move a value such as 0.25174985 to 0.251750 and then
+    to 0.2518. Here both sides are shifted to whole numbers (``input_scale`` decimal
+    places are kept), the quotient's floor is checked against the exact remainder and
+    rounded from it, so the result is always the correctly rounded one.
     """
+    shift = F.lit(10 ** input_scale).cast(T.DecimalType(input_scale + 1, 0))
+    whole = T.DecimalType(38, 0)
+    n, d = col_(num), col_(den)
+    a = (F.abs(n.cast(T.DecimalType(30, input_scale))) * shift).cast(whole)
+    b = (F.abs(d.cast(T.DecimalType(30, input_scale))) * shift).cast(whole)
+    unit = F.lit(10 ** scale).cast(T.DecimalType(scale + 1, 0))
+    t0 = F.floor(F.try_divide(a, b) * unit).cast(T.DecimalType(20, 0))
+    t = F.when(t0 * b > a * unit, t0 - 1).otherwise(t0)
+    t = F.when((a * unit - t * b) * 2 >= b, t + 1).otherwise(t)
+    signed = F.when((n < 0) != (d < 0), -t).otherwise(t)
+    out = (signed / unit).try_cast(T.DecimalType(precision, scale))
+    return F.when(d.isNotNull() & (d != 0), out)
+
+
+def safe_ratio(num: Column | str, den: Column | str, scale: int = 4, precision: int = 10) -> Column:
+    """Correctly rounded ``num / den`` (see :func:`decimal_ratio`), 0 when the
+    denominator is 0 or null."""
     out_type = T.DecimalType(precision, scale)
-    n = col_(num).cast(T.DecimalType(38, 8))
-    d = col_(den).cast(T.DecimalType(38, 8))
-    ratio = F.round(F.try_divide(n, d), scale).try_cast(out_type)
-    return F.when(d.isNull() | (d == 0), F.lit(0).cast(out_type)).otherwise(ratio)
+    d = col_(den)
+    return F.when(d.isNull() | (d == 0), F.lit(0).cast(out_type)).otherwise(
+        decimal_ratio(num, den, scale, precision))
 
 
 def has_value(c: Column | str) -> Column:

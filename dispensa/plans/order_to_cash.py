@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensa.functions.columns import decode, flag
+from dispensa.functions.columns import decimal_ratio, decode, flag
 from dispensa.operators.history import current_versions, point_in_time_join
 from dispensa.operators.windows import running_total
 from dispensa.plans.dimensions import current_products, customer_intervals
@@ -96,7 +96,7 @@ def sales_line_fact(src: WholesaleSources) -> DataFrame:
     profit = F.when(batch_known, F.round((F.col("unit_price") - F.col("batch_price")) * F.col("quantity"), 2)
                     ).otherwise(F.lit(0)).cast(T.DecimalType(18, 2))
     margin = F.when(batch_known & (F.col("unit_price") != 0),
-                    F.round(F.try_divide(F.col("unit_price") - F.col("batch_price"), F.col("unit_price")), 4)
+                    decimal_ratio(F.col("unit_price") - F.col("batch_price"), F.col("unit_price"), input_scale=10)
                     ).otherwise(F.lit(0)).cast(T.DecimalType(10, 4))
     is_device = F.coalesce(F.col("_is_device") == 1, F.lit(False))
     return lines.select(
@@ -185,9 +185,8 @@ def settlement_line_fact(src: WholesaleSources, sales: DataFrame | None = None)
 
     def margin(p: str) -> Column:
         ok = F.col(p).isNotNull() & (F.col("net_amount") != 0)
-        return F.when(ok, F.round(F.try_divide(F.col(p).cast(T.DecimalType(28, 4)),
-                                               F.col("net_amount").cast(T.DecimalType(28, 4))), 4)
-                      ).otherwise(F.lit(0)).try_cast(T.DecimalType(10, 4))
+        return F.when(ok, decimal_ratio(F.col(p), F.col("net_amount"))).otherwise(F.lit(0)).cast(
+            T.DecimalType(10, 4))
 
     return s.select(
         "settlement_line_id", "settlement_id", "sales_line_id", F.col("sale_customer_id").alias("customer_id"),
