@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from dispensa.jobs import ingestion, logistics, streams, wholesale
+from dispensa.jobs import ingestion, logistics, nightly, streams, wholesale
 from dispensa.sql import reference_sql
 
 JOBS = {
@@ -82,13 +82,16 @@ JOBS = {
     "eshop_salesperson_monthly": wholesale.eshop_salesperson_monthly,
     "customer_risk_monthly": wholesale.customer_risk_monthly,
     "unit_control_monthly": wholesale.unit_control_monthly,
+    "wholesale_nightly_refresh": nightly.wholesale_nightly_refresh,
+    "logistics_nightly_refresh": nightly.logistics_nightly_refresh,
 }
 
 SQL = reference_sql()
 
 
 WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "replace_window",
-           "order_change_stream_capture", "stock_move_stream_workload"}
+           "order_change_stream_capture", "stock_move_stream_workload", "wholesale_nightly_refresh",
+           "logistics_nightly_refresh"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
