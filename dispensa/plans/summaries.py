@@ -179,13 +179,22 @@ def receipt_daily(src: Tables, sales: DataFrame | None = None, receivables: Data
                       "mean_days")
 
 
-def approx_distinct_buyers_monthly(src: Tables, sales: DataFrame | None = None,
-                                   relative_error: float = 0.01) -> DataFrame:
-    """Buying customers per unit and month counted with a HyperLogLog++ sketch
-    (fixed memory per group however many customers buy), and exact line counts."""
+def daily_buyer_sketches(src: Tables, sales: DataFrame | None = None, lg_k: int = 14) -> DataFrame:
+    """Per day and unit: a mergeable HyperLogLog sketch of the buying customers and the
+    exact count of sale lines. Sketches have a fixed size however many customers buy,
+    and exact small counts (they keep every value until the sketch fills)."""
     lines = (sales if sales is not None else sales_line_fact(src)).filter(
         (F.col("status") == 1) & (F.col("sale_type") == 1) & F.col("created").isNotNull())
-    return (lines.groupBy(F.trunc(F.to_date("created"), "month").alias("stat_month"), "unit_id")
-            .agg(F.approx_count_distinct("customer_id", relative_error).alias("buyers"),
-                 F.count("*").alias("lines"))
+    return (lines.groupBy(F.to_date("created").alias("stat_date"), "unit_id")
+            .agg(F.hll_sketch_agg("customer_id", lg_k).alias("buyers_sketch"), F.count("*").alias("lines")))
+
+
+def approx_distinct_buyers_monthly(src: Tables, sales: DataFrame | None = None, lg_k: int = 14) -> DataFrame:
+    """Buying customers per unit and month, estimated by merging the daily sketches
+    (relative error about 1% at ``lg_k`` 14), with exact line counts. The same daily
+    sketches roll up to any longer period without rereading the lines."""
+    daily = daily_buyer_sketches(src, sales, lg_k)
+    return (daily.groupBy(F.trunc("stat_date", "month").alias("stat_month"), "unit_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch")).alias("buyers"),
+                 F.sum("lines").alias("lines"))
             .filter(F.col("buyers") > 0))
