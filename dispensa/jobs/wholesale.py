@@ -227,3 +227,9 @@ def order_office_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     o = order_to_cash.current_orders(_src(spark, tables_dir).order_versions).filter(
         F.col("created").isNotNull() & F.col("confirmed").isNotNull())
     return o.select("order_id", office_minutes("created", "confirmed").alias("office_minutes"))
+
+
+def open_credit_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open bills per customer from the receivables; no waiver table is kept with the
+    raw tables, so no bill is waived here."""
+    return credit.open_credit_bills(_src(spark, tables_dir))

@@ -179,3 +179,61 @@ def receivable_detail(src: Tables, sales: DataFrame | None = None) -> DataFrame:
         status(F.min("is_settled").over(w), F.min("is_paid").over(w)).alias("order_status"),
         F.col("sold").alias("line_amount"), "settled_amount", "paid_amount", "settled_at", "paid_at",
         status(F.col("is_settled"), F.col("is_paid")).alias("line_status"))
+
+
+def credit_bills(src: Tables, sales: DataFrame | None = None) -> DataFrame:
+    """Open credit bills per confirmed sales order: the sold amount less the confirmed
+    receipts traced to its lines, for orders that still owe something."""
+    sales = sales if sales is not None else sales_line_fact(src)
+    lines = sales.filter(F.col("status") == 1)
+    links = current_versions(src.settlement_lines, "settlement_line_id").select(
+        F.col("settlement_line_id").alias("_sl"), F.col("sales_line_id").alias("line_id"))
+    paid = (current_versions(src.receipt_lines, "receipt_line_id").filter(F.col("receipt_status") == 1)
+            .join(links, F.col("settlement_line_id") == F.col("_sl"))
+            .groupBy("line_id").agg(F.sum("amount").alias("_paid")))
+    per_order = (lines.join(paid, "line_id", "left")
+                 .groupBy("order_id", "customer_id", "unit_id", "salesperson_id", "sale_mode")
+                 .agg(F.min(F.to_date("created")).alias("bill_date"),
+                      (F.sum("amount") - F.coalesce(F.sum("_paid"), F.lit(0))).cast(SUM_AMOUNT).alias("bill_amount")))
+    return per_order.filter(F.col("bill_amount") != 0).select(
+        "customer_id", "unit_id", F.lit("order").alias("source_table"), F.col("order_id").alias("source_id"),
+        "salesperson_id", "bill_date", "bill_amount", "sale_mode")
+
+
+def open_credit_bills(src: Tables, bills: DataFrame | None = None, waivers: DataFrame | None = None,
+                      as_of: str = "2026-01-01", sales: DataFrame | None = None) -> DataFrame:
+    """Open bills per customer. A commissioned or consignment order's bill is replaced
+    by its settlement lines (confirmed or draft, not exempt from collection) that are
+    not yet received in full, each with its outstanding amount, or by 0 when it has
+    none. Bills covered by an approved waiver (status 2) that has not expired by
+    ``as_of`` are removed. ``waivers`` holds source_table, source_id, status, expires."""
+    sales = sales if sales is not None else sales_line_fact(src)
+    bills = bills if bills is not None else credit_bills(src, sales)
+    settle = current_versions(src.settlement_lines, "settlement_line_id").filter(
+        F.col("settle_status").isin(1, 2) & (F.coalesce(F.col("collect_flag"), F.lit(0)) != 1))
+    received = (current_versions(src.receipt_lines, "receipt_line_id").filter(F.col("receipt_status") == 1)
+                .groupBy(F.col("settlement_line_id").alias("_sl")).agg(F.sum("amount").alias("_rec")))
+    order_of = sales.select(F.col("line_id").alias("_line"), F.col("order_id").alias("_order"))
+    unpaid = (settle.join(received, F.col("settlement_line_id") == F.col("_sl"), "left")
+              .join(order_of, F.col("sales_line_id") == F.col("_line"))
+              .withColumn("_owed", F.col("amount") - F.coalesce(F.col("_rec"), F.lit(0)))
+              .filter(F.col("_owed") != 0)
+              .select("_order", "settlement_line_id", F.coalesce(F.to_date("settle_confirmed"),
+                                                                   F.to_date("settle_created")).alias("_date"),
+                      "_owed"))
+    consigned = F.col("sale_mode").isin(2, 3) & (F.col("source_table") == "order")
+    b = bills.join(unpaid, consigned & (F.col("source_id") == F.col("_order")), "left")
+    replaced = F.col("settlement_line_id").isNotNull()
+    out = b.select(
+        "customer_id", "unit_id",
+        F.when(replaced, F.lit("settlement")).otherwise(F.col("source_table")).alias("source_table"),
+        F.when(replaced, F.col("settlement_line_id")).otherwise(F.col("source_id")).alias("source_id"),
+        "salesperson_id",
+        F.when(replaced, F.col("_date")).otherwise(F.col("bill_date")).alias("bill_date"),
+        F.when(replaced, F.col("_owed")).when(consigned, F.lit(0)).otherwise(F.col("bill_amount"))
+        .cast(SUM_AMOUNT).alias("bill_amount"))
+    if waivers is not None:
+        active = waivers.filter((F.col("status") == 2) & (F.col("expires") > F.lit(as_of).cast("timestamp_ntz")))
+        out = out.join(active.select("source_table", "source_id").distinct(), ["source_table", "source_id"],
+                       "left_anti")
+    return out

@@ -230,3 +230,17 @@ def test_reserve_of_one_hundred_in_each_band(spark):
                                ", ".join(f"b{i} decimal(28,4)" for i in range(6)))
     got = df.select(credit.reserve([F.col(f"b{i}") for i in range(6)]).alias("r")).first().r
     assert got == Decimal("255")
+
+
+def test_open_credit_bills_replace_consignment_and_drop_waived(spark):
+    orders = [{"order_id": o, "unit_id": 1, "customer_id": 100, "clerk_id": 1, "created": ts("2024-01-02 10:00:00"),
+               "status": 1, "sale_type": 1, "sale_mode": mode, "credit_status": 3, "source": 1, "storage_id": 1,
+               **audit("2024-01-02 10:00:00")} for o, mode in [(10, 1), (11, 3), (12, 3)]]
+    lines = [_line(1, "100", order_id=10), _line(2, "80", order_id=11), _line(3, "50", order_id=12)]
+    src = _wholesale(spark, lines, [_settlement(11, 2, "80")], orders=orders)
+    waivers = spark.createDataFrame([("order", 10, 2, ts("2030-01-01 00:00:00"))],
+                                    "source_table string, source_id long, status int, expires timestamp_ntz")
+    got = {(r.source_table, r.source_id): r.bill_amount for r in credit.open_credit_bills(src).collect()}
+    assert got == {("order", 10): Decimal("100"), ("settlement", 11): Decimal("80"), ("order", 12): Decimal("0")}
+    waived = {(r.source_table, r.source_id) for r in credit.open_credit_bills(src, waivers=waivers).collect()}
+    assert ("order", 10) not in waived
