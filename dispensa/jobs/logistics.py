@@ -84,3 +84,23 @@ def outbound_owner_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outbound_owner_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.outbound_owner_workload(_src(spark, tables_dir), "month")
+
+
+def inbound_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.inbound_line_fact(_src(spark, tables_dir))
+
+
+def inbound_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.inbound_orders(_src(spark, tables_dir))
+
+
+def inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.inspections(_src(spark, tables_dir))
+
+
+def waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.waves(_src(spark, tables_dir))
+
+
+def outbound_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.outbound_daily(_src(spark, tables_dir))

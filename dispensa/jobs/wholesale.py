@@ -233,3 +233,7 @@ def open_credit_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open bills per customer from the receivables; no waiver table is kept with the
     raw tables, so no bill is waived here."""
     return credit.open_credit_bills(_src(spark, tables_dir))
+
+
+def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.dim_product(_src(spark, tables_dir).product_versions)

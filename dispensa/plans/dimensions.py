@@ -280,3 +280,14 @@ def dim_eshop_salesperson(listings: DataFrame) -> DataFrame:
     j = j.filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
     return j.select("unit_id", "customer_id", "salesperson_id", "valid_from", "valid_to").distinct()
 
+
+
+def dim_product(product_versions: DataFrame) -> DataFrame:
+    """Current products with their codes, storage category, status labels and device
+    flag, in one pass over the current versions."""
+    p = current_products(product_versions)
+    parts = [F.when(F.col(c) == 1, F.lit(label)) for c, label in STATUS_LABELS]
+    return p.select(
+        "product_id", "product_name", "scope_code", "class_code", "finance_code", "storage_code",
+        storage_category(F.col("storage_code"), F.col("class_code")).alias("storage_category"),
+        F.concat_ws(",", *parts).alias("status_labels"), "is_device", "pack_size")

@@ -317,3 +317,76 @@ def outbound_owner_workload(src: Tables, grain: str = "day") -> DataFrame:
         F.when(F.grouping("category") == 1, F.count_distinct("box_no")).alias("boxes"))
     return _relabel(g, "category").select(*keys, "category", "manual_lines", "auto_lines", "cases", "loose",
                                      "operators", "boxes")
+
+
+# --- inbound and outbound headers ---------------------------------------------------------
+
+def inbound_line_fact(src: Tables) -> DataFrame:
+    """Inbound lines with their receipt day, calendar days from order to receipt, the
+    storage category of the product version valid when ordered ('other' without
+    one), and recheck and automatic-task flags."""
+    lines = unique_inbound(src)
+    versions = product_intervals(src.product_versions).withColumn(
+        "storage_category", storage_category(F.col("storage_code"), F.col("class_code")))
+    lines = point_in_time_join(lines, versions, "product_id", "ordered", ["storage_category"], prefix="v_")
+    return lines.select(
+        "inbound_line_id", "inbound_id", "warehouse_id", "owner_id", "product_id", "operation", "ordered",
+        F.to_date("ordered").alias("order_date"), "received", F.to_date("received").alias("receive_date"),
+        F.datediff(F.to_date("received"), F.to_date("ordered")).alias("days_to_receipt"),
+        F.coalesce(F.col("v_storage_category"), F.lit("other")).alias("storage_category"),
+        F.coalesce(F.col("is_recheck"), F.lit(0)).alias("is_recheck"),
+        F.coalesce(F.col("is_automatic"), F.lit(0)).alias("is_automatic"))
+
+
+def inbound_orders(src: Tables) -> DataFrame:
+    """Inbound order headers: warehouse, owner and operation (of the first line),
+    order time, line count, automatic-task flag and a status from the lines' progress:
+    'shelved' when every line is shelved, 'received' when every line is received,
+    else 'open'."""
+    lines = unique_inbound(src)
+    first = F.struct("ordered", "inbound_line_id")
+    g = lines.groupBy("inbound_id").agg(
+        F.min_by(F.struct("warehouse_id", "owner_id", "operation"), first).alias("_h"),
+        F.min("ordered").alias("ordered"), F.count("*").alias("lines"),
+        F.max(F.coalesce(F.col("is_automatic"), F.lit(0))).alias("is_automatic"),
+        F.bool_and(shelf_time().isNotNull()).alias("_shelved"),
+        F.bool_and(F.col("received").isNotNull()).alias("_received"))
+    status = F.when(F.col("_shelved"), "shelved").when(F.col("_received"), "received").otherwise("open")
+    return g.select("inbound_id", "_h.*", "ordered", "lines", "is_automatic", status.alias("status"))
+
+
+def inspections(src: Tables) -> DataFrame:
+    """Per inspection: its lines, first inspection time, and inspected cases and loose
+    units."""
+    lines = unique_inbound(src).filter(F.col("inspection_id").isNotNull())
+    return lines.groupBy("inspection_id").agg(
+        F.min_by("warehouse_id", "inbound_line_id").alias("warehouse_id"), F.count("*").alias("lines"),
+        F.min("inspected").alias("inspected"),
+        F.sum("cases").cast(SUM_QTY).alias("cases"), F.sum("loose").cast(SUM_QTY).alias("loose"))
+
+
+def waves(src: Tables) -> DataFrame:
+    """Picking wave headers: warehouse and owner (of the first move), first creation,
+    last finish, movements and distinct boxes."""
+    m = unique_moves(src).filter(F.col("wave_id").isNotNull())
+    return m.groupBy("wave_id").agg(
+        F.min_by(F.struct("warehouse_id", "owner_id"), F.struct("created", "movement_id")).alias("_h"),
+        F.min("created").alias("created"), F.max("finished").alias("finished"),
+        F.count("*").alias("movements"), F.count_distinct("box_no").alias("boxes")).select(
+        "wave_id", "_h.*", "created", "finished", "movements", "boxes")
+
+
+def outbound_daily(src: Tables) -> DataFrame:
+    """Outbound work per day, warehouse and section: manual and automated picks, trace
+    scans, distinct boxes, cases, and the mean whole minutes from creation to finish of
+    finished picks (rounded to 2 places)."""
+    m = (unique_moves(src).filter(F.col("is_out") == 1)
+         .withColumn("stat_date", F.to_date("created"))
+         .withColumn("_minutes", F.when(F.col("finished").isNotNull(), whole_minutes("created", "finished"))))
+    return m.groupBy("stat_date", "warehouse_id", "section_id").agg(
+        F.count_if(F.col("carton_type").isNull()).alias("manual_picks"),
+        F.count_if(F.col("carton_type").isNotNull()).alias("auto_picks"),
+        F.count_if(F.col("trace_ref").isNotNull()).alias("trace_scans"),
+        F.count_distinct("box_no").alias("boxes"),
+        F.coalesce(F.sum("cases"), F.lit(0)).cast(SUM_QTY).alias("cases"),
+        exact_mean("_minutes", 2).alias("mean_pick_minutes"))

@@ -84,6 +84,12 @@ JOBS = {
     "unit_control_monthly": wholesale.unit_control_monthly,
     "wholesale_nightly_refresh": nightly.wholesale_nightly_refresh,
     "logistics_nightly_refresh": nightly.logistics_nightly_refresh,
+    "inbound_orders": logistics.inbound_orders,
+    "inspections": logistics.inspections,
+    "waves": logistics.waves,
+    "outbound_daily": logistics.outbound_daily,
+    "inbound_lines": logistics.inbound_lines,
+    "dim_product": wholesale.product_dimension,
 }
 
 SQL = reference_sql()
