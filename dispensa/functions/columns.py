@@ -47,12 +47,15 @@ def decimal_ratio(num: Column | str, den: Column | str, scale: int = 4, precisio
     n, d = col_(num), col_(den)
     a = (F.abs(n.cast(T.DecimalType(30, input_scale))) * shift).cast(whole)
     b = (F.abs(d.cast(T.DecimalType(30, input_scale))) * shift).cast(whole)
-    unit = F.lit(10 ** scale).cast(T.DecimalType(scale + 1, 0))
-    t0 = F.floor(F.try_divide(a, b) * unit).cast(T.DecimalType(20, 0))
-    t = F.when(t0 * b > a * unit, t0 - 1).otherwise(t0)
-    t = F.when((a * unit - t * b) * 2 >= b, t + 1).otherwise(t)
-    signed = F.when((n < 0) != (d < 0), -t).otherwise(t)
-    out = (signed / unit).try_cast(T.DecimalType(precision, scale))
+    top = (a * F.lit(2 * 10 ** scale) + b).cast(whole)
+    bottom = (b * 2).cast(whole)
+    # floor((2a·10^scale + b) / 2b) is the half-up rounding; the quotient Spark computes
+    # is itself rounded, so its floor is one too high when it rounded up to a whole
+    # number, which the exact product below detects.
+    r0 = F.floor(F.try_divide(top, bottom)).cast(T.DecimalType(20, 0))
+    r = F.when(r0 * bottom > top, r0 - 1).otherwise(r0)
+    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
+    out = (r * sign / F.lit(10 ** scale).cast(T.DecimalType(scale + 1, 0))).try_cast(T.DecimalType(precision, scale))
     return F.when(d.isNotNull() & (d != 0), out)
 
 

@@ -1,15 +1,20 @@
 """Nightly refresh jobs: history tables to dimensions, keyed facts, daily summaries
 and monthly reports, each written as a table under the shared folder.
 
-Every step commits one version of its table tagged with the run date. A step whose
-tag is already committed is skipped, and each step reads only committed tables, so
-a rerun after a stop at any point finishes the remaining steps and leaves every
-table as one clean run would.
-
-Facts are refreshed incrementally: keys whose history (or whose order's history)
-changed since the stored high-water mark minus the lookback are recomputed from
-their own history rows only (a semi-join before the per-key window) and upserted;
-keys that no longer produce a row were deleted at the source and are removed.
+Facts and summaries are Parquet tables partitioned by month, and a night rewrites
+only the months it touches:
+
+- facts: keys whose history (or whose order's history) changed since the previous
+  run's high-water mark minus the lookback are recomputed from their own history rows
+  only (a semi-join before the per-key window) and upserted; keys that no longer
+  produce a row were deleted at the source and are removed;
+- daily summaries: the days of the recent window are recomputed and their months
+  rewritten, days before the window carried over;
+- monthly reports: the recent months are recomputed and replaced.
+
+Every step leaves a run marker when it finishes. A rerun skips finished steps and
+redoes an unfinished one from the same inputs, so a stop at any point followed by a
+rerun leaves every table as one clean run would.
 """
 
 from __future__ import annotations
@@ -20,65 +25,90 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensa.jobs.ingestion import table_root
-from dispensa.operators.maintenance import VersionedTable, replace_window, upsert
+from dispensa.operators.maintenance import PartitionedTable, VersionedTable
 from dispensa.plans import credit, dimensions, eshop, logistics, order_to_cash, summaries
 from dispensa.sources.tables import Tables
 
 
+def _month(c: Column) -> Column:
+    return F.trunc(F.to_date(c), "month")
+
+
 class Run:
-    """The tables of one nightly job and the run date that tags their versions."""
+    """The tables of one nightly job and the run date that tags their refreshes."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: str):
         self.spark, self.root, self.as_of = spark, root, as_of
+        self.tag = f"run-{as_of}"
+        self.end = F.lit(as_of).cast("date")
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}")
-
-    def previous(self, name: str) -> DataFrame | None:
-        """The newest committed version of a table from an earlier run."""
-        t = self.table(name)
-        versions = [(seq, tag, path) for seq, tag, path, done in t._versions() if done and tag != self.tag]
-        return self.spark.read.parquet(versions[-1][2]) if versions else None
-
-    @property
-    def tag(self) -> str:
-        return f"run-{self.as_of}"
-
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        t = self.table(name)
+    def dimension(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A small table rebuilt whole, as one committed version per run."""
+        t = VersionedTable(self.spark, f"{self.root}/{name}")
         done = t.committed_path(self.tag)
-        if done is not None:
-            return self.spark.read.parquet(done)
-        return t.commit(build(), self.tag)
-
-
-def _date(text: str) -> Column:
-    return F.lit(text).cast("date")
-
-
-def _changed_keys(history: DataFrame, key: str, since: Column | None) -> DataFrame:
-    rows = history if since is None else history.filter(F.col("updated_at") >= since)
-    return rows.select(key).distinct()
-
-
-def _keyed_refresh(previous: DataFrame | None, fresh_for: Callable[[DataFrame | None], DataFrame],
-                   changed: DataFrame | None, key: Sequence[str] | str) -> DataFrame:
-    """Full build when there is no previous table; else the previous table with the
-    changed keys replaced by their recomputed rows (or removed when they no longer
-    produce one)."""
-    if previous is None or changed is None:
-        return fresh_for(None)
-    keys = [key] if isinstance(key, str) else list(key)
-    fresh = fresh_for(changed)
-    kept = previous.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(fresh.select(*previous.columns))
-
-
-def _lookback_start(previous: DataFrame | None, lookback_days: int) -> Column | None:
-    if previous is None:
-        return None
-    mark = previous.agg(F.max("source_updated_at")).first()[0]
-    return None if mark is None else F.lit(mark) - F.expr(f"INTERVAL {lookback_days} DAYS")
+        return self.spark.read.parquet(done) if done else t.commit(build(), self.tag)
+
+    def table(self, name: str, part: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/{name}", part)
+
+    def since(self, name: str, lookback_days: int) -> Column | None:
+        """Start of the lookback: the previous run's high-water mark minus the lookback,
+        or None (build everything) when the table has no finished run."""
+        t = self.table(name, "")
+        mark = t.last_mark() if t.exists() else None
+        if not mark:
+            return None
+        return F.lit(mark).cast("timestamp_ntz") - F.expr(f"INTERVAL {lookback_days} DAYS")
+
+    def keyed(self, name: str, part: str, key: Sequence[str] | str, build: Callable[[DataFrame | None], DataFrame],
+              changed: DataFrame | None, mark: str | None = None) -> DataFrame:
+        t = self.table(name, part)
+        if t.finished(self.tag):
+            return t.read()
+        if changed is None or not t.exists():
+            return t.replace(build(None), None, self.tag, mark)
+        return t.upsert(build(changed), changed, key, self.tag, mark)
+
+    def window(self, name: str, days: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """Daily table (partitioned by month) whose last ``days`` days are recomputed."""
+        t = self.table(name, "stat_month")
+        if t.finished(self.tag):
+            return t.read()
+        fresh = build().withColumn("stat_month", F.trunc("stat_date", "month"))
+        if not t.exists():
+            return t.replace(fresh, None, self.tag)
+        start = F.date_sub(self.end, days)
+        inside = (F.col("stat_date") >= start) & (F.col("stat_date") < self.end)
+        months = self.spark.range(1).select(F.explode(F.sequence(
+            F.trunc(start, "month"), F.trunc(F.date_sub(self.end, 1), "month"), F.expr("INTERVAL 1 MONTH")))
+            .alias("stat_month"))
+        old = t.read()
+        carried = old.join(months, "stat_month", "left_semi").filter(~inside)
+        return t.replace(fresh.filter(inside).unionByName(carried.select(*fresh.columns)), months, self.tag)
+
+    def recent_months(self, name: str, months_back: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """Monthly table whose last ``months_back`` months are recomputed."""
+        t = self.table(name, "stat_month")
+        if t.finished(self.tag):
+            return t.read()
+        fresh = build()
+        if not t.exists():
+            return t.replace(fresh, None, self.tag)
+        first = F.add_months(F.trunc(self.end, "month"), -(months_back - 1))
+        months = self.spark.range(1).select(F.explode(F.sequence(
+            first, F.trunc(F.date_sub(self.end, 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("stat_month"))
+        return t.replace(fresh.filter(F.col("stat_month") >= first), months, self.tag)
+
+
+def _changed_keys(history: DataFrame, key: str, since: Column) -> DataFrame:
+    return history.filter(F.col("updated_at") >= since).select(key).distinct()
+
+
+def _source_mark(*histories: DataFrame) -> str | None:
+    """Newest update time over the given history tables (one row to the driver)."""
+    marks = [h.agg(F.max("updated_at")).first()[0] for h in histories]
+    marks = [m for m in marks if m is not None]
+    return max(marks).isoformat(sep=" ") if marks else None
 
 
 def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01",
@@ -88,24 +118,26 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     run = Run(spark, table_root(spark, "wholesale", tables_dir, root), as_of)
     src = Tables(spark, tables_dir)
 
-    # 1. dimensions
-    run.step("dim_customer", lambda: dimensions.dim_customer(src.customer_versions))
-    run.step("dim_credit_terms", lambda: dimensions.dim_credit_terms(src.customer_versions))
-    run.step("dim_storage_category", lambda: dimensions.dim_storage_category(src.product_versions))
-    run.step("dim_campaign_scope", lambda: dimensions.dim_campaign_scope(src.campaigns, src.business_units,
-                                                                          src.customer_versions))
-    run.step("dim_eshop_customer", lambda: dimensions.dim_eshop_customer(src.web_listings))
-    run.step("dim_eshop_product", lambda: dimensions.dim_eshop_product(src.web_listings))
+    # 1. dimensions, rebuilt before the facts
+    run.dimension("dim_customer", lambda: dimensions.dim_customer(src.customer_versions))
+    run.dimension("dim_credit_terms", lambda: dimensions.dim_credit_terms(src.customer_versions))
+    run.dimension("dim_storage_category", lambda: dimensions.dim_storage_category(src.product_versions))
+    run.dimension("dim_campaign_scope", lambda: dimensions.dim_campaign_scope(
+        src.campaigns, src.business_units, src.customer_versions))
+    run.dimension("dim_eshop_customer", lambda: dimensions.dim_eshop_customer(src.web_listings))
+    run.dimension("dim_eshop_product", lambda: dimensions.dim_eshop_product(src.web_listings))
 
     # 2. keyed facts from a lookback, deletions propagated
-    prev_lines = run.previous("sales_lines")
-    since = _lookback_start(prev_lines, lookback_days)
-    changed_orders = None if since is None else _changed_keys(src.order_versions, "order_id", since)
-    changed_lines = None
+    since = run.since("sales_lines", lookback_days)
+    changed_orders = changed_lines = changed_settle = changed_receipts = None
     if since is not None:
+        changed_orders = _changed_keys(src.order_versions, "order_id", since)
         lines_of_orders = src.order_line_versions.join(changed_orders, "order_id", "left_semi").select("line_id")
         changed_lines = _changed_keys(src.order_line_versions, "line_id", since).unionByName(
             lines_of_orders).distinct()
+        changed_settle = _changed_keys(src.settlement_lines, "settlement_line_id", since)
+        changed_receipts = _changed_keys(src.receipt_lines, "receipt_line_id", since)
+    mark = _source_mark(src.order_versions, src.order_line_versions, src.settlement_lines, src.receipt_lines)
 
     def lines_for(keys: DataFrame | None) -> DataFrame:
         part = src
@@ -114,92 +146,71 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
             orders_h = src.order_versions.join(lines_h.select("order_id").distinct(), "order_id", "left_semi")
             part = Tables.of(order_versions=orders_h, order_line_versions=lines_h,
                              product_versions=src.product_versions, quota_terms=src.quota_terms)
-        fact = order_to_cash.sales_line_fact(part)
-        stamps = (part.order_line_versions.groupBy("line_id").agg(F.max("updated_at").alias("_lu"))
-                  .join(fact.select("line_id", "order_id"), "line_id")
-                  .join(part.order_versions.groupBy("order_id").agg(F.max("updated_at").alias("_ou")), "order_id")
-                  .select("line_id", F.greatest("_lu", "_ou").alias("source_updated_at")))
-        return fact.join(stamps, "line_id", "left")
-
-    sales = run.step("sales_lines", lambda: _keyed_refresh(prev_lines, lines_for, changed_lines, "line_id"))
-    run.step("sales_orders", lambda: _keyed_refresh(
-        run.previous("sales_orders"),
-        lambda keys: order_to_cash.sales_orders(
-            src.order_versions if keys is None else src.order_versions.join(keys, "order_id", "left_semi"),
-            src.customer_versions),
-        changed_orders, "order_id"))
-    prev_settle = run.previous("settlement_lines")
-    changed_settle = None if since is None else _changed_keys(src.settlement_lines, "settlement_line_id", since)
-
-    def settle_fact(keys: DataFrame | None) -> DataFrame:
+        return order_to_cash.sales_line_fact(part).withColumn("created_month", _month("created"))
+
+    sales = run.keyed("sales_lines", "created_month", "line_id", lines_for, changed_lines, mark)
+
+    def orders_for(keys: DataFrame | None) -> DataFrame:
+        rows = src.order_versions if keys is None else src.order_versions.join(keys, "order_id", "left_semi")
+        created = order_to_cash.current_orders(rows).select("order_id", _month("created").alias("created_month"))
+        return order_to_cash.sales_orders(rows, src.customer_versions).join(created, "order_id")
+
+    run.keyed("sales_orders", "created_month", "order_id", orders_for, changed_orders, mark)
+
+    def settlements_for(keys: DataFrame | None) -> DataFrame:
         rows = src.settlement_lines if keys is None else src.settlement_lines.join(keys, "settlement_line_id",
                                                                                   "left_semi")
-        return order_to_cash.settlement_line_fact(Tables.of(settlement_lines=rows), sales)
+        return order_to_cash.settlement_line_fact(Tables.of(settlement_lines=rows), sales).withColumn(
+            "confirm_month", F.trunc("confirm_date", "month"))
 
-    settlements = run.step("settlement_lines", lambda: _keyed_refresh(prev_settle, settle_fact, changed_settle,
-                                                                      "settlement_line_id"))
-    prev_receipts = run.previous("receipt_lines")
-    changed_receipts = None if since is None else _changed_keys(src.receipt_lines, "receipt_line_id", since)
+    settlements = run.keyed("settlement_lines", "confirm_month", "settlement_line_id", settlements_for,
+                            changed_settle, mark)
 
-    def receipt_fact(keys: DataFrame | None) -> DataFrame:
+    def receipts_for(keys: DataFrame | None) -> DataFrame:
         rows = src.receipt_lines if keys is None else src.receipt_lines.join(keys, "receipt_line_id", "left_semi")
-        return order_to_cash.receipt_line_fact(Tables.of(receipt_lines=rows, settlement_lines=src.settlement_lines))
+        return order_to_cash.receipt_line_fact(Tables.of(receipt_lines=rows, settlement_lines=src.settlement_lines)
+                                               ).withColumn("paid_month", _month("paid_at"))
 
-    run.step("receipt_lines", lambda: _keyed_refresh(prev_receipts, receipt_fact, changed_receipts,
-                                                     "receipt_line_id"))
+    run.keyed("receipt_lines", "paid_month", "receipt_line_id", receipts_for, changed_receipts, mark)
 
     # 3. receivables: revisit new and open lines, and lines whose settlements or receipts changed
-    prev_recv = run.previous("receivable_lines")
+    recv_table = run.table("receivable_lines", "created_month")
     revisit = None
-    if prev_recv is not None and changed_lines is not None:
-        open_lines = prev_recv.filter((F.col("is_settled") == 0) | (F.col("is_paid") == 0)).select("line_id")
-        touched = (settlements.join(changed_settle, "settlement_line_id", "left_semi")
-                   .select(F.col("sales_line_id").alias("line_id")))
+    if changed_lines is not None and recv_table.exists():
+        open_lines = recv_table.read().filter((F.col("is_settled") == 0) | (F.col("is_paid") == 0)).select("line_id")
+        settle_links = src.settlement_lines.select("settlement_line_id", F.col("sales_line_id").alias("line_id"))
+        touched = (changed_settle.unionByName(
+            src.receipt_lines.join(changed_receipts, "receipt_line_id", "left_semi").select("settlement_line_id"))
+            .join(settle_links, "settlement_line_id").select("line_id"))
         revisit = changed_lines.unionByName(open_lines).unionByName(touched).filter(
             F.col("line_id").isNotNull()).distinct()
-    receivables = run.step("receivable_lines", lambda: _keyed_refresh(
-        prev_recv, lambda keys: order_to_cash.receivable_lines(
-            src, sales if keys is None else sales.join(keys, "line_id", "left_semi")),
-        revisit, "line_id"))
-    rec_orders = run.step("receivable_orders", lambda: order_to_cash.receivable_orders(receivables))
-
-    # 4. daily summaries: replace the recent window
-    end = _date(as_of)
-
-    def daily(name: str, days: int, build: Callable[[], DataFrame]) -> DataFrame:
-        start = F.date_sub(end, days)
-        prev = run.previous(name)
-        return run.step(name, lambda: build() if prev is None
-                        else replace_window(prev, build(), "stat_date", start, end))
-
-    out = daily("sales_daily", daily_days, lambda: summaries.sales_daily(src, as_of, sales))
-    daily("product_sales_daily", daily_days, lambda: summaries.product_sales_daily(src, sales))
-    daily("customer_cash_daily", daily_days, lambda: summaries.customer_cash_daily(src, sales, receivables))
-    daily("settlement_daily", daily_days, lambda: summaries.settlement_daily(src, sales, receivables))
-    daily("receipt_daily", daily_days, lambda: summaries.receipt_daily(src, sales, receivables))
-    aging = daily("receivable_aging_daily", aging_days,
-                  lambda: credit.receivable_aging_daily(src, sales, rec_orders))
 
-    # 5. monthly reports: upsert the recent months
-    first_month = F.add_months(F.trunc(end, "month"), -(monthly_months - 1))
+    def receivables_for(keys: DataFrame | None) -> DataFrame:
+        lines = sales if keys is None else sales.join(keys, "line_id", "left_semi")
+        month = lines.select("line_id", "created_month")
+        return order_to_cash.receivable_lines(src, lines).join(month, "line_id")
 
-    def monthly(name: str, key: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        prev = run.previous(name)
+    receivables = run.keyed("receivable_lines", "created_month", "line_id", receivables_for, revisit, mark)
+    rec_orders = run.dimension("receivable_orders", lambda: order_to_cash.receivable_orders(receivables))
 
-        def recent() -> DataFrame:
-            fresh = build()
-            return fresh.filter(F.col("stat_month") >= first_month) if prev is not None else fresh
+    # 4. daily summaries: the recent window of days
+    out = run.window("sales_daily", daily_days, lambda: summaries.sales_daily(src, as_of, sales))
+    run.window("product_sales_daily", daily_days, lambda: summaries.product_sales_daily(src, sales))
+    run.window("customer_cash_daily", daily_days, lambda: summaries.customer_cash_daily(src, sales, receivables))
+    run.window("settlement_daily", daily_days, lambda: summaries.settlement_daily(src, sales, receivables))
+    run.window("receipt_daily", daily_days, lambda: summaries.receipt_daily(src, sales, receivables))
+    aging = run.window("receivable_aging_daily", aging_days,
+                       lambda: credit.receivable_aging_daily(src, sales, rec_orders))
 
-        return run.step(name, lambda: recent() if prev is None else upsert(prev, recent(), key))
+    # 5. monthly reports: the recent months
+    run.recent_months("unit_control_monthly", monthly_months, lambda: credit.unit_control_monthly(src, sales))
+    run.recent_months("customer_risk_monthly", monthly_months,
+                      lambda: credit.customer_risk_monthly(src, aging.drop("stat_month")))
+    run.recent_months("eshop_customer_monthly", monthly_months, lambda: eshop.eshop_customer_monthly(src))
 
-    monthly("unit_control_monthly", ["stat_month", "unit_id"], lambda: credit.unit_control_monthly(src, sales))
-    monthly("customer_risk_monthly", ["stat_month", "unit_id", "customer_id"],
-            lambda: credit.customer_risk_monthly(src, aging))
-    monthly("eshop_customer_monthly", ["stat_month", "unit_id", "customer_id"],
-            lambda: eshop.eshop_customer_monthly(src))
-
-    start = F.date_sub(end, daily_days)
-    return out.filter((F.col("stat_date") >= start) & (F.col("stat_date") < end))
+    start = F.date_sub(run.end, daily_days)
+    return (out.filter((F.col("stat_date") >= start) & (F.col("stat_date") < run.end))
+            .select(*[c for c in summaries.SALES_DAILY_COLS]))
 
 
 def logistics_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01",
@@ -209,43 +220,25 @@ def logistics_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     lookback window."""
     run = Run(spark, table_root(spark, "logistics", tables_dir, root), as_of)
     src = Tables(spark, tables_dir)
-    end = _date(as_of)
-    start = F.date_sub(end, lookback_days)
-    recent_lines = logistics.unique_inbound(src).filter(
-        (F.col("ordered") >= start.cast("timestamp_ntz")) & (F.col("ordered") < end.cast("timestamp_ntz")))
-
-    def lead_times() -> DataFrame:
-        fresh = logistics.inbound_lead_times(src, recent_lines)
-        prev = run.previous("inbound_lead_times")
-        return fresh if prev is None else upsert(prev, fresh, "inbound_line_id")
-
-    leads = run.step("inbound_lead_times", lead_times)
-
-    def daily(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        prev = run.previous(name)
-        return run.step(name, lambda: build() if prev is None
-                        else replace_window(prev, build(), "stat_date", F.date_sub(end, daily_days), end))
-
-    daily("inbound_daily", lambda: logistics.inbound_daily(src))
-    daily("inbound_owner_daily", lambda: logistics.inbound_owner_workload(src, "day"))
-    daily("outbound_owner_daily", lambda: logistics.outbound_owner_workload(src, "day"))
-
-    first_month = F.add_months(F.trunc(end, "month"), -(monthly_months - 1))
-
-    def monthly(name: str, key: list[str], build: Callable[[], DataFrame]) -> DataFrame:
-        prev = run.previous(name)
-
-        def recent() -> DataFrame:
-            fresh = build()
-            return fresh if prev is None else fresh.filter(F.col("stat_month") >= first_month)
-
-        return run.step(name, lambda: recent() if prev is None else upsert(prev, recent(), key))
-
-    workload_key = ["stat_month", "warehouse_id", "owner_id", "category"]
-    monthly("inbound_owner_monthly", workload_key, lambda: logistics.inbound_owner_workload(src, "month"))
-    monthly("outbound_owner_monthly", workload_key, lambda: logistics.outbound_owner_workload(src, "month"))
-    monthly("inbound_service_monthly", ["stat_month", "warehouse_id", "category", "stage"],
-            lambda: logistics.inbound_service(src, "month"))
-
-    ids = recent_lines.select("inbound_line_id")
-    return leads.join(ids, "inbound_line_id", "left_semi").select(*logistics.LEAD_TIME_COLS)
+    start = F.date_sub(run.end, lookback_days)
+    in_window = ((F.col("ordered") >= start.cast("timestamp_ntz")) & (F.col("ordered") < run.end.cast("timestamp_ntz")))
+    recent = logistics.unique_inbound(src).filter(in_window)
+    ordered_month = logistics.unique_inbound(src).select("inbound_line_id", _month("ordered").alias("ordered_month"))
+
+    def lead_times(keys: DataFrame | None) -> DataFrame:
+        lines = logistics.unique_inbound(src) if keys is None else recent
+        return logistics.inbound_lead_times(src, lines).join(ordered_month, "inbound_line_id")
+
+    changed = recent.select("inbound_line_id") if run.table("inbound_lead_times", "ordered_month").exists() else None
+    leads = run.keyed("inbound_lead_times", "ordered_month", "inbound_line_id", lead_times, changed)
+
+    run.window("inbound_daily", daily_days, lambda: logistics.inbound_daily(src))
+    run.window("inbound_owner_daily", daily_days, lambda: logistics.inbound_owner_workload(src, "day"))
+    run.window("outbound_owner_daily", daily_days, lambda: logistics.outbound_owner_workload(src, "day"))
+    run.recent_months("inbound_owner_monthly", monthly_months, lambda: logistics.inbound_owner_workload(src, "month"))
+    run.recent_months("outbound_owner_monthly", monthly_months,
+                      lambda: logistics.outbound_owner_workload(src, "month"))
+    run.recent_months("inbound_service_monthly", monthly_months, lambda: logistics.inbound_service(src, "month"))
+
+    return leads.join(recent.select("inbound_line_id"), "inbound_line_id", "left_semi").select(
+        *logistics.LEAD_TIME_COLS)

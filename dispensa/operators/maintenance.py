@@ -10,6 +10,7 @@ incomplete folder that nobody reads, and rerunning it produces the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,3 +148,104 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     partition overwrite); other partitions are left as they are."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by one column (for example a month), refreshed by
+    replacing whole partitions, so a nightly change rewrites only the partitions it
+    touches rather than the table.
+
+    A refresh stages the new content of the touched partitions, then replaces exactly
+    those partitions (dynamic partition overwrite); a touched partition left without
+    rows is emptied with a static ``INSERT OVERWRITE`` of no rows. A finished refresh
+    leaves a run marker holding the refresh's high-water mark, so a rerun of a finished
+    run is skipped and the next run knows where to look back from. Rerunning a stopped
+    refresh recomputes the same partitions from the same inputs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        self.spark, self.path, self.col = spark, path.rstrip("/"), partition_col
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker(self, tag: str):
+        return self._Path(f"{self.path}/_runs/{tag}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._Path(f"{self.path}/_SUCCESS"))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def finished(self, tag: str) -> bool:
+        return self._fs.exists(self._marker(tag))
+
+    def last_mark(self) -> str | None:
+        """High-water mark recorded by the newest finished run (runs are tagged so that
+        their names sort by date)."""
+        folder = self._Path(f"{self.path}/_runs")
+        if not self._fs.exists(folder):
+            return None
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder))
+        if not names:
+            return None
+        stream = self._fs.open(self._marker(names[-1]))
+        try:
+            text = stream.readUTF()
+        finally:
+            stream.close()
+        return text or None
+
+    def _finish(self, tag: str, mark: str | None) -> None:
+        out = self._fs.create(self._marker(tag), True)
+        try:
+            out.writeUTF(mark or "")
+        finally:
+            out.close()
+
+    def replace(self, rows: DataFrame, touched: DataFrame | None, tag: str, mark: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of the partitions they hold and of the
+        partitions listed in ``touched`` (a one-column DataFrame of partition values);
+        other partitions stay as they are. ``None`` for ``touched`` writes the table
+        from scratch on its first run."""
+        staging = f"{self.path}.staging/{tag}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        existed = self.exists()
+        overwrite_partitions(staged, self.path, [self.col])
+        if existed and touched is not None:
+            present = staged.select(F.col(self.col).alias("_part")).distinct()
+            emptied = [r[0] for r in touched.join(present, touched[self.col].eqNullSafe(present["_part"]), "left_anti")
+                       .filter(F.col(self.col).isNotNull()).collect()]
+            if emptied:
+                self._empty(emptied, staged.schema)
+        self._finish(tag, mark)
+        return self.read()
+
+    def _empty(self, values: list, schema) -> None:
+        name = f"emptied_{uuid.uuid4().hex[:12]}"
+        self.spark.catalog.createTable(name, path=self.path, source="parquet", schema=schema)
+        try:
+            cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                             for f in schema.fields if f.name != self.col)
+            ptype = schema[self.col].dataType.simpleString()
+            for v in values:
+                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.col}` = CAST('{v}' AS {ptype})) "
+                               f"SELECT {cols} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def upsert(self, fresh: DataFrame, changed_keys: DataFrame, key: Sequence[str] | str, tag: str,
+               mark: str | None = None) -> DataFrame:
+        """Replace the rows of ``changed_keys`` by ``fresh`` (keys without a fresh row are
+        deleted), rewriting only the partitions those keys were or now are in."""
+        keys = _keys(key)
+        old = self.read()
+        changed = changed_keys.select(*keys).distinct()
+        was = old.join(changed, keys, "left_semi").select(self.col)
+        touched = was.unionByName(fresh.select(self.col)).distinct()
+        parts = touched.select(F.col(self.col).alias("_part"))
+        kept = (old.join(parts, old[self.col].eqNullSafe(parts["_part"]), "left_semi")
+                .join(changed, keys, "left_anti"))
+        return self.replace(kept.unionByName(fresh.select(*old.columns)), touched, tag, mark)

@@ -22,6 +22,9 @@ from dispensa.plans.order_to_cash import (
 
 SUM_PROFIT = T.DecimalType(28, 2)
 AS_OF = "2026-01-01"
+SALES_DAILY_COLS = ["stat_date", "unit_id", "customer_id", "salesperson_id", "clerk_id", "procurement_type", "source",
+                    "sales_amount", "profit", "order_count", "line_count", "ecommerce_amount", "other_amount",
+                    "return_amount", "return_orders"]
 
 
 def _zero(c: Column, dtype: T.DataType) -> Column:
