@@ -209,10 +209,14 @@ class PartitionedTable:
         partitions listed in ``touched`` (a one-column DataFrame of partition values);
         other partitions stay as they are. ``None`` for ``touched`` writes the table
         from scratch on its first run."""
-        staging = f"{self.path}.staging/{tag}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.parquet(staging)
         existed = self.exists()
+        if existed:
+            # the new content may read the table itself: stage it before overwriting
+            staging = f"{self.path}.staging/{tag}-{uuid.uuid4().hex[:12]}"
+            rows.write.mode("errorifexists").parquet(staging)
+            staged = self.spark.read.parquet(staging)
+        else:
+            staged = rows
         overwrite_partitions(staged, self.path, [self.col])
         if existed and touched is not None:
             present = staged.select(F.col(self.col).alias("_part")).distinct()

@@ -16,10 +16,11 @@ from dispensa.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of one table in a folder, read as a stream under the table's
+    """The Parquet files of one table in a folder (``name.parquet`` and any
+    ``name-*.parquet`` parts that arrive later), read as a stream under the table's
     declared schema."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir))
+            .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(tables_dir))
 
 
 def _run(stream: DataFrame, table: VersionedTable, key: list[str], checkpoint: str, mode: str) -> None:
