@@ -173,7 +173,10 @@ class PartitionedTable:
         return self._Path(f"{self.path}/_runs/{tag}")
 
     def exists(self) -> bool:
-        return self._fs.exists(self._Path(f"{self.path}/_SUCCESS"))
+        """True once a refresh has finished (dynamic partition overwrite leaves no
+        ``_SUCCESS`` file, so the run markers are the record)."""
+        folder = self._Path(f"{self.path}/_runs")
+        return self._fs.exists(folder) and len(self._fs.listStatus(folder)) > 0
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -210,6 +213,8 @@ class PartitionedTable:
         other partitions stay as they are. ``None`` for ``touched`` writes the table
         from scratch on its first run."""
         existed = self.exists()
+        # the touched partition values (a few months) are fixed before any file changes
+        touched_values = None if touched is None or not existed else [r[0] for r in touched.distinct().collect()]
         if existed:
             # the new content may read the table itself: stage it before overwriting
             staging = f"{self.path}.staging/{tag}-{uuid.uuid4().hex[:12]}"
@@ -218,10 +223,9 @@ class PartitionedTable:
         else:
             staged = rows
         overwrite_partitions(staged, self.path, [self.col])
-        if existed and touched is not None:
-            present = staged.select(F.col(self.col).alias("_part")).distinct()
-            emptied = [r[0] for r in touched.join(present, touched[self.col].eqNullSafe(present["_part"]), "left_anti")
-                       .filter(F.col(self.col).isNotNull()).collect()]
+        if touched_values:
+            present = {r[0] for r in staged.select(self.col).distinct().collect()}
+            emptied = [v for v in touched_values if v is not None and v not in present]
             if emptied:
                 self._empty(emptied, staged.schema)
         self._finish(tag, mark)
@@ -233,9 +237,8 @@ class PartitionedTable:
         try:
             cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                              for f in schema.fields if f.name != self.col)
-            ptype = schema[self.col].dataType.simpleString()
             for v in values:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.col}` = CAST('{v}' AS {ptype})) "
+                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.col}` = '{v}') "
                                f"SELECT {cols} WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over history tables arriving as files.
 
 Both jobs keep their running state in Spark's state store (one row per key,
-spread over executors and checkpointed) and write each micro-batch's changed keys
-into a keyed table as a version tagged with the batch id. A batch replayed after a
-restart finds its tag committed and writes nothing, so the sink is exactly-once.
+spread over executors and checkpointed) and upsert each micro-batch's changed keys
+into a month-partitioned table, rewriting only the months those keys touch. Each
+batch leaves a marker named by its batch id; a batch replayed after a restart finds
+its marker and writes nothing, so the sink is exactly-once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensa.operators.maintenance import VersionedTable, upsert
+from dispensa.operators.maintenance import PartitionedTable
 from dispensa.sources.tables import SCHEMAS
 
 
@@ -23,14 +24,15 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
             .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(tables_dir))
 
 
-def _run(stream: DataFrame, table: VersionedTable, key: list[str], checkpoint: str, mode: str) -> None:
+def _run(stream: DataFrame, table: PartitionedTable, key: list[str], checkpoint: str, mode: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id:09d}"
-        if table.committed_path(tag) is not None:
+        if table.finished(tag):
             return
-        current = table.read() if table.exists() else None
-        merged = batch if current is None else upsert(current, batch.select(*current.columns), key)
-        table.commit(merged, tag)
+        if not table.exists():
+            table.replace(batch, None, tag)
+        else:
+            table.upsert(batch, batch.select(*key), key, tag)
 
     query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
              .foreachBatch(write).trigger(availableNow=True).start())
@@ -48,9 +50,13 @@ def latest_orders_stream(versions: DataFrame) -> DataFrame:
 def order_change_capture(spark: SparkSession, source_dir: str, target_root: str) -> DataFrame:
     """Fold order header versions arriving as a stream into the current keyed order
     table; orders whose newest row is inactive are left out of the result."""
-    table = VersionedTable(spark, f"{target_root}/table")
-    stream = latest_orders_stream(table_stream(spark, source_dir, "order_versions"))
+    table = PartitionedTable(spark, f"{target_root}/table", "created_month")
+    stream = latest_orders_stream(table_stream(spark, source_dir, "order_versions")).withColumn(
+        "created_month", F.trunc(F.to_date("created_at"), "month"))
     _run(stream, table, ["order_id"], f"{target_root}/checkpoint", "update")
+    if not table.exists():
+        return stream.sparkSession.createDataFrame([], "order_id long, row_hash string, status int, "
+                                                       "confirmed timestamp_ntz, created_at timestamp_ntz")
     return (table.read().filter(F.col("is_active") == 1)
             .select("order_id", "row_hash", "status", "confirmed", "created_at"))
 
@@ -63,6 +69,10 @@ def stock_move_workload(spark: SparkSession, source_dir: str, target_root: str)
     workload = (moves.groupBy(F.to_date("created").alias("stat_date"), "warehouse_id", "is_out")
                 .agg(F.count("*").alias("moves"), F.sum("cases").cast("decimal(26,6)").alias("cases"),
                      F.sum("loose").cast("decimal(26,6)").alias("loose")))
-    table = VersionedTable(spark, f"{target_root}/table")
+    table = PartitionedTable(spark, f"{target_root}/table", "stat_month")
+    workload = workload.withColumn("stat_month", F.trunc("stat_date", "month"))
     _run(workload, table, ["stat_date", "warehouse_id", "is_out"], f"{target_root}/checkpoint", "update")
-    return table.read()
+    if not table.exists():
+        return spark.createDataFrame([], "stat_date date, warehouse_id long, is_out int, moves long, "
+                                         "cases decimal(26,6), loose decimal(26,6)")
+    return table.read().select("stat_date", "warehouse_id", "is_out", "moves", "cases", "loose")

@@ -72,3 +72,16 @@ def test_streams_resume_from_their_checkpoint(spark, sf001, tmp_path):
     assert_same(move_table, sf001, sql["stock_move_stream_workload"])
     assert move_table.agg(F.sum("moves")).first()[0] == spark.read.parquet(
         os.path.join(sf001, "stock_moves.parquet")).select("movement_id").distinct().count()
+
+
+def test_incremental_night_equals_full_rebuild(spark, sf001, tmp_path):
+    from dispensa.jobs import nightly, wholesale
+
+    root = str(tmp_path)
+    nightly.wholesale_nightly_refresh(spark, sf001, as_of="2026-01-01", root=root)
+    second = nightly.wholesale_nightly_refresh(spark, sf001, as_of="2026-01-02", root=root)
+    full = wholesale.sales_daily(spark, sf001).filter(
+        F.col("stat_date") >= F.date_sub(F.lit("2026-01-02").cast("date"), 60))
+    assert second.exceptAll(full).count() == 0 and full.exceptAll(second).count() == 0
+    runs = os.listdir(os.path.join(ingestion.table_root(spark, "wholesale", sf001, root), "sales_lines", "_runs"))
+    assert {"run-2026-01-01", "run-2026-01-02"} <= set(runs)
