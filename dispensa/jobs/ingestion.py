@@ -22,7 +22,7 @@ from dispensa.operators.capture import (
     windowed_extract)
 from dispensa.operators.history import dedupe, newest_per_key
 from dispensa.operators.maintenance import (
-    VersionedTable, high_water_mark, overwrite_partitions, propagate_deletes as drop_deleted, upsert)
+    PartitionedTable, VersionedTable, high_water_mark, overwrite_partitions, propagate_deletes as drop_deleted, upsert)
 from dispensa.plans.order_to_cash import current_lines, current_orders
 from dispensa.session import work_root
 from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, typed_scan
@@ -30,7 +30,7 @@ from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, t
 AUDIT = {"row_hash", "created_at", "updated_at", "is_active"}
 # Layout version of the written tables; a change to what a job writes gets a new
 # number, so tables written by an earlier layout are never read as current.
-LAYOUT = "v6"
+LAYOUT = "v7"
 
 
 def _ts(text: str):
@@ -103,50 +103,60 @@ def order_line_nightly_capture(spark: SparkSession, tables_dir: str, as_of: str
                                prior: str = "2025-06-01", window_days: int = 60, root: str | None = None) -> DataFrame:
     """Nightly capture of sales lines into their history table.
 
-    1. The history table starts as the source history before ``prior`` (committed
-       once). 2. The source is read under its declared schema; the lines whose order
-       was created or confirmed in the ``window_days`` before ``as_of`` are extracted
-       and written to a staging folder for that date. 3. Vanished or changed active
-       versions inside the window are retired and new versions appended, committed as
-       one new version of the history table. 4. Active flags are repaired: a row stays
-       active only if it is its line's newest and was never retired.
-    Every step is keyed by ``as_of``; a rerun reuses what is already committed.
+    The history table is partitioned by the month of ``created_at``. 1. It starts as
+    the source history before ``prior`` (written once; versions still active there
+    carry ``updated_at`` = ``created_at``). 2. The source is read under its declared
+    schema; the lines whose order was created or confirmed in the ``window_days`` before
+    ``as_of`` are extracted and written to a staging folder for that date. 3. For the
+    lines the night affects (those of orders in the window, and those extracted),
+    vanished or changed active versions are retired and new versions appended. 4. Their
+    active flags are repaired: a row stays active only if it is its line's newest and
+    was never retired. Steps 3 and 4 are one write that replaces only the months those
+    lines' versions are in. A rerun finds a finished night by its marker; a stopped
+    night is recomputed from the same inputs.
     """
-    root = table_root(spark, "order_line_history", tables_dir, root)
-    table = VersionedTable(spark, root)
+    table = PartitionedTable(spark, f"{table_root(spark, 'order_line_history', tables_dir, root)}/table",
+                             "created_month")
     tag = f"capture-{as_of}"
-    if table.committed_path(tag) is not None:
-        return table.read(tag).select("line_id", *HISTORY_COLS)
+    if table.finished(tag):
+        return table.read().select("line_id", *HISTORY_COLS)
 
     src = Tables(spark, tables_dir)
     lines = _unique(src.order_line_versions, "order_line_versions")
-    history = table.commit(history_as_of(lines, "line_id", _ts(f"{prior} 00:00:00")).select(
-        "line_id", "order_id", *HISTORY_COLS), f"initial-{prior}")
+    month = F.trunc(F.to_date("created_at"), "month")
+    if not table.exists():
+        initial = history_as_of(lines, "line_id", _ts(f"{prior} 00:00:00")).withColumn(
+            "updated_at", F.when(F.col("is_active") == 1, F.col("created_at")).otherwise(F.col("updated_at")))
+        table.replace(initial.select("line_id", "order_id", *HISTORY_COLS).withColumn("created_month", month),
+                      None, f"initial-{prior}")
+    history = table.read()
 
     at = _ts(f"{as_of} 00:00:00")
     start = F.date_sub(at.cast("date"), window_days).cast("timestamp_ntz")
-    orders = src.order_versions
     in_window = None
     for c in ["created", "confirmed"]:
         cond = (F.col(c) >= start) & (F.col(c) < at)
         in_window = cond if in_window is None else (in_window | cond)
-    window_orders = orders.filter(in_window).select("order_id").distinct()
+    window_orders = src.order_versions.filter(in_window).select("order_id").distinct()
     extract = (source_snapshot(lines, "line_id", at).join(window_orders, "order_id", "left_semi")
                .select("line_id", "order_id", "row_hash"))
-    staging = f"{root}/staging/{as_of}/run-{uuid.uuid4().hex[:12]}"
+    staging = f"{table.path}.staging/extract-{as_of}-{uuid.uuid4().hex[:12]}"
     extract.write.mode("errorifexists").parquet(staging)
     extract = spark.read.parquet(staging)
 
-    scope = F.col("_in_window") == 1
-    marked = history.join(window_orders.withColumn("_in_window", F.lit(1)), "order_id", "left")
-    merged = snapshot_merge(marked, extract, "line_id", at, in_scope=scope, value_cols=["order_id"])
+    affected = (history.join(window_orders, "order_id", "left_semi").select("line_id")
+                .unionByName(extract.select("line_id")).distinct())
+    marked = (history.join(affected, "line_id", "left_semi")
+              .join(window_orders.withColumn("_in_window", F.lit(1)), "order_id", "left"))
+    merged = snapshot_merge(marked, extract, "line_id", at, in_scope=F.col("_in_window") == 1,
+                            value_cols=["order_id"])
     newest = newest_per_key(merged, "line_id").select("line_id", "created_at", "row_hash").withColumn("_newest",
                                                                                                      F.lit(1))
     repaired = (merged.join(newest, ["line_id", "created_at", "row_hash"], "left")
                 .withColumn("is_active", F.when((F.col("is_active") == 1) & (F.col("_newest") == 1)
                                                 & (F.col("created_at") == F.col("updated_at")), 1).otherwise(0))
-                .drop("_newest"))
-    return table.commit(repaired, tag).select("line_id", *HISTORY_COLS)
+                .drop("_newest").withColumn("created_month", month))
+    return table.upsert(repaired, affected, "line_id", tag).select("line_id", *HISTORY_COLS)
 
 
 # --- keyed tables -------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from dispensa.jobs import ingestion, streams
-from dispensa.operators.maintenance import VersionedTable
+from dispensa.operators.maintenance import PartitionedTable
 from dispensa.sources.tables import SCHEMAS, SchemaMismatch, typed_scan
 from dispensa.sql import reference_sql
 
@@ -33,12 +33,12 @@ def test_capture_rerun_after_a_stop_gives_the_same_history(spark, sf001, tmp_pat
     # a stop after the staging write: a new run on the same folder finds the committed result
     again = ingestion.order_line_nightly_capture(spark, sf001, root=root)
     assert sorted(again.collect()) == rows
-    # a stop before the final commit: only the initial history version exists; the rerun finishes it
+    # a stop before the final write: the initial history exists, the night's marker does not
     other = str(tmp_path / "stopped")
-    table = VersionedTable(spark, ingestion.table_root(spark, "order_line_history", sf001, other))
-    lines = spark.read.parquet(os.path.join(sf001, "order_line_versions.parquet"))
-    table.commit(lines.limit(0).select("line_id", "order_id", "row_hash", "created_at", "updated_at", "is_active"),
-                 "unfinished")
+    table = PartitionedTable(spark, ingestion.table_root(spark, "order_line_history", sf001, other) + "/table",
+                             "created_month")
+    ingestion.order_line_nightly_capture(spark, sf001, root=other)
+    os.remove(os.path.join(table.path, "_runs", "capture-2025-07-01"))
     resumed = ingestion.order_line_nightly_capture(spark, sf001, root=other)
     assert sorted(resumed.collect()) == rows
 
