@@ -287,7 +287,8 @@ def quota_agreements(quota_terms: DataFrame) -> DataFrame:
 
 
 def procured_sales(src: WholesaleSources) -> DataFrame:
-    """Confirmed sale lines matched to the agreements whose period holds them."""
+    """Confirmed sale lines matched to the agreements whose period holds them; a line
+    in two periods of one agreement counts once."""
     orders = current_orders(src.order_versions)
     lines = current_lines(src.order_line_versions, orders).filter(
         (F.col("status") == 1) & F.col("created").isNotNull())
@@ -295,18 +296,20 @@ def procured_sales(src: WholesaleSources) -> DataFrame:
         "agreement_id", F.col("unit_id").alias("_a_unit"), F.col("product_id").alias("_a_product"), "starts", "ends")
     cond = ((F.col("unit_id") == F.col("_a_unit")) & (F.col("product_id") == F.col("_a_product"))
             & (F.col("starts") <= F.col("created")) & (F.col("created") <= F.col("ends")))
-    return lines.join(agr, cond).select("agreement_id", "unit_id", "product_id", "customer_id", "line_id",
-                                        "created", "quantity")
+    return (lines.join(agr, cond).select("agreement_id", "unit_id", "product_id", "customer_id", "line_id",
+                                         "created", "quantity")
+            .dropDuplicates(["agreement_id", "line_id"]))
 
 
 def quota_cumulative(src: WholesaleSources, sales: DataFrame | None = None) -> DataFrame:
     """Running confirmed quantity of each agreement from its period start to every sale
-    time, all customers together. The per-instant totals are summed with a running
-    window that is split by month, so one hot agreement is spread over many tasks."""
+    time, all customers (and all periods of the agreement) together. The per-instant
+    totals are summed with a running window that is split by month, so one hot
+    agreement is spread over many tasks."""
     sales = sales if sales is not None else procured_sales(src)
-    per_instant = sales.groupBy("agreement_id", "unit_id", "product_id", "created").agg(
-        F.sum("quantity").alias("_qty"))
-    out = running_total(per_instant, ["agreement_id", "unit_id", "product_id"], "created", "_qty", "cumulative_qty",
+    per_instant = sales.groupBy("agreement_id", "created").agg(
+        F.sum("quantity").alias("_qty"), F.min("unit_id").alias("unit_id"), F.min("product_id").alias("product_id"))
+    out = running_total(per_instant, ["agreement_id"], "created", "_qty", "cumulative_qty",
                         bucket=F.trunc(F.col("created").cast("date"), "month"))
     return out.select("agreement_id", "unit_id", "product_id", "created",
                       F.col("cumulative_qty").cast(SUM_QTY).alias("cumulative_qty"))

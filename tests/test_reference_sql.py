@@ -1,5 +1,7 @@
 """Each query with reference SQL returns the same rows as the SQL at sf0.01."""
 
+import os
+
 import pytest
 
 from compare import assert_same
@@ -100,11 +102,20 @@ WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "re
            "logistics_nightly_refresh"}
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf001, tmp_path, name):
+def _run(spark, name, tables_dir, tmp_path):
     assert name in JOBS, f"no job registered for reference SQL {name}"
     if name in WRITING:
-        df = JOBS[name](spark, sf001, root=str(tmp_path))
-    else:
-        df = JOBS[name](spark, sf001)
-    assert_same(df, sf001, SQL[name])
+        return JOBS[name](spark, tables_dir, root=str(tmp_path))
+    return JOBS[name](spark, tables_dir)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf001, tmp_path, name):
+    assert_same(_run(spark, name, sf001, tmp_path), sf001, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, tmp_path, name):
+    """The same on the small tables with nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    assert_same(_run(spark, name, odd, tmp_path), odd, SQL[name])
