@@ -104,3 +104,7 @@ def waves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outbound_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.outbound_daily(_src(spark, tables_dir))
+
+
+def device_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.device_scans(_src(spark, tables_dir))

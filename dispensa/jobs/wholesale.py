@@ -237,3 +237,7 @@ def open_credit_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.dim_product(_src(spark, tables_dir).product_versions)
+
+
+def campaign_set_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.dim_set_members(_src(spark, tables_dir).campaigns)

@@ -291,3 +291,16 @@ def dim_product(product_versions: DataFrame) -> DataFrame:
         "product_id", "product_name", "scope_code", "class_code", "finance_code", "storage_code",
         storage_category(F.col("storage_code"), F.col("class_code")).alias("storage_category"),
         F.concat_ws(",", *parts).alias("status_labels"), "is_device", "pack_size")
+
+
+def dim_set_members(campaigns: DataFrame) -> DataFrame:
+    """Members of the active campaigns' customer, exclusion and product sets, one row
+    per distinct (campaign, set kind, member)."""
+    active = campaigns.filter(F.col("is_active") == 1)
+    sets = {"customer": "customer_ids", "excluded": "excluded_ids", "product": "product_ids"}
+    out = None
+    for kind, column in sets.items():
+        rows = active.select("campaign_id", F.lit(kind).alias("set_kind"),
+                             F.explode(F.col(column)).alias("member_id")).filter(F.col("member_id").isNotNull())
+        out = rows if out is None else out.unionByName(rows)
+    return out.distinct()

@@ -390,3 +390,16 @@ def outbound_daily(src: Tables) -> DataFrame:
         F.count_distinct("box_no").alias("boxes"),
         F.coalesce(F.sum("cases"), F.lit(0)).cast(SUM_QTY).alias("cases"),
         exact_mean("_minutes", 2).alias("mean_pick_minutes"))
+
+
+def device_scans(src: Tables) -> DataFrame:
+    """Scans of medical-device identifiers: moves with scanned text whose product
+    version at the move time is a device, with the identifier stripped of CR, LF and
+    tab; the direction is outbound only for outgoing moves, else inbound."""
+    moves = unique_moves(src).filter(F.col("trace_ref").isNotNull())
+    versions = product_intervals(src.product_versions)
+    m = point_in_time_join(moves, versions, "product_id", "created", ["is_device"], how="inner", prefix="v_")
+    return m.filter(F.col("v_is_device") == 1).select(
+        "movement_id", "warehouse_id", "owner_id", "product_id", "created",
+        F.when(F.col("is_out") == 1, "out").otherwise("in").alias("direction"),
+        F.regexp_replace("trace_ref", "[\\r\\n\\t]", "").alias("device_code"))

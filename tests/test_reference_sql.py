@@ -92,6 +92,8 @@ JOBS = {
     "outbound_daily": logistics.outbound_daily,
     "inbound_lines": logistics.inbound_lines,
     "dim_product": wholesale.product_dimension,
+    "device_scans": logistics.device_scans,
+    "dim_set_members": wholesale.campaign_set_members,
 }
 
 SQL = reference_sql()
