@@ -158,25 +158,27 @@ def unit_control_monthly(src: Tables, sales: DataFrame | None = None) -> DataFra
 def receivable_detail(src: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Confirmed ordinary sales with order-level and line-level amount, completion
     times and status side by side. A line is paid when every confirmed settlement
-    line of it is covered by receipts; the order when all its lines are."""
+    line of it is covered by receipts; the order when all its lines are. Order totals
+    come from a partial aggregation joined back by order, so an order with very many
+    lines never has to sit in one task."""
     sales = sales if sales is not None else sales_line_fact(src)
     lines = receivable_lines(src, sales)
     ordinary = sales.filter((F.col("status") == 1) & (F.col("sale_mode") == 1)).select(
         "line_id", "unit_id", "customer_id", "business_date")
     d = lines.join(ordinary, "line_id")
-    w = Window.partitionBy("order_id")
+    orders = d.groupBy("order_id").agg(
+        F.sum("sold").cast(SUM_AMOUNT).alias("order_amount"),
+        F.min("is_settled").alias("order_settled"), F.max("settled_at").alias("_settled_at"),
+        F.min("is_paid").alias("order_paid"), F.max("paid_at").alias("_paid_at"))
 
     def status(settled: Column, paid: Column) -> Column:
         return F.when(paid == 1, "paid").when(settled == 1, "settled").otherwise("open")
 
-    return d.select(
-        "order_id", "line_id", "unit_id", "customer_id", "business_date",
-        F.sum("sold").over(w).cast(SUM_AMOUNT).alias("order_amount"),
-        F.min("is_settled").over(w).alias("order_settled"),
-        F.when(F.min("is_settled").over(w) == 1, F.max("settled_at").over(w)).alias("order_settled_at"),
-        F.min("is_paid").over(w).alias("order_paid"),
-        F.when(F.min("is_paid").over(w) == 1, F.max("paid_at").over(w)).alias("order_paid_at"),
-        status(F.min("is_settled").over(w), F.min("is_paid").over(w)).alias("order_status"),
+    return d.join(orders, "order_id").select(
+        "order_id", "line_id", "unit_id", "customer_id", "business_date", "order_amount", "order_settled",
+        F.when(F.col("order_settled") == 1, F.col("_settled_at")).alias("order_settled_at"),
+        "order_paid", F.when(F.col("order_paid") == 1, F.col("_paid_at")).alias("order_paid_at"),
+        status(F.col("order_settled"), F.col("order_paid")).alias("order_status"),
         F.col("sold").alias("line_amount"), "settled_amount", "paid_amount", "settled_at", "paid_at",
         status(F.col("is_settled"), F.col("is_paid")).alias("line_status"))
 
