@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on: UTC wall-clock times, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, streaming state kept in RocksDB on local disk (the stock-move dedupe
+# remembers every movement id, since late rows for old days still count), and no
+# web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
