@@ -1,0 +1 @@
+"""Column expressions: decoding, exact rounding, fingerprints, working minutes."""

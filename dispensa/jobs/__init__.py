@@ -1,0 +1 @@
+"""Jobs over one folder of raw tables: read, compute and, where needed, write."""

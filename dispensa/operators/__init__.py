@@ -1,0 +1 @@
+"""Reusable DataFrame operators: versions, change capture, keyed writes, windows."""

@@ -31,11 +31,6 @@ PAYMENT_TYPES = {1: "advance", 2: "cash", 3: "arrears"}
 JUNK_CREATION_BEFORE = "2012-01-01 00:00:00"
 
 
-# The raw tables a wholesale model reads (order_versions, order_line_versions,
-# settlement_lines, receipt_lines, product_versions, quota_terms, customer_versions).
-WholesaleSources = Tables
-
-
 def line_amount(quantity: Column | str = "quantity", price: Column | str = "unit_price") -> Column:
     """quantity x unit price, rounded to 4 places."""
     q = F.col(quantity) if isinstance(quantity, str) else quantity
@@ -79,7 +74,7 @@ def procurement_periods(quota_terms: DataFrame) -> DataFrame:
             .agg(F.min("starts").alias("p_starts"), F.max("ends").alias("p_ends")).drop("_island"))
 
 
-def sales_line_fact(src: WholesaleSources) -> DataFrame:
+def sales_line_fact(src: Tables) -> DataFrame:
     """Wide sales line fact: every current line of a current order with its order's
     attributes, business date, e-commerce flag, amount, profit, margin and procurement
     type."""
@@ -115,7 +110,7 @@ SALES_LINE_COLS = ["line_id", "order_id", "unit_id", "customer_id", "product_id"
                    "sale_type", "is_ecommerce", "quantity", "amount", "profit", "margin", "procurement_type"]
 
 
-def sales_lines(src: WholesaleSources) -> DataFrame:
+def sales_lines(src: Tables) -> DataFrame:
     return sales_line_fact(src).select(*SALES_LINE_COLS)
 
 
@@ -167,7 +162,7 @@ def eshop_orders(order_versions: DataFrame) -> DataFrame:
 
 # --- settlements and receipts --------------------------------------------------------
 
-def settlement_line_fact(src: WholesaleSources, sales: DataFrame | None = None) -> DataFrame:
+def settlement_line_fact(src: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Current settlement lines linked to their sale: customer, unit and batch net
     price from the sale; profit over batch net cost and over booked cost, each with a
     margin on the net amount; the confirmation day of confirmed settlements."""
@@ -201,7 +196,7 @@ SETTLEMENT_FACT_COLS = ["settlement_line_id", "sales_line_id", "customer_id", "u
                         "profit_cost", "margin_batch", "margin_cost", "confirm_date"]
 
 
-def receipt_line_fact(src: WholesaleSources) -> DataFrame:
+def receipt_line_fact(src: Tables) -> DataFrame:
     """Current receipt lines with payment type, confirmation, payment time and the
     sale line reached through the current settlement line."""
     r = current_versions(src.receipt_lines, "receipt_line_id")
@@ -220,7 +215,7 @@ RECEIPT_FACT_COLS = ["receipt_line_id", "settlement_line_id", "sales_line_id", "
 
 # --- receivables ------------------------------------------------------------------------
 
-def receivable_lines(src: WholesaleSources, sales: DataFrame | None = None) -> DataFrame:
+def receivable_lines(src: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Settlement and payment completion per confirmed sale line.
 
     Settled when a linked confirmed settlement line is exempt from collection, the
@@ -286,7 +281,7 @@ def quota_agreements(quota_terms: DataFrame) -> DataFrame:
             .select("agreement_id", "unit_id", "product_id", "starts", "ends").distinct())
 
 
-def procured_sales(src: WholesaleSources) -> DataFrame:
+def procured_sales(src: Tables) -> DataFrame:
     """Confirmed sale lines matched to the agreements whose period holds them; a line
     in two periods of one agreement counts once."""
     orders = current_orders(src.order_versions)
@@ -301,7 +296,7 @@ def procured_sales(src: WholesaleSources) -> DataFrame:
             .dropDuplicates(["agreement_id", "line_id"]))
 
 
-def quota_cumulative(src: WholesaleSources, sales: DataFrame | None = None) -> DataFrame:
+def quota_cumulative(src: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Running confirmed quantity of each agreement from its period start to every sale
     time, all customers (and all periods of the agreement) together. The per-instant
     totals are summed with a running window that is split by month, so one hot
@@ -315,7 +310,7 @@ def quota_cumulative(src: WholesaleSources, sales: DataFrame | None = None) -> D
                       F.col("cumulative_qty").cast(SUM_QTY).alias("cumulative_qty"))
 
 
-def quota_lines(src: WholesaleSources) -> DataFrame:
+def quota_lines(src: Tables) -> DataFrame:
     """Each procured sale line within or over its customer's quota, with contractual
     payment days. The quota is compared with the agreement's cumulative quantity over
     all customers, as the contract terms are written."""

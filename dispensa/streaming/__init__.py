@@ -1,0 +1 @@
+"""Structured Streaming jobs over history tables arriving as files."""
