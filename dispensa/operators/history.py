@@ -121,3 +121,17 @@ def point_in_time_join(fact: DataFrame, intervals: DataFrame, key: str, ts: Colu
     cond = ((F.col(key) == F.col("_pit_key")) & (F.col("valid_start") <= ts_col)
             & (F.col("valid_end").isNull() | (ts_col < F.col("valid_end"))))
     return fact.join(d, cond, how).drop("_pit_key", "valid_start", "valid_end")
+
+
+def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                  left_span: tuple[str, str] = ("valid_from", "valid_to"),
+                  right_span: tuple[str, str] = ("valid_from", "valid_to"), how: str = "left") -> DataFrame:
+    """Join rows whose validity intervals overlap strictly (each starts before the
+    other ends), on ``left_key == right_key``. The right side's interval columns are
+    renamed ``<right_key>_from`` and ``<right_key>_to``; the left side's are kept."""
+    rf, rt = right_span
+    r = right.withColumnRenamed(rf, f"{right_key}_from").withColumnRenamed(rt, f"{right_key}_to")
+    lf, lt = left_span
+    cond = ((F.col(left_key) == F.col(right_key)) & (F.col(lf) < F.col(f"{right_key}_to"))
+            & (F.col(f"{right_key}_from") < F.col(lt)))
+    return left.join(r, cond, how)

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispensa.operators.history import current_versions, scd2_closed, scd2_open, validity_intervals
+from dispensa.operators.history import (
+    OPEN_END_DATE, current_versions, interval_join, scd2_closed, scd2_open, validity_intervals)
 
 # Customer type codes grouped by ownership and tier, and by campaign segment.
 TYPE_GROUPS = {
@@ -304,3 +305,22 @@ def dim_set_members(campaigns: DataFrame) -> DataFrame:
                              F.explode(F.col(column)).alias("member_id")).filter(F.col("member_id").isNotNull())
         out = rows if out is None else out.unionByName(rows)
     return out.distinct()
+
+
+def dim_product_class(leaf: DataFrame, middle: DataFrame, top: DataFrame) -> DataFrame:
+    """Three versioned class levels joined on overlapping validity, keeping the leaf's
+    interval: each leaf version with the middle-level versions that overlap it, and
+    each of those with the top-level versions that overlap the middle one. Inputs are
+    closed type-2 dimensions (``class_id``, ``parent_id``, ``class_name``, ``valid_from``,
+    ``valid_to``); a level without an overlapping version gives nulls."""
+    lv = leaf.select(F.col("class_id").alias("leaf_id"), F.col("parent_id").alias("_to_middle"),
+                     F.col("class_name").alias("leaf_name"), "valid_from", "valid_to")
+    mid = middle.select(F.col("class_id").alias("middle_id"), F.col("parent_id").alias("_to_top"),
+                        F.col("class_name").alias("middle_name"), "valid_from", "valid_to")
+    tp = top.select(F.col("class_id").alias("top_id"), F.col("class_name").alias("top_name"), "valid_from",
+                    "valid_to")
+    j = interval_join(lv, mid, "_to_middle", "middle_id")
+    j = interval_join(j, tp, "_to_top", "top_id", left_span=("middle_id_from", "middle_id_to"))
+    return j.select("leaf_id", "middle_id", "top_id", "valid_from", "valid_to",
+                    (F.col("valid_to") == F.lit(OPEN_END_DATE).cast("date")).cast("int").alias("is_current"),
+                    "leaf_name", "middle_name", "top_name")

@@ -244,3 +244,21 @@ def test_open_credit_bills_replace_consignment_and_drop_waived(spark):
     assert got == {("order", 10): Decimal("100"), ("settlement", 11): Decimal("80"), ("order", 12): Decimal("0")}
     waived = {(r.source_table, r.source_id) for r in credit.open_credit_bills(src, waivers=waivers).collect()}
     assert ("order", 10) not in waived
+
+
+def test_product_class_levels_join_on_strict_overlap(spark):
+    from dispensa.plans.dimensions import dim_product_class
+
+    schema = "class_id long, parent_id long, class_name string, valid_from date, valid_to date"
+    d = dt.date
+    leaf = spark.createDataFrame([(1, 10, "leaf", d(2024, 1, 1), d(2024, 6, 1)),
+                                  (2, 20, "lonely", d(2024, 1, 1), d(2024, 2, 1))], schema)
+    middle = spark.createDataFrame([(10, 100, "mid old", d(1970, 1, 1), d(2024, 3, 1)),
+                                    (10, 100, "mid new", d(2024, 3, 1), d(9999, 12, 31)),
+                                    (20, 100, "touching", d(2024, 2, 1), d(9999, 12, 31))], schema)
+    top = spark.createDataFrame([(100, None, "top", d(2024, 4, 1), d(9999, 12, 31))], schema)
+    got = sorted((r.leaf_id, r.middle_name, r.top_name, r.valid_from, r.valid_to)
+                 for r in dim_product_class(leaf, middle, top).collect())
+    assert got == [(1, "mid new", "top", d(2024, 1, 1), d(2024, 6, 1)),     # leaf interval kept
+                   (1, "mid old", None, d(2024, 1, 1), d(2024, 6, 1)),      # top starts after the old middle ends
+                   (2, None, None, d(2024, 1, 1), d(2024, 2, 1))]           # merely touching is no overlap
