@@ -55,7 +55,7 @@ class Run:
         """Start of the lookback: the previous run's high-water mark minus the lookback,
         or None (build everything) when the table has no finished run."""
         t = self.table(name, "")
-        mark = t.last_mark() if t.exists() else None
+        mark = t.last_mark(before=self.tag) if t.exists() else None
         if not mark:
             return None
         return F.lit(mark).cast("timestamp_ntz") - F.expr(f"INTERVAL {lookback_days} DAYS")
@@ -104,11 +104,18 @@ def _changed_keys(history: DataFrame, key: str, since: Column) -> DataFrame:
     return history.filter(F.col("updated_at") >= since).select(key).distinct()
 
 
-def _source_mark(*histories: DataFrame) -> str | None:
-    """Newest update time over the given history tables (one row to the driver)."""
-    marks = [h.agg(F.max("updated_at")).first()[0] for h in histories]
-    marks = [m for m in marks if m is not None]
-    return max(marks).isoformat(sep=" ") if marks else None
+def _source_mark(histories: Sequence[DataFrame], since: Column | None, previous: str | None) -> str | None:
+    """Newest update time over the given history tables (one value to the driver).
+    After the first run only rows updated since the lookback start can hold a newer
+    mark, and that filter reaches the Parquet scan, so old row groups are skipped."""
+    marks = []
+    for h in histories:
+        rows = h if since is None else h.filter(F.col("updated_at") >= since)
+        marks.append(rows.agg(F.max("updated_at")).first()[0])
+    marks = [m.isoformat(sep=" ") for m in marks if m is not None]
+    if previous:
+        marks.append(previous)
+    return max(marks) if marks else None
 
 
 def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01",
@@ -129,6 +136,7 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
 
     # 2. keyed facts from a lookback, deletions propagated
     since = run.since("sales_lines", lookback_days)
+    previous_mark = run.table("sales_lines", "").last_mark(before=run.tag) if since is not None else None
     changed_orders = changed_lines = changed_settle = changed_receipts = None
     if since is not None:
         changed_orders = _changed_keys(src.order_versions, "order_id", since)
@@ -137,7 +145,8 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
             lines_of_orders).distinct()
         changed_settle = _changed_keys(src.settlement_lines, "settlement_line_id", since)
         changed_receipts = _changed_keys(src.receipt_lines, "receipt_line_id", since)
-    mark = _source_mark(src.order_versions, src.order_line_versions, src.settlement_lines, src.receipt_lines)
+    mark = _source_mark([src.order_versions, src.order_line_versions, src.settlement_lines, src.receipt_lines],
+                        since, previous_mark)
 
     def lines_for(keys: DataFrame | None) -> DataFrame:
         part = src

@@ -184,13 +184,14 @@ class PartitionedTable:
     def finished(self, tag: str) -> bool:
         return self._fs.exists(self._marker(tag))
 
-    def last_mark(self) -> str | None:
-        """High-water mark recorded by the newest finished run (runs are tagged so that
-        their names sort by date)."""
+    def last_mark(self, before: str | None = None) -> str | None:
+        """High-water mark recorded by the newest finished run, or by the newest run
+        tagged before ``before`` (runs are tagged so that their names sort by date)."""
         folder = self._Path(f"{self.path}/_runs")
         if not self._fs.exists(folder):
             return None
-        names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder))
+        names = sorted(n for n in (s.getPath().getName() for s in self._fs.listStatus(folder))
+                       if not n.startswith(".") and (before is None or n < before))
         if not names:
             return None
         stream = self._fs.open(self._marker(names[-1]))

@@ -85,3 +85,19 @@ def test_incremental_night_equals_full_rebuild(spark, sf001, tmp_path):
     assert second.exceptAll(full).count() == 0 and full.exceptAll(second).count() == 0
     runs = os.listdir(os.path.join(ingestion.table_root(spark, "wholesale", sf001, root), "sales_lines", "_runs"))
     assert {"run-2026-01-01", "run-2026-01-02"} <= set(runs)
+
+
+def test_stopped_night_resumes_with_the_previous_nights_lookback(spark, sf001, tmp_path):
+    from dispensa.jobs import nightly, wholesale
+
+    root = str(tmp_path)
+    nightly.wholesale_nightly_refresh(spark, sf001, as_of="2026-01-01", root=root)
+    nightly.wholesale_nightly_refresh(spark, sf001, as_of="2026-01-02", root=root)
+    # a stop after the line facts of the second night: later steps lose their markers
+    base = ingestion.table_root(spark, "wholesale", sf001, root)
+    for name in ["settlement_lines", "receipt_lines", "receivable_lines", "sales_daily"]:
+        os.remove(os.path.join(base, name, "_runs", "run-2026-01-02"))
+    resumed = nightly.wholesale_nightly_refresh(spark, sf001, as_of="2026-01-02", root=root)
+    full = wholesale.sales_daily(spark, sf001).filter(
+        F.col("stat_date") >= F.date_sub(F.lit("2026-01-02").cast("date"), 60))
+    assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
