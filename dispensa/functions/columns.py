@@ -127,10 +127,6 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MINUTE", col_(start), col_(end))
 
 
-def round_half_up(c: Column, scale: int) -> Column:
-    return F.round(c, scale)
-
-
 def exact_mean(col: str, scale: int, divisor: int = 1) -> Column:
     """Aggregate: mean of the integer column ``col`` divided by ``divisor``, rounded
     half away from zero at ``scale`` places from the exact quotient (integer
