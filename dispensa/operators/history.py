@@ -135,3 +135,12 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     cond = ((F.col(left_key) == F.col(right_key)) & (F.col(lf) < F.col(f"{right_key}_to"))
             & (F.col(f"{right_key}_from") < F.col(lt)))
     return left.join(r, cond, how)
+
+
+def merge_live_archive(live: DataFrame, archive: DataFrame, key: str | Sequence[str], ts: str) -> DataFrame:
+    """Stack live and archived records and keep the latest of each key by ``ts`` (ties
+    prefer the live record); a partial top-1 per key, so copies never move whole."""
+    keys = _keys(key)
+    stacked = live.withColumn("_live", F.lit(1)).unionByName(archive.select(*live.columns).withColumn("_live", F.lit(0)))
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc_nulls_last(), F.col("_live").desc())
+    return stacked.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_live")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from dispensa.functions.columns import clean_numeric_id, exact_mean, normalize_label, whole_minutes
 from dispensa.functions.worktime import warehouse_minutes
-from dispensa.operators.history import point_in_time_join
+from dispensa.operators.history import merge_live_archive, point_in_time_join
 from dispensa.plans.dimensions import product_intervals, storage_category
 from dispensa.sources.tables import Tables
 
@@ -403,3 +403,22 @@ def device_scans(src: Tables) -> DataFrame:
         "movement_id", "warehouse_id", "owner_id", "product_id", "created",
         F.when(F.col("is_out") == 1, "out").otherwise("in").alias("direction"),
         F.regexp_replace("trace_ref", "[\\r\\n\\t]", "").alias("device_code"))
+
+
+def wave_shipments(moves: DataFrame) -> DataFrame:
+    """One delivery record per picking wave of outgoing moves: warehouse and owner (of
+    the first move), first creation, last finish, boxes and cases, stamped with the
+    wave's latest update."""
+    out = moves.filter((F.col("is_out") == 1) & F.col("wave_id").isNotNull())
+    return out.groupBy(F.col("wave_id").alias("delivery_id")).agg(
+        F.min_by(F.struct("warehouse_id", "owner_id"), F.struct("created", "movement_id")).alias("_h"),
+        F.min("created").alias("created"), F.max("finished").alias("finished"),
+        F.count_distinct("box_no").alias("boxes"), F.coalesce(F.sum("cases"), F.lit(0)).cast(SUM_QTY).alias("cases"),
+        F.max("updated_at").alias("updated_at")).select(
+        "delivery_id", "_h.*", "created", "finished", "boxes", "cases", "updated_at")
+
+
+def delivery_orders(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """Live and archived delivery records stacked, keeping the latest record of each
+    delivery."""
+    return merge_live_archive(live, archive, "delivery_id", "updated_at")
