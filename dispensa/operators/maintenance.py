@@ -160,7 +160,9 @@ class PartitionedTable:
     rows is emptied with a static ``INSERT OVERWRITE`` of no rows. A finished refresh
     leaves a run marker holding the refresh's high-water mark, so a rerun of a finished
     run is skipped and the next run knows where to look back from. Rerunning a stopped
-    refresh recomputes the same partitions from the same inputs.
+    refresh recomputes the same partitions from the same inputs. One job refreshes a
+    table at a time; rows with a null partition value live in Spark's default
+    partition, which is rewritten but never emptied.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str):
