@@ -3,9 +3,11 @@ flag repair, windowed extracts, keyed upserts, delete propagation, incremental l
 and window replacement.
 
 Jobs that write keep their tables under the cluster's shared folder
-(``spark.checkpoint.dir``), one folder per source folder, as tagged versions: a
-rerun after a stop at any point either finds the committed version or recomputes
-it from the same committed inputs.
+(``spark.checkpoint.dir``), one folder per source folder. The sales-line history is
+a month-partitioned table whose nightly capture rewrites only the months of the lines
+it affects; the smaller keyed tables are written as tagged, atomically committed
+versions. Either way a rerun after a stop finds what is finished and recomputes the
+rest from the same inputs.
 """
 
 from __future__ import annotations

@@ -1,11 +1,15 @@
 """Keyed tables on plain Parquet: upsert, delete propagation, incremental loads and
-window replacement, committed as whole new versions.
+window replacement.
 
-Parquet has no MERGE and a folder must not be overwritten while it is read, so a
-:class:`VersionedTable` writes every change as a new numbered version folder.
-Spark's committer writes ``_SUCCESS`` only after the whole job has committed, and
-readers take the newest version that has it: a job stopped half-way leaves an
-incomplete folder that nobody reads, and rerunning it produces the same table.
+Parquet has no MERGE and a folder must not be overwritten while it is read. Two
+table shapes cover the jobs:
+
+- :class:`VersionedTable` writes every change of a small table as a new numbered
+  version folder. Spark's committer writes ``_SUCCESS`` only after the whole job has
+  committed, and readers take the newest version that has it, so a job stopped
+  half-way leaves an incomplete folder that nobody reads.
+- :class:`PartitionedTable` keeps a large table partitioned (by month) and replaces
+  only the partitions a change touches, staging the new content first.
 """
 
 from __future__ import annotations
