@@ -24,7 +24,7 @@ from dispensa.operators.capture import (
     windowed_extract)
 from dispensa.operators.history import dedupe, newest_per_key
 from dispensa.operators.maintenance import (
-    PartitionedTable, VersionedTable, high_water_mark, overwrite_partitions, propagate_deletes as drop_deleted, upsert)
+    PartitionedTable, VersionedTable, high_water_mark, propagate_deletes as drop_deleted, upsert)
 from dispensa.plans.order_to_cash import current_lines, current_orders
 from dispensa.session import work_root
 from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, typed_scan
@@ -32,7 +32,7 @@ from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, t
 AUDIT = {"row_hash", "created_at", "updated_at", "is_active"}
 # Layout version of the written tables; a change to what a job writes gets a new
 # number, so tables written by an earlier layout are never read as current.
-LAYOUT = "v9"
+LAYOUT = "v10"
 
 
 def _ts(text: str):
@@ -217,32 +217,25 @@ def lines_per_day(order_versions: DataFrame, order_line_versions: DataFrame) ->
 
 def daily_lines_window_refresh(spark: SparkSession, tables_dir: str, old_before: str = "2025-11-01",
                                start: str = "2025-11-02", end: str = "2026-01-01", root: str | None = None) -> DataFrame:
-    """Daily line counts, stored partitioned by month: the table built from rows
-    created before ``old_before`` is refreshed by recomputing the days in
-    [start, end) from all rows. Only the months the window touches are rewritten; their
-    days outside the window are carried over, and a window day without lines ends up
-    without a row."""
+    """Daily line counts in a month-partitioned table: built once from the rows created
+    before ``old_before``, then refreshed by recomputing the days in [start, end) from
+    all rows. Only the months the window touches are rewritten; their days outside the
+    window are carried over, and a window day without lines ends up without a row."""
     s = Tables(spark, tables_dir)
-    root = table_root(spark, "lines_per_day", tables_dir, root)
-    month = F.trunc("stat_date", "month")
-    table = VersionedTable(spark, f"{root}/base", partition_by=["stat_month"])
-    cut = _ts(f"{old_before} 00:00:00")
-    old = lines_per_day(s.order_versions.filter(F.col("created_at") < cut),
-                        s.order_line_versions.filter(F.col("created_at") < cut)).withColumn("stat_month", month)
-    base = table.commit(old, f"built-before-{old_before}")
-    live = f"{root}/live-{old_before}"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(live)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(live + "/_SUCCESS")):
-        base.write.mode("overwrite").partitionBy("stat_month").parquet(live)
-
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    inside = (F.col("stat_date") >= lo) & (F.col("stat_date") < hi)
-    touched = (F.col("stat_month") >= F.trunc(lo, "month")) & (F.col("stat_month") <= F.trunc(F.date_sub(hi, 1), "month"))
-    fresh = lines_per_day(s.order_versions, s.order_line_versions).filter(inside).withColumn("stat_month", month)
-    carried = base.filter(touched & ~inside)
-    staging = f"{root}/staging-{start}-{end}/run-{uuid.uuid4().hex[:12]}"
-    fresh.unionByName(carried).write.mode("errorifexists").parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), live, ["stat_month"])
-    return spark.read.parquet(live).select("stat_date", "line_count")
+    table = PartitionedTable(spark, f"{table_root(spark, 'lines_per_day', tables_dir, root)}/table", "stat_month")
+    tag = f"refresh-{start}-{end}"
+    if not table.finished(tag):
+        month = F.trunc("stat_date", "month")
+        if not table.exists():
+            cut = _ts(f"{old_before} 00:00:00")
+            old = lines_per_day(s.order_versions.filter(F.col("created_at") < cut),
+                                s.order_line_versions.filter(F.col("created_at") < cut))
+            table.replace(old.withColumn("stat_month", month), None, f"built-{old_before}")
+        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+        inside = (F.col("stat_date") >= lo) & (F.col("stat_date") < hi)
+        months = spark.range(1).select(F.explode(F.sequence(
+            F.trunc(lo, "month"), F.trunc(F.date_sub(hi, 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("stat_month"))
+        fresh = lines_per_day(s.order_versions, s.order_line_versions).filter(inside).withColumn("stat_month", month)
+        carried = table.read().join(months, "stat_month", "left_semi").filter(~inside)
+        table.replace(fresh.unionByName(carried.select(*fresh.columns)), months, tag)
+    return table.read().select("stat_date", "line_count")

@@ -101,3 +101,17 @@ def test_stopped_night_resumes_with_the_previous_nights_lookback(spark, sf001, t
     full = wholesale.sales_daily(spark, sf001).filter(
         F.col("stat_date") >= F.date_sub(F.lit("2026-01-02").cast("date"), 60))
     assert resumed.exceptAll(full).count() == 0 and full.exceptAll(resumed).count() == 0
+
+
+def test_partition_replace_empties_a_vanished_month(spark, tmp_path):
+    import datetime as dt
+
+    table = PartitionedTable(spark, str(tmp_path / "t"), "m")
+    schema = "k long, v string, m date"
+    jan, feb, mar = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)
+    table.replace(spark.createDataFrame([(1, "a", jan), (2, "b", feb), (3, "c", mar)], schema), None, "run-1")
+    touched = spark.createDataFrame([(jan,), (feb,)], "m date")
+    table.replace(spark.createDataFrame([(1, "A", jan)], schema), touched, "run-2")
+    got = sorted((r.k, r.v, r.m) for r in table.read().collect())
+    assert got == [(1, "A", jan), (3, "c", mar)]
+    assert table.finished("run-2") and table.last_mark(before="run-2") is None
