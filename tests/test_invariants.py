@@ -84,3 +84,21 @@ def test_repeated_upsert_leaves_the_table_unchanged(spark, sf001, tmp_path):
     first = sorted(ingestion.order_upsert(spark, sf001, root=str(tmp_path)).collect())
     again = sorted(ingestion.order_upsert(spark, sf001, root=str(tmp_path)).collect())
     assert first == again
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_type2_dimensions_chain_without_overlap(spark, data_root, folder):
+    from pyspark.sql import Window
+
+    d = os.path.join(data_root, folder)
+    for job, key, open_last in [(wholesale.customer_dimension_closed, "customer_id", False),
+                                (wholesale.product_dimension_open, "product_id", True)]:
+        dim = job(spark, d)
+        w = Window.partitionBy(key).orderBy("version")
+        chained = dim.withColumn("_next_from", F.lead("valid_from").over(w))
+        assert chained.filter(F.col("_next_from").isNotNull() & (F.col("_next_from") != F.col("valid_to"))).count() == 0
+        assert dim.filter(F.col("valid_from") > F.col("valid_to")).count() == 0
+        current = dim.groupBy(key).agg(F.sum("is_current").alias("n"))
+        assert current.filter(F.col("n") > 1).count() == 0
+        if open_last:
+            assert current.filter(F.col("n") != 1).count() == 0
