@@ -1,9 +1,9 @@
 """Spark session settings and the shared folder that jobs write to.
 
-Jobs never pick a machine-local folder themselves: durable output goes under the
-folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-missing (a laptop or a test run) does :func:`work_root` create a private folder
-and register it, so the same code runs unchanged on a cluster.
+Jobs never pick a machine-local folder on a cluster: durable output goes under the
+folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode session
+without that setting (a laptop or a test run) gets a private folder from
+:func:`work_root`.
 """
 
 from __future__ import annotations
@@ -49,14 +49,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """Shared folder for durable tables and lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, a private folder is created and registered as the
-    checkpoint folder, which is only appropriate outside a cluster.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither
+    is set on a cluster this is an error: a machine-local folder would be lost with
+    its executor. Only a local-mode session (a laptop or a test run) gets a private
+    folder, registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="dispensa-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
