@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensa.llm import bpe, decontamination, jobs, quality
+from dispensa.llm import bpe, decontamination, jobs, line_dedup, near_duplicates, quality
 from dispensa.llm.text import Scratch
 
 
@@ -19,6 +19,22 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.judge(docs).where("kept").select(docs.columns)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave each repeated line to the first document that holds it.
+
+    Documents that lose all their lines go; ``n_chars`` follows the text.
+    """
+    cleaned = line_dedup.drop_repeated_lines(docs)
+    kept = cleaned.where("n_dropped < n_lines")
+    return kept.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("long")) \
+        .select(docs.columns)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold passages of the benchmark."""
     return decontamination.clean_documents(docs, jobs.read(spark, sf_dir, "benchmark"))
@@ -32,6 +48,8 @@ def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality_rules", keep_good_text),
+    ("line_dedup", drop_repeated_lines),
+    ("simhash_near_dedup", keep_one_of_each),
     ("benchmark_decontamination", drop_benchmark_text),
     ("byte_bpe", encode_text),
 ]

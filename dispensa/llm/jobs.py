@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensa.llm import bpe, decontamination, quality, sharding, url_rules
+from dispensa.llm import bpe, decontamination, line_dedup, near_duplicates, quality, sharding, url_rules
 from dispensa.sources.tables import table_path
 
 # Sections of a crawl to leave out, and the language folders of them to keep.
@@ -21,6 +21,20 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near duplicates."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def line_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per document, how many other documents made redundant, and a checksum of the rest."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule and verdict for every crawled page's address."""
     pages = read(spark, tables_dir, "pages").select("page_id", "url")
