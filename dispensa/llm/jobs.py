@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensa.llm import bpe, decontamination, line_dedup, near_duplicates, quality, sharding, url_rules
+from dispensa.llm import bpe, decontamination, language, line_dedup, near_duplicates, quality, sharding, url_rules, warc
+from dispensa.llm.text import Scratch
 from dispensa.sources.tables import table_path
 
 # Sections of a crawl to leave out, and the language folders of them to keep.
@@ -60,6 +61,18 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("found.spans") > 0).alias("contaminated"))
 
 
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every crawled page, learned from the labelled documents."""
+    return language.identify_languages(read(spark, tables_dir, "pages"), read(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files, read them back and list what the archive holds."""
+    manifest = warc.write_archive(read(spark, tables_dir, "pages"), Scratch(spark, "archive").path("pages"))
+    return warc.read_archive(spark, manifest).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count per document, with checksums of its ids and of the text they decode to."""
     tokenizer = bpe.Tokenizer(spark, ranks_path)
