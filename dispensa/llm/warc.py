@@ -106,20 +106,21 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     body = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), body.alias("html"),
                         F.unhex(F.sha1(body)).alias("digest"))
-    payloads = scratch.keep(rows.groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("html")).alias("bytes"))
-        .where((F.col("bytes") / F.col("n") >= revisit_bytes) | (F.col("n") == 1)), "payloads")
+    # Only payloads that occur again are looked up later, so the table is as small as it can be.
+    repeated = scratch.keep(rows.groupBy("digest").agg(
+        F.min("page_id").alias("first"), F.count("*").alias("n"), F.max(F.octet_length("html")).alias("size"))
+        .where((F.col("n") > 1) & (F.col("size") >= revisit_bytes)).select("digest", "first"), "repeated")
     total = rows.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     shards = 1 + total // shard_bytes
     later = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     # Copies travel without their payload: their records need its size and digest only.
-    linked = rows.join(payloads.where("n > 1").select("digest", "first"), "digest", "left").select(
+    linked = rows.join(repeated, "digest", "left").select(
         "page_id", "url", F.when(~later, F.col("html").cast("binary")).alias("html"), "digest",
         F.octet_length("html").alias("size"), F.when(later, F.col("first")).alias("refers_to"))
     place = F.shiftrightunsigned(F.xxhash64("page_id", "url"), 32)
     sorted_rows = linked.withColumn("place", place).withColumn(
         "shard", F.floor(F.col("place") * F.lit(int(shards)) / F.lit(1 << 32)).cast("int")) \
-        .repartition(int(shards), "shard").sortWithinPartitions("shard", "place", "page_id", "url")
+        .repartitionById(int(shards), "shard").sortWithinPartitions("shard", "place", "page_id", "url")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
