@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispensa.llm.components import component_roots
 from dispensa.llm.text import Scratch, lines
 
 _MARKS = r"^([ \t]*>)+"
@@ -44,6 +43,20 @@ def own_text(text: Column) -> Column:
     return F.btrim(F.array_join(F.filter(own, lambda x: x.isNotNull()), "\n"), F.lit("\n"))
 
 
+def _openings(replies: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(id, root)``: the message that each reply's chain of parents ends at.
+
+    Every round doubles the length of the pointers, and only those that moved go on.
+    """
+    state = scratch.keep(replies.select("id", F.col("parent_id").alias("root"), F.lit(True).alias("moves")), "pointers")
+    while not state.where("moves").isEmpty():
+        further = state.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        moved = state.where("moves").join(further, "root", "left").select(
+            "id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moves"))
+        state = scratch.keep(moved.unionByName(state.where("NOT moves")), "pointers")
+    return state.select("id", "root")
+
+
 def link_quotes(messages: DataFrame, message: str = "message_id", thread: str = "thread_id", sent: str = "sent",
                 text: str = "text", blocks: int = 64) -> DataFrame:
     """One row per message: ``message_id``, ``thread_id``, ``parent_id`` (null where none is
@@ -74,9 +87,7 @@ def link_quotes(messages: DataFrame, message: str = "message_id", thread: str =
         .select(F.col("when.id").alias("id"), "parent_id", "n_quotes")
     parents = scratch.keep(parents, "parents")
 
-    links = parents.where("parent_id IS NOT NULL").select(
-        F.greatest("id", "parent_id").alias("a"), F.least("id", "parent_id").alias("b"))
-    roots = component_roots(links, scratch).withColumnRenamed("node", "id")
+    roots = _openings(parents.where("parent_id IS NOT NULL"), scratch)
     placed = rows.select("id", "thread", "sent", own_text(F.col("text")).alias("text")).join(parents, "id", "left") \
         .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     cuts = rows.approxQuantile("sent", [k / blocks for k in range(1, blocks)], 0.001)
