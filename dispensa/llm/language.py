@@ -52,11 +52,14 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows_per
     and the same on every run.
     """
     known = labelled.where(F.col(label).isNotNull() & (F.length(F.trim(text)) > 0)).select(
-        F.col(label).alias("label"), F.col(text).alias("text"))
+        F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("draw"))
     names = sorted(r.label for r in known.select("label").distinct().collect())
     table = np.full((len(names), _BUCKETS), 0.5)
     for k, name in enumerate(names):
-        for row in known.where(F.col("label") == name).orderBy(F.xxhash64("text")).limit(rows_per_label).collect():
+        own = known.where(F.col("label") == name)
+        # The draws alone settle where the sample ends, so only its texts reach the driver.
+        last = own.select("draw").distinct().orderBy("draw").limit(rows_per_label).agg(F.max("draw")).first()[0]
+        for row in own.where(F.col("draw") <= last).limit(rows_per_label).collect():
             table[k] += np.bincount(trigrams(row.text), minlength=_BUCKETS)
     return names, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
