@@ -16,7 +16,7 @@ from dispensa.llm.text import Scratch
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality.judge(docs).where("kept").select(docs.columns)
+    return quality.keep_good(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -124,3 +124,12 @@ def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
     m = F.col("measures")
     judged = measured.withColumn("base_failed", base_failed(m))
     return judged.withColumn("kept", ~F.col("base_failed") & passes(m, rules))
+
+
+def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` without those that the rules reject."""
+    # An always-true test of the row number pins the filter above the measures. Otherwise
+    # the optimizer pushes it to the scan and writes out every measure within each other.
+    pinned = F.monotonically_increasing_id() >= 0
+    return judge(docs, text, rules).withColumn("kept", F.col("kept") & pinned).where("kept").select(
+        *[F.col(f"`{c}`") for c in docs.columns])
