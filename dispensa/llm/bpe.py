@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # The pre-tokenisation pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a worker remembers before it starts afresh.
-MEMO_PIECES = 200_000
+MEMO_PIECES = 400_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -160,13 +160,20 @@ class Encoder:
         return list(chain.from_iterable(map(self.memo.__getitem__, pieces)))
 
 
+def _encoder(held: dict, pattern: str) -> Encoder:
+    """The worker's encoder, kept beside the tables it was built from for its next tasks."""
+    if "encoder" not in held:
+        held["encoder"] = Encoder(*held["tables"], pattern)
+    return held["encoder"]
+
+
 class Tokenizer:
     """Column functions over one rank file, whose tables are sent to the executors once."""
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN):
         path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
         tokens = read_ranks(path)
-        self._shared = spark.sparkContext.broadcast((tokens, *perfect_hash(tokens)))
+        self._shared = spark.sparkContext.broadcast({"tables": (tokens, *perfect_hash(tokens))})
         self._pattern = pattern
 
     def encode(self, text: Column) -> Column:
@@ -175,7 +182,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(*shared.value, pattern)
+            encoder = _encoder(shared.value, pattern)
             for texts in batches:
                 yield pa.array((np.array(encoder.encode(t.as_py()), np.int32) for t in texts), pa.list_(pa.int32()))
 
@@ -187,10 +194,11 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = shared.value[0].__getitem__
+            token = shared.value["tables"][0].__getitem__
             for rows in batches:
-                parts = list(map(token, rows.flatten().to_numpy(zero_copy_only=False).tolist()))
-                ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
-                yield pa.array((b"".join(parts[a:b]) for a, b in zip([0, *ends[:-1]], ends)), pa.binary())
+                ids = rows.flatten().to_numpy(zero_copy_only=False)
+                stops = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
+                yield pa.array((b"".join(map(token, ids[a:b].tolist())) for a, b in zip([0, *stops[:-1]], stops)),
+                               pa.binary())
 
         return decoded(ids)
