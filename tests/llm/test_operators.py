@@ -1,0 +1,215 @@
+"""Each corpus operator on small rows that the test makes up, odd ones among them,
+against a brute-force version or an exact round trip."""
+
+import base64
+import hashlib
+import os
+import re
+import zlib
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from dispensa.llm import (bpe, decontamination, language, line_dedup, near_duplicates, quality, quotes, sharding,
+                          url_rules, warc)
+from dispensa.llm.text import Scratch
+from dispensa.session import build_session
+
+PROSE = "the cat sat on the mat and looked at the old dog that slept by the warm door of a small house in town"
+SCHEMA = "doc_id long, text string, words string, row string"
+
+
+@pytest.fixture(scope="module")
+def spark():
+    return build_session("local[4]", shuffle_partitions=4, app="dispensa-llm-tests")
+
+
+def documents(spark, texts):
+    """Rows with extra columns named like the operators' own."""
+    return spark.createDataFrame([(i, t, "w", None) for i, t in texts], SCHEMA)
+
+
+ODD = [(1, PROSE), (2, PROSE), (2, PROSE), (3, None), (4, ""), (5, " \t\n"), (None, "no id but text"), (None, None),
+       (6, PROSE.upper()), (7, "é" * 3000 + "\n" + "word " * 5000)]
+
+
+def lower(text):
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text)
+
+
+def test_quality_counts_match_brute_force(spark):
+    texts = ODD + [(8, "a b c d e f g h i " * 3), (9, "one line\n\none line\n # * <b>"), (10, "short")]
+    got = Counter(tuple(r) for r in quality.judge(documents(spark, texts)).select(
+        "doc_id", "measures.n_words", "measures.word_chars", "measures.n_symbols", "measures.n_dup_lines",
+        "measures.n_repeat_words").collect())
+    want = Counter()
+    for i, text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
+        often = Counter(windows)
+        inside = {p for k, w in enumerate(windows) if often[w] > 1 for p in range(k, k + 8)}
+        rows = [r for r in (text or "").split("\n") if r.strip(" \t\n\x0b\f\r")]
+        want[i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
+             len(rows) - len(set(rows)), len(inside)] += 1
+    assert got == want
+
+
+def test_quality_keeps_prose_and_drops_residue(spark):
+    docs = documents(spark, [(1, PROSE), (2, " ".join(w + "***" for w in PROSE.split())), (3, None)])
+    kept = quality.keep_good(docs)
+    assert [r.doc_id for r in kept.collect()] == [1] and kept.columns == docs.columns
+
+
+def test_near_duplicates_match_brute_force(spark):
+    base = [f"w{k * k % 97}" for k in range(400)]
+    near = [(100 + k, " ".join(base[:k * 3] + [f"new{k}"] + base[k * 3 + 1:])) for k in range(40)]
+    texts = ODD + near + [(500 + k, " ".join(f"{k}x{j}" for j in range(30))) for k in range(30)]
+    prints = [near_duplicates.fingerprint(t) for _, t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (prints[a] ^ prints[b]).bit_count() <= 4 and group[a] != group[b]:
+                group = [group[b] if g == group[a] else g for g in group]
+    least = {g: min((i for (i, _), h in zip(texts, group) if h == g and i is not None), default=None) for g in group}
+    want = Counter((i, p, least[g]) for (i, _), p, g in zip(texts, prints, group))
+    for options in ({}, {"chain": 3, "block": 5}):
+        found = near_duplicates.near_duplicates(documents(spark, texts), **options)
+        assert Counter((r.doc_id, r.fingerprint % (1 << 64), r.component_id) for r in found.collect()) == want
+    assert near_duplicates.drop_near_duplicates(documents(spark, texts)).count() == len(set(group))
+
+
+def test_every_close_pair_meets_and_passes_the_chains():
+    masks = near_duplicates.meeting_masks(2)
+    for seed in range(300):
+        flips = {int(hashlib.md5(f"{seed}-{k}".encode()).hexdigest(), 16) % 64 for k in range(4)}
+        differing = sum(1 << b for b in flips)
+        assert any(not differing & mask and all((differing & m).bit_count() <= n for m, n in near_duplicates.chain_masks(s))
+                   for s, mask in masks)
+
+
+def test_repeated_lines_stay_with_the_smallest_id(spark):
+    texts = ODD + [(20, "A shared line\nown line of twenty\nshort"), (21, " a SHARED line \nshort\n\n"),
+                   (19, "a shared line"), (22, "twice in one text\ntwice in one text")]
+    key = lambda row: lower(row.strip(" \t\n\x0b\f\r"))
+    rank = lambda i: (i is None, i or 0)
+    owner = {}
+    for i, text in texts:
+        for row in (text or "").split("\n"):
+            owner[key(row)] = min(owner.get(key(row), rank(i)), rank(i))
+    want = Counter()
+    for i, text in texts:
+        rows = (text or "").split("\n")
+        kept = [r for r in rows if len(key(r)) < 10 or owner[key(r)] == rank(i)]
+        want[i, len(rows), len(rows) - len(kept), "\n".join(kept)] += 1
+    found = line_dedup.drop_repeated_lines(documents(spark, texts))
+    assert Counter(tuple(r) for r in found.select("doc_id", "n_lines", "n_dropped", "kept_text").collect()) == want
+
+
+def test_longest_url_rule_wins(spark):
+    rules = [url_rules.UrlRule("net", "/", "block"), url_rules.UrlRule("example.net", "/en/", "allow"),
+             url_rules.UrlRule("example.net", "/en/old", "block")]
+    cases = {"http://a.EXAMPLE.net/en/x?q": "example.net/en/", "https://example.net/en/older": "example.net/en/old",
+             "http://example.net/en": "net/", "http://example.net": None, "http://notnet/": None, "no address": None,
+             None: None, "http://b.net/?x": "net/", "": None}
+    pages = spark.createDataFrame([(u, "x") for u in cases], "url string, host string")
+    found = url_rules.judge_urls(pages, rules)
+    assert {r.url: r.rule for r in found.collect()} == cases
+    assert {r.verdict for r in found.where("rule IS NULL").collect()} == {"allow"}
+
+
+def test_benchmark_spans_point_into_the_original(spark):
+    item = "What is, the capital: of a country that nobody has ever heard of?"
+    items = spark.createDataFrame([(1, item), (2, "Tiny answer"), (3, None), (None, "..."), (4, item)], "item_id long, text string")
+    text = "Intro -- " + item.upper().replace(",", " ;") + " Outro, tiny ANSWER."
+    docs = documents(spark, [*ODD, (50, text)])
+    for size in (16_000_000, 20):
+        found = decontamination.find_benchmark_text(docs, items, part_bytes=size)
+        hits = {r.doc_id: r.found for r in found.collect() if r.found.spans}
+        assert list(hits) == [50] and hits[50]["items"] == ["1", "2", "4"]
+        assert [text[s.start:s.stop] for s in hits[50].spans] == [item.upper().replace(",", " ;")[:-1], "tiny ANSWER"]
+    assert decontamination.clean_documents(docs, items).count() == len(ODD)
+    assert decontamination.clean_documents(docs, items.limit(0)).count() == len(ODD) + 1
+
+
+def test_tokens_equal_the_reference_encoder(spark):
+    tiktoken = pytest.importorskip("tiktoken")
+    tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoder = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)},
+                                special_tokens={})
+    texts = ODD + [(30, "don't  stop\x1c\x85 12½ €uro “quotes” 漢字 \U0001f600\n\n  end "), (31, "ab" * 4000)]
+    tokenizer = bpe.Tokenizer(spark)
+    ids = documents(spark, texts).select("text", tokenizer.encode(F.col("text")).alias("ids"))
+    for row in ids.withColumn("back", tokenizer.decode(F.col("ids"))).collect():
+        assert row.ids == encoder.encode_ordinary(row.text or "") and row.back == (row.text or "").encode()
+
+
+def test_shards_are_balanced_and_gapless(spark):
+    texts = ODD + [(100 + k, PROSE) for k in range(600)] + [(1000 + k, f"{k} " * (k % 50)) for k in range(600)]
+    rows = sharding.assign_shards(documents(spark, texts), 7).collect()
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == Counter(
+        (i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in texts)
+    sizes = [sum(r.size for r in rows if r.shard == s) for s in range(7)]
+    assert max(sizes) - min(sizes) <= 2 * max(r.size for r in rows)
+    for s in range(7):
+        assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
+
+
+def test_archive_round_trip_is_exact_and_repeatable(spark):
+    # Made-up pages; several share one payload, some lack an id, an address or a body.
+    pages = [(k, f"http://h/{k}", f"<p>{k % 7}</p>é" * 50) for k in range(60)] + [
+        (None, None, "x"), (90, "http://a b\r\n", None), (91, None, "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    folders = [Scratch(spark, "archive_test").path("pages") for _ in range(2)]
+    manifests = [warc.write_archive(table, f, shard_bytes=9000, file_bytes=1500) for f in folders]
+    with open(manifests[0], "rb") as one, open(manifests[1], "rb") as two:
+        assert one.read() == two.read()
+    first = {}
+    for i, _, body in pages:
+        if i is not None:
+            first[body or ""] = min(i, first.get(body or "", i))
+    want = set()
+    for i, _, body in pages:
+        data = (body or "").encode()
+        owner = first.get(body or "")
+        want.add((i, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), None if owner == i else owner))
+    rows = warc.read_archive(spark, manifests[0]).collect()
+    assert {(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in rows} == want and len(rows) == len(pages)
+    assert warc.read_archive(spark, warc.write_archive(table.limit(0), Scratch(spark, "archive_test").path("none"))).count() == 0
+
+
+def test_languages_combine_text_declaration_and_host(spark):
+    # Invented sentences: enough to tell two languages apart.
+    english, german = "the house of the man is on the hill with the trees ", "das haus von dem mann ist auf dem berg mit den "
+    labelled = spark.createDataFrame([(english * 3, "en"), (german * 3, "de"), (None, "en"), ("x", None)], "text string, lang string")
+    page = lambda lang, body: f'<html lang="{lang}"><body>{body}</body></html>'
+    pages = spark.createDataFrame(
+        [(k, f"http://a.de/{k}", page("de", german)) for k in range(30)] + [(k, f"http://b.com/{k}", page("en", english)) for k in range(30, 60)]
+        + [(60, "http://a.de/", ""), (61, "http://b.com/", None), (62, None, page("de", german)), (63, "http://a.de/e", page("de", english))],
+        "page_id long, url string, html string")
+    found = {r.page_id: r.language for r in language.identify_languages(pages, labelled).collect()}
+    assert len(found) == 64 and all(found[k] == "de" for k in (*range(30), 60, 62)) and found[61] == found[63] == "en"
+    assert {r.language for r in language.identify_languages(pages, labelled.limit(0)).collect()} == {None}
+
+
+def test_replies_are_linked_and_lose_their_quotes(spark):
+    # A made-up exchange of messages.
+    rows = [(1, 7, 1, "Shall we meet?\nTuesday works."), (2, 7, 2, "A wrote:\n> tuesday   works.\nFine: noon."),
+            (3, 7, 3, "B wrote:\n> A wrote:\n> > Tuesday works.\n> Fine: noon.\nSee you"), (4, 7, 4, None), (5, 8, 5, "> Tuesday works.\nWho?"),
+            (3, 7, 3, "B wrote:\n> A wrote:\n> > Tuesday works.\n> Fine: noon.\nSee you")]
+    messages = spark.createDataFrame(rows, "message_id long, thread_id long, sent long, text string")
+    found = {r.message_id: (r.parent_id, r.conversation_id, r.place, r.text) for r in quotes.link_quotes(messages).collect()}
+    assert found == {1: (None, 1, 0, "Shall we meet?\nTuesday works."), 2: (1, 1, 1, "Fine: noon."), 3: (2, 1, 2, "See you"),
+                     4: (None, 4, 0, ""), 5: (None, 5, 0, "Who?")}
+
+
+def test_empty_tables_give_empty_results(spark):
+    none = documents(spark, [])
+    items = spark.createDataFrame([], "item_id long, text string")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    messages = spark.createDataFrame([], "message_id long, thread_id long, sent long, text string")
+    labelled = spark.createDataFrame([("some text here", "en")], "text string, lang string")
+    for found in (quality.judge(none), near_duplicates.near_duplicates(none), line_dedup.drop_repeated_lines(none),
+                  url_rules.judge_urls(pages, []), decontamination.find_benchmark_text(none, items), sharding.assign_shards(none, 3),
+                  language.identify_languages(pages, labelled), quotes.link_quotes(messages)):
+        assert found.count() == 0
