@@ -32,7 +32,7 @@ from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, t
 AUDIT = {"row_hash", "created_at", "updated_at", "is_active"}
 # Layout version of the written tables; a change to what a job writes gets a new
 # number, so tables written by an earlier layout are never read as current.
-LAYOUT = "v10"
+LAYOUT = "v11"
 
 
 def _ts(text: str):
@@ -194,17 +194,23 @@ def line_incremental_load(spark: SparkSession, tables_dir: str, split: str = "20
                           lookback_days: int = 60, root: str | None = None) -> DataFrame:
     """Incremental load of active line versions into a keyed line table: the changes
     since the target's high-water mark minus ``lookback_days`` are upserted; an empty
-    target loads everything. The result is committed atomically as a new version."""
+    target loads everything. Each load starts from the table's latest version and is
+    committed atomically as the next one, named by the source's newest change: a rerun
+    without new changes returns the version it made."""
     lines = Tables(spark, tables_dir).order_line_versions.filter(F.col("is_active") == 1)
     table = VersionedTable(spark, table_root(spark, "lines_keyed", tables_dir, root))
     cols = ["line_id", "row_hash", "quantity", "updated_at"]
-    target = table.commit(_latest(lines.filter(F.col("updated_at") < _ts(split)), "line_id").select(*cols),
-                          f"base-{split}")
+    if not table.exists():
+        table.commit(_latest(lines.filter(F.col("updated_at") < _ts(split)), "line_id").select(*cols), f"base-{split}")
+    newest = high_water_mark(spark, lines)
+    tag = "load-" + ("none" if newest is None else newest.strftime("%Y%m%dT%H%M%S%f"))
+    if table.committed_path(tag):
+        return table.read(tag)
+    target = table.read()
     mark = high_water_mark(spark, target)
     changed = lines if mark is None else lines.filter(
         F.col("updated_at") >= F.lit(mark) - F.expr(f"INTERVAL {lookback_days} DAYS"))
     changes = _latest(changed, "line_id").select(*cols)
-    tag = "load-" + ("all" if mark is None else mark.strftime("%Y%m%dT%H%M%S"))
     return table.commit(upsert(target, changes, "line_id"), tag)
 
 

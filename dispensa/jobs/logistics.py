@@ -66,6 +66,10 @@ def auto_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.auto_picks(_src(spark, tables_dir))
 
 
+def auto_putaways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.auto_putaways(_src(spark, tables_dir))
+
+
 def putaways(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.putaways(_src(spark, tables_dir))
 

@@ -99,6 +99,14 @@ def settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_to_cash.settlement_line_fact(_src(spark, tables_dir)).select(*order_to_cash.SETTLEMENT_FACT_COLS)
 
 
+def settlement_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_to_cash.settlement_headers(_src(spark, tables_dir))
+
+
+def receipt_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_to_cash.receipt_headers(_src(spark, tables_dir))
+
+
 def receipt_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_to_cash.receipt_line_fact(_src(spark, tables_dir)).select(*order_to_cash.RECEIPT_FACT_COLS)
 

@@ -149,8 +149,10 @@ class VersionedTable:
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` under ``path`` (dynamic
-    partition overwrite); other partitions are left as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partition overwrite); other partitions are left as they are. Rows are brought
+    together by partition first, small ones merged and large ones split, so a partition
+    gets a few files rather than one from every task."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -166,7 +168,7 @@ class PartitionedTable:
     run is skipped and the next run knows where to look back from. Rerunning a stopped
     refresh recomputes the same partitions from the same inputs. One job refreshes a
     table at a time; rows with a null partition value live in Spark's default
-    partition, which is rewritten but never emptied.
+    partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str):
@@ -232,7 +234,7 @@ class PartitionedTable:
         overwrite_partitions(staged, self.path, [self.col])
         if touched_values:
             present = {r[0] for r in staged.select(self.col).distinct().collect()}
-            emptied = [v for v in touched_values if v is not None and v not in present]
+            emptied = [v for v in touched_values if v not in present]
             if emptied:
                 self._empty(emptied, staged.schema)
         self._finish(tag, mark)
@@ -245,7 +247,8 @@ class PartitionedTable:
             cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                              for f in schema.fields if f.name != self.col)
             for v in values:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.col}` = '{v}') "
+                value = "NULL" if v is None else f"'{v}'"
+                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.col}` = {value}) "
                                f"SELECT {cols} WHERE false")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")

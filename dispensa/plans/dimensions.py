@@ -158,7 +158,7 @@ def nearest_legal_unit(units: DataFrame, depth: int = 3) -> DataFrame:
                       found.getField("depth").cast("int").alias("depth"))
 
 
-def company_tree_closure(units: DataFrame, max_rounds: int = 64) -> DataFrame:
+def company_tree_closure(units: DataFrame) -> DataFrame:
     """All (node, ancestor, least depth) pairs, grown one parent step per round until
     no new pair appears. A node is never its own ancestor, so parent cycles stop.
     Each round's frontier is checkpointed to keep the plan short."""
@@ -169,7 +169,7 @@ def company_tree_closure(units: DataFrame, max_rounds: int = 64) -> DataFrame:
                        F.lit(1).alias("depth")))
     closure = closure.checkpoint()
     frontier = closure
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.join(edges, F.col("ancestor_id") == F.col("_child"))
                 .select("unit_id", F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"))
                 .filter(F.col("unit_id") != F.col("ancestor_id")))

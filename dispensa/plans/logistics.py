@@ -280,6 +280,17 @@ def putaways(src: Tables) -> DataFrame:
                     F.when(F.col("finished").isNotNull(), whole_minutes("created", "finished")).alias("minutes"))
 
 
+def auto_putaways(src: Tables) -> DataFrame:
+    """Inbound lines shelved by the automated store: location, cases, loose units and
+    minutes from inspection to shelving."""
+    lines = src.inbound_lines.dropDuplicates(["inbound_line_id"]).filter(F.col("auto_location_id").isNotNull())
+    return lines.select(
+        "inbound_line_id", "auto_location_id", "warehouse_id", "owner_id", "product_id", "auto_shelved", "cases", "loose",
+        F.when(F.col("cases") > 0, 1).otherwise(0).alias("case_lines"),
+        F.when(F.col("loose") > 0, 1).otherwise(0).alias("loose_lines"),
+        whole_minutes("inspected", "auto_shelved").alias("minutes"))
+
+
 def wave_boxes(src: Tables) -> DataFrame:
     """Per picking wave: distinct boxes, their sorted list, cases and movements."""
     m = unique_moves(src).filter(F.col("wave_id").isNotNull())

@@ -213,6 +213,35 @@ RECEIPT_FACT_COLS = ["receipt_line_id", "settlement_line_id", "sales_line_id", "
                      "is_confirmed", "paid_at"]
 
 
+def _headers(lines: DataFrame, key: str, line_key: str, header: dict[str, Column], totals: dict[str, Column]) -> DataFrame:
+    """One row per document: header values from its newest current line, totals over all."""
+    newest = F.max_by(F.struct(*[c.alias(n) for n, c in header.items()]), F.struct("created_at", "updated_at", line_key))
+    return (lines.filter(F.col(key).isNotNull()).groupBy(key)
+            .agg(newest.alias("_h"), *[c.alias(n) for n, c in totals.items()]).select(key, "_h.*", *totals))
+
+
+def settlement_headers(src: Tables) -> DataFrame:
+    """Settlements with status, clerk, times and totals over their current lines."""
+    return _headers(
+        current_versions(src.settlement_lines, "settlement_line_id"), "settlement_id", "settlement_line_id",
+        {"created": F.coalesce("settle_created", "settle_confirmed"), "confirmed": F.col("settle_confirmed"),
+         "clerk_id": F.col("clerk_id"), "status_label": decode("settle_status", {1: "confirmed", 2: "draft", 3: "void"})},
+        {"line_count": F.count("*"), "amount": F.sum("amount").cast(T.DecimalType(28, 4)),
+         "net_amount": F.sum("net_amount").cast(T.DecimalType(28, 4))})
+
+
+def receipt_headers(src: Tables) -> DataFrame:
+    """Cash receipts with payment type, status, insurance flag and totals over their
+    current lines; refunds count negative."""
+    return _headers(
+        current_versions(src.receipt_lines, "receipt_line_id"), "receipt_id", "receipt_line_id",
+        {"confirmed": F.col("receipt_confirmed"), "payment_type": decode("method", PAYMENT_TYPES),
+         "status_label": decode("receipt_status", {0: "void", 1: "confirmed", 2: "void"}),
+         "is_insurance": flag(F.col("is_insurance") == 1)},
+        {"first_applied": F.min("applied"), "line_count": F.count("*"),
+         "amount": F.sum("amount").cast(T.DecimalType(28, 4))})
+
+
 # --- receivables ------------------------------------------------------------------------
 
 def receivable_lines(src: Tables, sales: DataFrame | None = None) -> DataFrame:

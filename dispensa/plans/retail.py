@@ -26,7 +26,8 @@ def store_turnover_monthly(turnover: DataFrame, store_type: str, stores: Sequenc
     """Per store of ``store_type`` (only ``stores`` when given) and month: summed
     sales, quantities and mean stock, and the store's first turnover ratio (that of its
     row with the largest sales, ties by the smaller ratio; infinite shown as 0), beside
-    the month's mean turnover and mean sales over every row of that store type."""
+    the month's mean turnover and mean sales over every row of that store type. Rows
+    without stock have an infinite ratio and take no part in the mean turnover."""
     typed = turnover.filter(F.col("store_type") == store_type)
     chosen = typed if stores is None else typed.filter(F.col("store_id").isin(list(stores)))
     per_store = chosen.groupBy("month", "store_id").agg(
@@ -34,7 +35,7 @@ def store_turnover_monthly(turnover: DataFrame, store_type: str, stores: Sequenc
         F.sum("opening_qty").alias("opening_qty"), F.sum("closing_qty").alias("closing_qty"),
         F.sum("mean_stock").alias("mean_stock"),
         F.min_by("turnover", F.struct(-F.col("sales"), F.col("turnover"))).alias("_first"))
-    peers = typed.groupBy("month").agg(F.avg("turnover").alias("peer_turnover"),
+    peers = typed.groupBy("month").agg(F.avg(F.when(F.abs("turnover") < float("inf"), F.col("turnover"))).alias("peer_turnover"),
                                        F.avg("sales").alias("peer_sales"))
     return (per_store.join(peers, "month", "left")
             .select("month", "store_id", "sales", "sold_qty", "opening_qty", "closing_qty", "mean_stock",

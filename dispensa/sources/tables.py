@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 L = T.LongType()
 I = T.IntegerType()
 S = T.StringType()
+D = T.DoubleType()
 TS = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 4)
 QTY = T.DecimalType(16, 6)
@@ -82,6 +83,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("operator_id", L), ("wave_id", L), ("box_no", S), ("carton_type", S), ("created", TS),
         ("finished", TS), ("cases", QTY), ("loose", QTY), ("pack_size", QTY), ("trace_ref", S),
         ("updated_at", TS)]),
+    "store_turnover": _struct([
+        ("row_no", L), ("store_id", L), ("month", T.DateType()), ("store_type", S), ("sales", D),
+        ("sold_qty", D), ("opening_qty", D), ("closing_qty", D), ("mean_stock", D), ("turnover", D)]),
 }
 
 # Columns whose values identify one stored version; rows equal in them are copies

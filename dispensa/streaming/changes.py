@@ -17,11 +17,10 @@ from dispensa.sources.tables import SCHEMAS
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of one table in a folder (``name.parquet`` and any
-    ``name-*.parquet`` parts that arrive later), read as a stream under the table's
-    declared schema."""
+    """One table of a folder, read as a stream under its declared schema: ``name.parquet``,
+    a single file or a folder of part files, and any ``name-*.parquet`` that arrive later."""
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}").parquet(tables_dir))
+            .parquet(f"{tables_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"))
 
 
 def _run(stream: DataFrame, table: PartitionedTable, key: list[str], checkpoint: str, mode: str) -> None:

@@ -94,6 +94,9 @@ JOBS = {
     "dim_product": wholesale.product_dimension,
     "device_scans": logistics.device_scans,
     "dim_set_members": wholesale.campaign_set_members,
+    "settlement_headers": wholesale.settlement_headers,
+    "receipt_headers": wholesale.receipt_headers,
+    "auto_putaways": logistics.auto_putaways,
     "receivable_detail": wholesale.receivable_detail,
 }
 
