@@ -32,7 +32,7 @@ from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, t
 AUDIT = {"row_hash", "created_at", "updated_at", "is_active"}
 # Layout version of the written tables; a change to what a job writes gets a new
 # number, so tables written by an earlier layout are never read as current.
-LAYOUT = "v11"
+LAYOUT = "v12"
 
 
 def _ts(text: str):
@@ -223,25 +223,21 @@ def lines_per_day(order_versions: DataFrame, order_line_versions: DataFrame) ->
 
 def daily_lines_window_refresh(spark: SparkSession, tables_dir: str, old_before: str = "2025-11-01",
                                start: str = "2025-11-02", end: str = "2026-01-01", root: str | None = None) -> DataFrame:
-    """Daily line counts in a month-partitioned table: built once from the rows created
+    """Daily line counts in a table partitioned by day: built once from the rows created
     before ``old_before``, then refreshed by recomputing the days in [start, end) from
-    all rows. Only the months the window touches are rewritten; their days outside the
-    window are carried over, and a window day without lines ends up without a row."""
+    all rows. Only the window's days are written; a window day without lines ends up
+    without a row."""
     s = Tables(spark, tables_dir)
-    table = PartitionedTable(spark, f"{table_root(spark, 'lines_per_day', tables_dir, root)}/table", "stat_month")
+    table = PartitionedTable(spark, f"{table_root(spark, 'lines_per_day', tables_dir, root)}/table", "stat_date")
     tag = f"refresh-{start}-{end}"
     if not table.finished(tag):
-        month = F.trunc("stat_date", "month")
         if not table.exists():
             cut = _ts(f"{old_before} 00:00:00")
             old = lines_per_day(s.order_versions.filter(F.col("created_at") < cut),
                                 s.order_line_versions.filter(F.col("created_at") < cut))
-            table.replace(old.withColumn("stat_month", month), None, f"built-{old_before}")
+            table.replace(old, None, f"built-{old_before}")
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-        inside = (F.col("stat_date") >= lo) & (F.col("stat_date") < hi)
-        months = spark.range(1).select(F.explode(F.sequence(
-            F.trunc(lo, "month"), F.trunc(F.date_sub(hi, 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("stat_month"))
-        fresh = lines_per_day(s.order_versions, s.order_line_versions).filter(inside).withColumn("stat_month", month)
-        carried = table.read().join(months, "stat_month", "left_semi").filter(~inside)
-        table.replace(fresh.unionByName(carried.select(*fresh.columns)), months, tag)
+        days = spark.range(1).select(F.explode(F.sequence(lo, F.date_sub(hi, 1))).alias("stat_date"))
+        fresh = lines_per_day(s.order_versions, s.order_line_versions)
+        table.replace(fresh.filter((F.col("stat_date") >= lo) & (F.col("stat_date") < hi)), days, tag)
     return table.read().select("stat_date", "line_count")

@@ -8,20 +8,25 @@ table shapes cover the jobs:
   version folder. Spark's committer writes ``_SUCCESS`` only after the whole job has
   committed, and readers take the newest version that has it, so a job stopped
   half-way leaves an incomplete folder that nobody reads.
-- :class:`PartitionedTable` keeps a large table partitioned (by month) and replaces
-  only the partitions a change touches, staging the new content first.
+- :class:`PartitionedTable` keeps a large table partitioned (by month) and writes only
+  the partitions a change touches, switching to all of them at once.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dispensa.operators.history import newest_per_key
 
+# Folder name that Spark gives the partition of rows without a partition value.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -147,28 +152,19 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df`` under ``path`` (dynamic
-    partition overwrite); other partitions are left as they are. Rows are brought
-    together by partition first, small ones merged and large ones split, so a partition
-    gets a few files rather than one from every task."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 class PartitionedTable:
-    """A Parquet table partitioned by one column (for example a month), refreshed by
+    """A Parquet table partitioned by one date column (for example a month), refreshed by
     replacing whole partitions, so a nightly change rewrites only the partitions it
     touches rather than the table.
 
-    A refresh stages the new content of the touched partitions, then replaces exactly
-    those partitions (dynamic partition overwrite); a touched partition left without
-    rows is emptied with a static ``INSERT OVERWRITE`` of no rows. A finished refresh
-    leaves a run marker holding the refresh's high-water mark, so a rerun of a finished
-    run is skipped and the next run knows where to look back from. Rerunning a stopped
-    refresh recomputes the same partitions from the same inputs. One job refreshes a
-    table at a time; rows with a null partition value live in Spark's default
-    partition.
+    A refresh writes its partitions to a new folder, ``data/refresh=<id>``, and then
+    switches to all of them at once: it adds one small manifest under ``_runs`` that
+    names the folder each partition of the table is read from. Readers follow the newest
+    manifest, so a refresh stopped at any point changes nothing, its rerun starts from
+    the same table, and a DataFrame read earlier stays valid. The manifest also records
+    the refresh's tag, by which a rerun of a finished refresh is skipped, and its
+    high-water mark, from which the next one looks back. One job refreshes a table at a
+    time; folders that no manifest names any more are left to the owner of the storage.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str):
@@ -177,82 +173,81 @@ class PartitionedTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _marker(self, tag: str):
-        return self._Path(f"{self.path}/_runs/{tag}")
+    def _manifests(self) -> dict[str, str]:
+        """Manifest names (``<number>-<tag>``) by tag, oldest first."""
+        folder = self._Path(f"{self.path}/_runs")
+        if not self._fs.exists(folder):
+            return {}
+        names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder))
+        return {n.split("-", 1)[1]: n for n in names if n[0].isdigit()}
+
+    def _load(self, name: str) -> dict:
+        stream = self._fs.open(self._Path(f"{self.path}/_runs/{name}"))
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+
+    def _switch(self, manifest: dict, tag: str) -> None:
+        """Add a manifest under its final name only once it is complete."""
+        names = list(self._manifests().values())
+        number = int(names[-1].split("-", 1)[0]) + 1 if names else 1
+        draft = self._Path(f"{self.path}/_runs/.draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
+        try:
+            out.write(bytearray(json.dumps(manifest).encode()))
+        finally:
+            out.close()
+        if not self._fs.rename(draft, self._Path(f"{self.path}/_runs/{number:09d}-{tag}")):
+            raise OSError(f"could not commit {tag} to {self.path}")
 
     def exists(self) -> bool:
-        """True once a refresh has finished (dynamic partition overwrite leaves no
-        ``_SUCCESS`` file, so the run markers are the record)."""
-        folder = self._Path(f"{self.path}/_runs")
-        return self._fs.exists(folder) and len(self._fs.listStatus(folder)) > 0
+        """True once a refresh has finished."""
+        return bool(self._manifests())
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        names = list(self._manifests().values())
+        if not names:
+            raise FileNotFoundError(f"no finished refresh under {self.path}")
+        manifest = self._load(names[-1])
+        schema = StructType.fromJson(manifest["schema"])
+        if not manifest["partitions"]:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.path}/data/refresh={run}/{part}" for part, run in manifest["partitions"].items()]
+        return (self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
+                .select(*schema.names))
 
     def finished(self, tag: str) -> bool:
-        return self._fs.exists(self._marker(tag))
+        return tag in self._manifests()
 
     def last_mark(self, before: str | None = None) -> str | None:
         """High-water mark recorded by the newest finished run, or by the newest run
         tagged before ``before`` (runs are tagged so that their names sort by date)."""
-        folder = self._Path(f"{self.path}/_runs")
-        if not self._fs.exists(folder):
-            return None
-        names = sorted(n for n in (s.getPath().getName() for s in self._fs.listStatus(folder))
-                       if not n.startswith(".") and (before is None or n < before))
-        if not names:
-            return None
-        stream = self._fs.open(self._marker(names[-1]))
-        try:
-            text = stream.readUTF()
-        finally:
-            stream.close()
-        return text or None
-
-    def _finish(self, tag: str, mark: str | None) -> None:
-        out = self._fs.create(self._marker(tag), True)
-        try:
-            out.writeUTF(mark or "")
-        finally:
-            out.close()
+        runs = self._manifests()
+        tags = sorted(t for t in runs if before is None or t < before)
+        return self._load(runs[tags[-1]])["mark"] if tags else None
 
     def replace(self, rows: DataFrame, touched: DataFrame | None, tag: str, mark: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the partitions they hold and of the
         partitions listed in ``touched`` (a one-column DataFrame of partition values);
-        other partitions stay as they are. ``None`` for ``touched`` writes the table
-        from scratch on its first run."""
-        existed = self.exists()
-        # the touched partition values (a few months) are fixed before any file changes
-        touched_values = None if touched is None or not existed else [r[0] for r in touched.distinct().collect()]
-        if existed:
-            # the new content may read the table itself: stage it before overwriting
-            staging = f"{self.path}.staging/{tag}-{uuid.uuid4().hex[:12]}"
-            rows.write.mode("errorifexists").parquet(staging)
-            staged = self.spark.read.parquet(staging)
-        else:
-            staged = rows
-        overwrite_partitions(staged, self.path, [self.col])
-        if touched_values:
-            present = {r[0] for r in staged.select(self.col).distinct().collect()}
-            emptied = [v for v in touched_values if v not in present]
-            if emptied:
-                self._empty(emptied, staged.schema)
-        self._finish(tag, mark)
+        other partitions stay as they are. With ``None`` for ``touched``, ``rows`` are the
+        whole table. Rows are brought together by partition first, small ones merged and
+        large ones split, so a partition gets a few files rather than one from every task."""
+        partitions = {}
+        if touched is not None and self.exists():
+            # a few dates: one per partition that the refresh touches
+            values = touched.select(F.col(touched.columns[0]).cast("string")).distinct().collect()
+            replaced = {f"{self.col}={NO_DATE if v is None else v}" for (v,) in values}
+            current = self._load(list(self._manifests().values())[-1])["partitions"]
+            partitions = {part: run for part, run in current.items() if part not in replaced}
+        run = f"r{uuid.uuid4().hex[:12]}"
+        folder = f"{self.path}/data/refresh={run}"
+        rows.hint("rebalance", self.col).write.partitionBy(self.col).parquet(folder)
+        written = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
+        partitions |= {part: run for part in written}
+        self._switch({"mark": mark, "schema": rows.schema.jsonValue(), "partitions": partitions}, tag)
         return self.read()
 
-    def _empty(self, values: list, schema) -> None:
-        name = f"emptied_{uuid.uuid4().hex[:12]}"
-        self.spark.catalog.createTable(name, path=self.path, source="parquet", schema=schema)
-        try:
-            cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                             for f in schema.fields if f.name != self.col)
-            for v in values:
-                value = "NULL" if v is None else f"'{v}'"
-                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{self.col}` = {value}) "
-                               f"SELECT {cols} WHERE false")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
     def upsert(self, fresh: DataFrame, changed_keys: DataFrame, key: Sequence[str] | str, tag: str,
                mark: str | None = None) -> DataFrame:
         """Replace the rows of ``changed_keys`` by ``fresh`` (keys without a fresh row are

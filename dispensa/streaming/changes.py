@@ -9,6 +9,8 @@ its marker and writes nothing, so the sink is exactly-once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,14 @@ def _run(stream: DataFrame, table: PartitionedTable, key: list[str], checkpoint:
         tag = f"batch-{batch_id:09d}"
         if table.finished(tag):
             return
+        # an upsert reads the batch several times: run the stateful plan once
+        staging = f"{table.path}.staging/{tag}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(staging)
+        rows = table.spark.read.parquet(staging)
         if not table.exists():
-            table.replace(batch, None, tag)
+            table.replace(rows, None, tag)
         else:
-            table.upsert(batch, batch.select(*key), key, tag)
+            table.upsert(rows, rows.select(*key), key, tag)
 
     query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
              .foreachBatch(write).trigger(availableNow=True).start())

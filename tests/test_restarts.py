@@ -2,6 +2,7 @@
 their checkpoint without losing or double counting rows, and source reads fail on a
 schema that does not match the declaration."""
 
+import glob
 import os
 
 import duckdb
@@ -26,6 +27,12 @@ def test_typed_scan_fails_on_missing_or_mistyped_columns(spark, tmp_path):
         typed_scan(spark, bad, SCHEMAS["product_versions"].__class__([SCHEMAS["product_versions"]["product_id"]]))
 
 
+def _forget(table_path: str, tag: str) -> None:
+    """Take back one finished refresh, as if it had stopped before its switch."""
+    [manifest] = glob.glob(os.path.join(table_path, "_runs", f"*-{tag}"))
+    os.remove(manifest)
+
+
 def test_capture_rerun_after_a_stop_gives_the_same_history(spark, sf001, tmp_path):
     root = str(tmp_path)
     first = ingestion.order_line_nightly_capture(spark, sf001, root=root)
@@ -38,7 +45,7 @@ def test_capture_rerun_after_a_stop_gives_the_same_history(spark, sf001, tmp_pat
     table = PartitionedTable(spark, ingestion.table_root(spark, "order_line_history", sf001, other) + "/table",
                              "created_month")
     ingestion.order_line_nightly_capture(spark, sf001, root=other)
-    os.remove(os.path.join(table.path, "_runs", "capture-2025-07-01"))
+    _forget(table.path, "capture-2025-07-01")
     resumed = ingestion.order_line_nightly_capture(spark, sf001, root=other)
     assert sorted(resumed.collect()) == rows
 
@@ -83,8 +90,8 @@ def test_incremental_night_equals_full_rebuild(spark, sf001, tmp_path):
     full = wholesale.sales_daily(spark, sf001).filter(
         F.col("stat_date") >= F.date_sub(F.lit("2026-01-02").cast("date"), 60))
     assert second.exceptAll(full).count() == 0 and full.exceptAll(second).count() == 0
-    runs = os.listdir(os.path.join(ingestion.table_root(spark, "wholesale", sf001, root), "sales_lines", "_runs"))
-    assert {"run-2026-01-01", "run-2026-01-02"} <= set(runs)
+    lines = PartitionedTable(spark, ingestion.table_root(spark, "wholesale", sf001, root) + "/sales_lines", "created_month")
+    assert lines.finished("run-2026-01-01") and lines.finished("run-2026-01-02")
 
 
 def test_stopped_night_resumes_with_the_previous_nights_lookback(spark, sf001, tmp_path):
@@ -96,7 +103,7 @@ def test_stopped_night_resumes_with_the_previous_nights_lookback(spark, sf001, t
     # a stop after the line facts of the second night: later steps lose their markers
     base = ingestion.table_root(spark, "wholesale", sf001, root)
     for name in ["settlement_lines", "receipt_lines", "receivable_lines", "sales_daily"]:
-        os.remove(os.path.join(base, name, "_runs", "run-2026-01-02"))
+        _forget(os.path.join(base, name), "run-2026-01-02")
     resumed = nightly.wholesale_nightly_refresh(spark, sf001, as_of="2026-01-02", root=root)
     full = wholesale.sales_daily(spark, sf001).filter(
         F.col("stat_date") >= F.date_sub(F.lit("2026-01-02").cast("date"), 60))

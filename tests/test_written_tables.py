@@ -1,5 +1,6 @@
 """Tables that jobs write follow their source over several runs, and readers see all of it."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dispensa.jobs import ingestion, streams
@@ -53,3 +54,42 @@ def test_a_key_leaves_the_partition_without_a_month(spark, tmp_path):
     table.replace(rows((1, 1, None), (2, 1, "2025-01-01")), None, "first")
     table.upsert(rows((1, 2, "2025-01-01")), rows((1, 2, None)).select("id"), "id", "second")
     assert sorted((r.id, r.v, str(r.month)) for r in table.read().collect()) == [(1, 2, "2025-01-01"), (2, 1, "2025-01-01")]
+
+
+def test_a_refresh_stopped_before_its_switch_changes_nothing(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path / "t"), "month")
+    rows = lambda *r: spark.createDataFrame(list(r), "id long, v long, month string").withColumn("month", F.col("month").cast("date"))
+    content = lambda: sorted((r.id, r.v, str(r.month)) for r in table.read().collect())
+    table.replace(rows((1, 1, "2025-01-01"), (2, 1, "2025-02-01"), (3, 1, "2025-03-01")), None, "first", "mark-1")
+    before, earlier = content(), table.read()
+    changes = rows((1, 2, "2025-02-01"), (2, 2, "2025-01-01"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            table.upsert(changes, changes.select("id"), "id", "second")
+    assert content() == before and not table.finished("second")
+    table.upsert(changes, changes.select("id"), "id", "second", "mark-2")
+    assert content() == [(1, 2, "2025-02-01"), (2, 2, "2025-01-01"), (3, 1, "2025-03-01")]
+    assert earlier.count() == 3 and table.last_mark() == "mark-2" and table.last_mark(before="second") == "mark-1"
+
+
+def test_a_table_may_become_empty(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t"), "month")
+    row = spark.sql("SELECT 1L AS id, DATE'2025-01-01' AS month")
+    table.replace(row, None, "first")
+    assert table.replace(row.where("id > 1"), row.select("month"), "second").count() == 0
+    assert table.upsert(row, row.select("id"), "id", "third").count() == 1
+
+
+def test_window_refresh_writes_only_the_days_of_its_window(spark, sf001, tmp_path):
+    found = ingestion.daily_lines_window_refresh(spark, sf001, root=str(tmp_path))
+    folders = {}
+    for path in found.inputFiles():
+        refresh, day = path.split("/")[-3:-1]
+        folders.setdefault(refresh, []).append(day.split("=")[1])
+    built, refreshed = sorted(folders.values(), key=max)
+    assert max(built) < "2025-11-02" <= min(refreshed) and max(refreshed) < "2026-01-01"
