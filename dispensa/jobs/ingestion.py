@@ -32,7 +32,7 @@ from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables, table_path, t
 AUDIT = {"row_hash", "created_at", "updated_at", "is_active"}
 # Layout version of the written tables; a change to what a job writes gets a new
 # number, so tables written by an earlier layout are never read as current.
-LAYOUT = "v12"
+LAYOUT = "v13"
 
 
 def _ts(text: str):

@@ -86,18 +86,22 @@ class Run:
         carried = old.join(months, "stat_month", "left_semi").filter(~inside)
         return t.replace(fresh.filter(inside).unionByName(carried.select(*fresh.columns)), months, self.tag)
 
-    def recent_months(self, name: str, months_back: int, build: Callable[[], DataFrame]) -> DataFrame:
-        """Monthly table whose last ``months_back`` months are recomputed."""
-        t = self.table(name, "stat_month")
+    def recent_months(self, name: str, months_back: int, build: Callable[[], DataFrame],
+                      grain: str = "month") -> DataFrame:
+        """Monthly or quarterly table whose periods within the last ``months_back`` months,
+        counted from the day before the run, are recomputed."""
+        period = f"stat_{grain}"
+        t = self.table(name, period)
         if t.finished(self.tag):
             return t.read()
         fresh = build()
         if not t.exists():
             return t.replace(fresh, None, self.tag)
-        first = F.add_months(F.trunc(self.end, "month"), -(months_back - 1))
-        months = self.spark.range(1).select(F.explode(F.sequence(
-            first, F.trunc(F.date_sub(self.end, 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("stat_month"))
-        return t.replace(fresh.filter(F.col("stat_month") >= first), months, self.tag)
+        last = F.date_sub(self.end, 1)
+        first = F.trunc(F.add_months(F.trunc(last, "month"), -(months_back - 1)), grain)
+        periods = self.spark.range(1).select(F.explode(F.sequence(
+            first, F.trunc(last, grain), F.expr(f"INTERVAL {3 if grain == 'quarter' else 1} MONTH"))).alias(period))
+        return t.replace(fresh.filter(F.col(period) >= first), periods, self.tag)
 
 
 def _changed_keys(history: DataFrame, key: str, since: Column) -> DataFrame:
@@ -143,8 +147,14 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
         lines_of_orders = src.order_line_versions.join(changed_orders, "order_id", "left_semi").select("line_id")
         changed_lines = _changed_keys(src.order_line_versions, "line_id", since).unionByName(
             lines_of_orders).distinct()
-        changed_settle = _changed_keys(src.settlement_lines, "settlement_line_id", since)
-        changed_receipts = _changed_keys(src.receipt_lines, "receipt_line_id", since)
+        # a settlement shows its sale's customer, unit and price, a receipt its settlement's values
+        settled_anew = src.settlement_lines.join(
+            changed_lines.withColumnRenamed("line_id", "sales_line_id"), "sales_line_id", "left_semi")
+        changed_settle = _changed_keys(src.settlement_lines, "settlement_line_id", since).unionByName(
+            settled_anew.select("settlement_line_id")).distinct()
+        paid_anew = src.receipt_lines.join(changed_settle, "settlement_line_id", "left_semi")
+        changed_receipts = _changed_keys(src.receipt_lines, "receipt_line_id", since).unionByName(
+            paid_anew.select("receipt_line_id")).distinct()
     mark = _source_mark([src.order_versions, src.order_line_versions, src.settlement_lines, src.receipt_lines],
                         since, previous_mark)
 
@@ -205,17 +215,26 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     # 4. daily summaries: the recent window of days
     out = run.window("sales_daily", daily_days, lambda: summaries.sales_daily(src, as_of, sales))
     run.window("product_sales_daily", daily_days, lambda: summaries.product_sales_daily(src, sales))
+    run.window("product_margin_daily", daily_days, lambda: summaries.product_margin_daily(src, settlements))
     run.window("customer_cash_daily", daily_days, lambda: summaries.customer_cash_daily(src, sales, receivables))
     run.window("settlement_daily", daily_days, lambda: summaries.settlement_daily(src, sales, receivables))
     run.window("receipt_daily", daily_days, lambda: summaries.receipt_daily(src, sales, receivables))
     aging = run.window("receivable_aging_daily", aging_days,
                        lambda: credit.receivable_aging_daily(src, sales, rec_orders))
+    shop_customers = run.window("eshop_customer_daily", daily_days, lambda: eshop.eshop_customer_daily(src))
+    shop_products = run.window("eshop_product_daily", daily_days, lambda: eshop.eshop_product_daily(src))
+    shop_staff = run.window("eshop_salesperson_daily", daily_days, lambda: eshop.eshop_salesperson_daily(src))
 
-    # 5. monthly reports: the recent months
+    # 5. monthly reports: the recent months, from the stored days
     run.recent_months("unit_control_monthly", monthly_months, lambda: credit.unit_control_monthly(src, sales))
     run.recent_months("customer_risk_monthly", monthly_months,
                       lambda: credit.customer_risk_monthly(src, aging.drop("stat_month")))
-    run.recent_months("eshop_customer_monthly", monthly_months, lambda: eshop.eshop_customer_monthly(src))
+    run.recent_months("eshop_customer_monthly", monthly_months,
+                      lambda: eshop.eshop_customer_monthly(src, shop_customers))
+    run.recent_months("eshop_unit_monthly", monthly_months, lambda: eshop.eshop_unit_monthly(src, shop_customers))
+    run.recent_months("eshop_product_monthly", monthly_months, lambda: eshop.eshop_product_monthly(src, shop_products))
+    run.recent_months("eshop_salesperson_monthly", monthly_months,
+                      lambda: eshop.eshop_salesperson_monthly(src, shop_staff))
 
     start = F.date_sub(run.end, daily_days)
     return (out.filter((F.col("stat_date") >= start) & (F.col("stat_date") < run.end))
