@@ -72,9 +72,9 @@ def _keyed_lines(docs: DataFrame, row_id: str, text: str, min_length: int) -> Da
     """Lines long enough to compare: document, text hash, position and the key's hash."""
     key = F.btrim(F.col("line"), F.lit(BLANKS))
     rows = docs.select(F.coalesce(F.col(row_id), F.lit(_LAST)).alias("doc"), F.xxhash64(text).alias("body"),
-                       F.posexplode(lines(ascii_lower(F.col(text)))).alias("at", "line"))
-    return rows.where(F.length(key) >= min_length).select(
-        "doc", "body", "at", F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
+                       F.posexplode(lines(F.col(text))).alias("at", "line"))
+    return rows.select("doc", "body", "at", ascii_lower(key).alias("key")).where(F.length("key") >= min_length).select(
+        "doc", "body", "at", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 def _without(rows: Column, dropped: Column) -> Column:

@@ -71,13 +71,13 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         source, words(F.col(text)).alias("words"),
         F.filter(lines(F.col(text)), lambda x: F.length(F.btrim(x, F.lit(BLANKS))) > 0).alias("lines"),
         F.length(t).alias("chars"),
-        F.length(F.translate(t, BLANKS, "")).alias("word_chars"),
-        F.length(F.translate(t, SYMBOLS, "")).alias("plain_chars"),
-        F.length(F.translate(t, "!", "")).alias("calm_chars"))
+        F.length(F.regexp_replace(t, f"[{SYMBOLS}]", "")).alias("plain_chars"),
+        F.length(F.replace(t, F.lit("!"), F.lit(""))).alias("calm_chars"))
     n = F.size("words")
-    hashed = parts.withColumn("windows", F.when(n > WINDOW, F.transform(
+    hashed = parts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    hashed = hashed.withColumn("windows", F.when(n > WINDOW, F.transform(
         F.sequence(F.lit(1), F.greatest(n - (WINDOW - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.slice("words", i, WINDOW)))))
+        lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))))
     hashed = hashed.withColumn("repeats", F.coalesce(
         F.size(F.array_distinct("windows")) < F.size("windows"), F.lit(False)))
     ordered = hashed.withColumn("ordered", F.when(F.col("repeats"), F.sort_array(F.transform(
@@ -92,7 +92,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     stops = sorted({w for s in STOP_WORDS for w in (s, s.capitalize())})
     counts = {
         "n_words": n,
-        "word_chars": F.col("word_chars"),
+        "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.col("chars") - F.col("plain_chars"),
         "n_exclamations": F.col("chars") - F.col("calm_chars"),
         "n_stop_words": F.size(F.filter("words", lambda w: w.isin(stops))),

@@ -15,8 +15,12 @@ BLANK_RUN = r"[\x20\x09-\x0D]+"
 
 
 def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and every other character kept."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """``text`` with A-Z lower-cased and every other character kept.
+
+    Plain ASCII takes ``lower``, which is many times faster than a table of characters.
+    """
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def words(text: Column) -> Column:
@@ -47,5 +51,6 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = self.path(name)
-        df.write.parquet(path)
+        # Small row groups let a few large files be read by many tasks.
+        df.write.option("parquet.block.size", 16 << 20).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
