@@ -1,11 +1,11 @@
-"""Store study jobs over the retail system's monthly store turnover."""
+"""Retail jobs: till receipts, prescriptions, the outlet map and the store study."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dispensa.plans import retail
-from dispensa.sources.tables import read_table
+from dispensa.sources.tables import Tables, read_table
 
 
 def store_turnover_monthly(spark: SparkSession, tables_dir: str, store_type: str = "community") -> DataFrame:
@@ -20,3 +20,16 @@ def store_before_after(spark: SparkSession, tables_dir: str, store_type: str = "
 
 def store_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.store_movers(store_before_after(spark, tables_dir))
+
+
+def retail_sales(spark: SparkSession, tables_dir: str, since: str | None = None) -> DataFrame:
+    """Till receipt versions; ``since`` refreshes only those touched from that time on."""
+    return retail.retail_sales(Tables(spark, tables_dir), since)
+
+
+def prescription_orders(spark: SparkSession, tables_dir: str, since: str | None = None) -> DataFrame:
+    return retail.prescription_orders(Tables(spark, tables_dir), since)
+
+
+def outlet_map(spark: SparkSession, tables_dir: str, brand: str = "Bluelantern") -> DataFrame:
+    return retail.outlet_map(Tables(spark, tables_dir), brand)

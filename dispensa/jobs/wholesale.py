@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensa.plans import campaigns, credit, dimensions, eshop, order_to_cash, summaries
+from dispensa.plans import approvals, campaigns, credit, dimensions, eshop, order_to_cash, summaries
 from dispensa.sources.tables import Tables
 
 
@@ -238,11 +238,30 @@ def order_office_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_credit_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open bills per customer from the receivables; no waiver table is kept with the
-    raw tables, so no bill is waived here."""
     return credit.open_credit_bills(_src(spark, tables_dir))
 
 
+def customer_cycle_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return credit.customer_cycle_monthly(_src(spark, tables_dir))
+
+
+def settlement_daily_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.settlement_daily_by_product(_src(spark, tables_dir))
+
+
+def approval_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approvals.approval_steps(_src(spark, tables_dir))
+
+
+def approval_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approvals.approval_daily(approval_steps(spark, tables_dir))
+
+
+def product_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    levels = dimensions.class_levels(_src(spark, tables_dir).records("product_classes"))
+    return dimensions.dim_product_class(*levels)
+
+
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.dim_product(_src(spark, tables_dir).product_versions)
 

@@ -1,10 +1,5 @@
 """Credit approvals: one row per approval step of a sales order, and a daily summary
-of orders approved or rejected with the office time each step took.
-
-Inputs follow the workflow system: requests (request_id, order_id, submitted), tasks
-(task_id, request_id, step, notified, decided), the action log (task_id, operator_id,
-comment) and staff (staff_id, staff_name).
-"""
+of orders approved or rejected with the office time each step took."""
 
 from __future__ import annotations
 
@@ -12,22 +7,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispensa.functions.worktime import office_minutes
+from dispensa.operators.history import current_versions, newest_per_key
+from dispensa.plans.order_to_cash import current_orders
+from dispensa.sources.tables import Tables
 
 # Comment markers of automatic steps and of rejections.
-AUTOMATIC_MARKER = "automatic"
-REJECTION_MARKER = "reject"
-
-
-def approval_steps(requests: DataFrame, tasks: DataFrame, log: DataFrame, staff: DataFrame,
-                   orders: DataFrame) -> DataFrame:
-    """Each logged action on an approval task: the order, its unit and customer (null
-    when the order is not current), when the request was submitted, when the approver
-    was notified and when the step was decided, the approver and the comment."""
-    steps = (log.join(tasks, "task_id").join(requests, "request_id")
-             .join(staff, F.col("operator_id") == F.col("staff_id")))
-    return (steps.join(orders.select("order_id", "unit_id", "customer_id"), "order_id", "left")
-            .select("order_id", "unit_id", "customer_id", "request_id", "task_id", "step", "submitted",
-                    "notified", "decided", F.col("staff_name").alias("approver"), "comment"))
+AUTOMATIC_MARKER = "系统自动"
+REJECTION_MARKER = "驳回"
+
+
+def approval_steps(src: Tables) -> DataFrame:
+    """Each step of a credit approval: the order with its unit and customer (null when
+    the order is not current), when the request was submitted, when the approver was
+    notified and when the step was decided, the approver and the comment.
+
+    A step acted on twice shows its latest action. Steps without an action, and those
+    whose request, task or approver was deleted, are left out.
+    """
+    actions = newest_per_key(
+        current_versions(src.records("approval_actions"), "record_id").filter(F.col("task_id").isNotNull()),
+        "task_id", ("created_at", "updated_at", "record_id")).select("request_id", "task_id", "operator_id", "comment")
+    tasks = current_versions(src.records("approval_tasks"), "record_id").select(
+        F.col("record_id").alias("task_id"), F.col("node").alias("step"), "notified", "decided")
+    requests = current_versions(src.records("approval_requests"), "record_id").select(
+        F.col("record_id").alias("request_id"), "order_id", "unit_id", "bill_no", "submitted")
+    staff = current_versions(src.records("staff"), "record_id").select(
+        F.col("record_id").alias("operator_id"), F.col("staff_name").alias("approver"))
+    customers = current_orders(src.order_versions).select("order_id", "customer_id")
+    return (actions.join(tasks, "task_id").join(requests, "request_id").join(staff, "operator_id")
+            .join(customers, "order_id", "left")
+            .select("order_id", "unit_id", "customer_id", "bill_no", "request_id", "task_id", "step", "submitted",
+                    "notified", "decided", "approver", "comment"))
 
 
 def approval_daily(steps: DataFrame, automatic_marker: str = AUTOMATIC_MARKER,

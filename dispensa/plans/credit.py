@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensa.operators.history import current_versions
+from dispensa.operators.history import current_versions, newest_per_key
 from dispensa.operators.windows import month_index, previous_period, trailing_mean
 from dispensa.plans.dimensions import dim_customer
 from dispensa.plans.order_to_cash import (
-    SUM_AMOUNT, Tables, paid_time, receipt_line_fact, receivable_lines, receivable_orders, sales_line_fact,
+    SUM_AMOUNT, Tables, current_orders, paid_time, receipt_line_fact, receivable_lines, receivable_orders, sales_line_fact,
     settlement_line_fact)
 
 # Upper edges (days, inclusive) of the first five age bands; the sixth is open.
@@ -183,34 +183,33 @@ def receivable_detail(src: Tables, sales: DataFrame | None = None) -> DataFrame:
         status(F.col("is_settled"), F.col("is_paid")).alias("line_status"))
 
 
-def credit_bills(src: Tables, sales: DataFrame | None = None) -> DataFrame:
-    """Open credit bills per confirmed sales order: the sold amount less the confirmed
-    receipts traced to its lines, for orders that still owe something."""
-    sales = sales if sales is not None else sales_line_fact(src)
-    lines = sales.filter(F.col("status") == 1)
-    links = current_versions(src.settlement_lines, "settlement_line_id").select(
-        F.col("settlement_line_id").alias("_sl"), F.col("sales_line_id").alias("line_id"))
-    paid = (current_versions(src.receipt_lines, "receipt_line_id").filter(F.col("receipt_status") == 1)
-            .join(links, F.col("settlement_line_id") == F.col("_sl"))
-            .groupBy("line_id").agg(F.sum("amount").alias("_paid")))
-    per_order = (lines.join(paid, "line_id", "left")
-                 .groupBy("order_id", "customer_id", "unit_id", "salesperson_id", "sale_mode")
-                 .agg(F.min(F.to_date("created")).alias("bill_date"),
-                      (F.sum("amount") - F.coalesce(F.sum("_paid"), F.lit(0))).cast(SUM_AMOUNT).alias("bill_amount")))
-    return per_order.filter(F.col("bill_amount") != 0).select(
-        "customer_id", "unit_id", F.lit("order").alias("source_table"), F.col("order_id").alias("source_id"),
-        "salesperson_id", "bill_date", "bill_amount", "sale_mode")
-
-
-def open_credit_bills(src: Tables, bills: DataFrame | None = None, waivers: DataFrame | None = None,
-                      as_of: str = "2026-01-01", sales: DataFrame | None = None) -> DataFrame:
-    """Open bills per customer. A commissioned or consignment order's bill is replaced
-    by its settlement lines (confirmed or draft, not exempt from collection) that are
-    not yet received in full, each with its outstanding amount, or by 0 when it has
-    none. Bills covered by an approved waiver (status 2) that has not expired by
-    ``as_of`` are removed. ``waivers`` holds source_table, source_id, status, expires."""
+def registered_bills(src: Tables) -> DataFrame:
+    """Active bills of the credit control that stem from an order or a settlement line,
+    with the sale mode of the order."""
+    modes = current_orders(src.order_versions).select("order_id", "sale_mode")
+    bills = src.credit_bills.filter((F.col("is_active") == 1) & F.col("kind").isin("order", "settlement_line"))
+    return bills.join(modes, "order_id", "left").select(
+        "customer_id", "unit_id", "kind", F.coalesce("order_id", "settlement_line_id").alias("source_id"), "salesperson_id",
+        F.to_date("billed").alias("bill_date"), F.col("amount").alias("bill_amount"), "sale_mode")
+
+
+def bill_waivers(src: Tables) -> DataFrame:
+    return current_versions(src.records("credit_waivers"), "record_id").select(
+        "kind", F.coalesce("order_id", "settlement_line_id").alias("source_id"), "status", "expires")
+
+
+def open_credit_bills(src: Tables, as_of: str = "2026-01-01", sales: DataFrame | None = None) -> DataFrame:
+    """Open bills per customer and source (``kind``: order or settlement_line).
+
+    Bills covered by an approved waiver (status 2) that has not expired by ``as_of`` are
+    removed. The bill of a commissioned or consignment order is then replaced by its
+    settlement lines (confirmed or draft, not exempt from collection) that are not yet
+    received in full, each with its outstanding amount, or shows 0 when it has none. A
+    settlement line that also has a bill of its own keeps that one.
+    """
     sales = sales if sales is not None else sales_line_fact(src)
-    bills = bills if bills is not None else credit_bills(src, sales)
+    waived = bill_waivers(src).filter((F.col("status") == 2) & (F.col("expires") > F.lit(as_of).cast("timestamp_ntz")))
+    bills = registered_bills(src).join(waived, ["kind", "source_id"], "left_anti")
     settle = current_versions(src.settlement_lines, "settlement_line_id").filter(
         F.col("settle_status").isin(1, 2) & (F.coalesce(F.col("collect_flag"), F.lit(0)) != 1))
     received = (current_versions(src.receipt_lines, "receipt_line_id").filter(F.col("receipt_status") == 1)
@@ -223,19 +222,36 @@ def open_credit_bills(src: Tables, bills: DataFrame | None = None, waivers: Data
               .select("_order", "settlement_line_id", F.coalesce(F.to_date("settle_confirmed"),
                                                                    F.to_date("settle_created")).alias("_date"),
                       "_owed"))
-    consigned = F.col("sale_mode").isin(2, 3) & (F.col("source_table") == "order")
+    consigned = F.coalesce(F.col("sale_mode").isin(2, 3), F.lit(False)) & (F.col("kind") == "order")
     b = bills.join(unpaid, consigned & (F.col("source_id") == F.col("_order")), "left")
     replaced = F.col("settlement_line_id").isNotNull()
     out = b.select(
-        "customer_id", "unit_id",
-        F.when(replaced, F.lit("settlement")).otherwise(F.col("source_table")).alias("source_table"),
-        F.when(replaced, F.col("settlement_line_id")).otherwise(F.col("source_id")).alias("source_id"),
-        "salesperson_id",
+        "customer_id", "unit_id", F.when(replaced, F.lit("settlement_line")).otherwise(F.col("kind")).alias("kind"),
+        F.when(replaced, F.col("settlement_line_id")).otherwise(F.col("source_id")).alias("source_id"), "salesperson_id",
         F.when(replaced, F.col("_date")).otherwise(F.col("bill_date")).alias("bill_date"),
         F.when(replaced, F.col("_owed")).when(consigned, F.lit(0)).otherwise(F.col("bill_amount"))
-        .cast(SUM_AMOUNT).alias("bill_amount"))
-    if waivers is not None:
-        active = waivers.filter((F.col("status") == 2) & (F.col("expires") > F.lit(as_of).cast("timestamp_ntz")))
-        out = out.join(active.select("source_table", "source_id").distinct(), ["source_table", "source_id"],
-                       "left_anti")
-    return out
+        .cast(SUM_AMOUNT).alias("bill_amount"), (~replaced).alias("_own"))
+    return newest_per_key(out, ["customer_id", "unit_id", "kind", "source_id"],
+                          ("_own", "bill_date", "bill_amount", "salesperson_id")).drop("_own")
+
+
+def customer_cycle_monthly(src: Tables, sales: DataFrame | None = None) -> DataFrame:
+    """Mean days from sale to settlement and to payment per month, unit and customer, over
+    all lines and split by procurement. A line counts in the month it was settled or paid
+    off in; every line weighs the same, and a mean over no lines is 0."""
+    sales = sales if sales is not None else sales_line_fact(src)
+    facts = sales.select("line_id", "unit_id", "customer_id", "business_date", "procurement_type")
+    done = receivable_lines(src, sales).select("line_id", F.explode(F.array(
+        F.struct(F.lit("settled").alias("step"), F.col("settled_at").alias("at")),
+        F.struct(F.lit("paid").alias("step"), F.col("paid_at").alias("at")))).alias("e")).select("line_id", "e.*")
+    days = (done.filter(F.col("at").isNotNull()).join(facts.filter(F.col("business_date").isNotNull()), "line_id")
+            .withColumn("stat_month", F.trunc("at", "month")).withColumn("_days", F.datediff("at", "business_date")))
+
+    def measures(step: str) -> list[Column]:
+        here = F.col("step") == step
+        mean = lambda rows: F.coalesce(F.avg(F.when(rows, F.col("_days"))), F.lit(0.0))
+        return [F.count_if(here).alias(f"{step}_lines"), mean(here).alias(f"days_{step}"),
+                mean(here & (F.col("procurement_type") == "procured")).alias(f"days_{step}_procured"),
+                mean(here & (F.col("procurement_type") == "none")).alias(f"days_{step}_other")]
+
+    return days.groupBy("stat_month", "unit_id", "customer_id").agg(*measures("settled"), *measures("paid"))

@@ -307,6 +307,13 @@ def dim_set_members(campaigns: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+def class_levels(history: DataFrame) -> list[DataFrame]:
+    """Leaf, middle and top level of the product classes, each a closed type-2 dimension."""
+    return [scd2_closed(history.filter(F.col("level") == level).withColumnRenamed("record_id", "class_id"), "class_id",
+                        ["class_id", "created_at", "row_hash"])
+            .select("class_id", "parent_id", "class_name", "valid_from", "valid_to") for level in (1, 2, 3)]
+
+
 def dim_product_class(leaf: DataFrame, middle: DataFrame, top: DataFrame) -> DataFrame:
     """Three versioned class levels joined on overlapping validity, keeping the leaf's
     interval: each leaf version with the middle-level versions that overlap it, and

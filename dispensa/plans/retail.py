@@ -1,7 +1,8 @@
-"""Retail store study: monthly turnover per store beside its store type's mean, the
-change across a cutoff month, and the stores that moved most.
+"""Retail: till receipts and prescriptions with their master data, the outlet map, and
+the store study: monthly turnover per store beside its store type's mean, the change
+across a cutoff month, and the stores that moved most.
 
-The input is a monthly turnover table (``csv_scan``'s columns: month, store_id,
+The study's input is a monthly turnover table (``csv_scan``'s columns: month, store_id,
 store_type, sales, sold_qty, opening_qty, closing_qty, mean_stock, turnover) with any
 number of rows per store and month. Every step is a grouped aggregation or a window,
 so the study runs over all stores at once instead of one store at a time.
@@ -14,6 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispensa.functions.columns import decode, flag
+from dispensa.operators.history import dedupe, newest_per_key
+from dispensa.sources.tables import VERSION_KEYS, Tables
+
 MEASURES = {"turnover": "turnover", "sales": "sales"}
 
 
@@ -88,3 +93,72 @@ def store_movers(before_after: DataFrame) -> DataFrame:
     best = g.select("measure", F.lit("best").alias("rank"), "best.*")
     worst = g.select("measure", F.lit("worst").alias("rank"), "worst.*")
     return best.unionByName(worst)
+
+
+# --- till receipts, prescriptions and outlets ---------------------------------------------
+
+VERSION = ["created_at", "row_hash", "updated_at", "is_active"]
+DELIVERY_LABELS = {0: "none", 1: "waiting", 2: "under way", 3: "delivered"}
+
+# Institution types in the order in which the map lists them.
+OUTLET_TYPES = ("普通诊所", "中医诊所", "综合医院", "中心卫生院", "社区卫生服务站", "中西医结合诊所", "社区卫生服务中心",
+                "综合门诊部", "妇幼保健院", "中医（综合）医院")
+
+
+def _versions(src: Tables, source_table: str, since: str | None) -> DataFrame:
+    """Every version, deleted ones included; with ``since`` those touched from then on."""
+    rows = dedupe(src.records(source_table), VERSION_KEYS["change_log"])
+    return rows if since is None else rows.filter(F.col("updated_at") >= F.lit(since).cast("timestamp_ntz"))
+
+
+def _names(src: Tables, source_table: str, key: str, **columns: str) -> DataFrame:
+    """Latest names of a master table, also of records deleted since: a receipt still
+    names the cashier who has left."""
+    return newest_per_key(src.records(source_table), "record_id").select(
+        F.col("record_id").alias(key), *[F.col(c).alias(n) for n, c in columns.items()])
+
+
+def retail_sales(src: Tables, since: str | None = None) -> DataFrame:
+    """Versions of till receipts with store, cashier, member, card type and delivery
+    state. The tax number is the store's own, else its branch's."""
+    stores = _names(src, "stores", "store_id", store_name="store_name", _own="tax_no", _branch="branch_tax_no")
+    cashiers = _names(src, "staff", "cashier_id", cashier_name="staff_name")
+    members = _names(src, "members", "member_id", member_name="member_name", card_no="card_no", _card="card_type_id")
+    cards = _names(src, "card_types", "_card", card_type_name="card_type_name")
+    receipts = _versions(src, "till_receipts", since).select(
+        F.col("record_id").alias("till_receipt_id"), *VERSION, "sold", "due", "received", "store_id", "cashier_id",
+        "member_id", "is_signed", "delivery_status")
+    return (receipts.join(stores, "store_id", "left").join(cashiers, "cashier_id", "left")
+            .join(members.join(cards, "_card", "left"), "member_id", "left")
+            .select("till_receipt_id", *VERSION, "sold", "due", "received", "store_name",
+                    F.coalesce("_own", "_branch").alias("tax_no"), "cashier_name", "member_name", "card_no", "card_type_name",
+                    decode(flag(F.col("is_signed") == 1), {1: "signed", 0: "unsigned"}).alias("sign_label"),
+                    decode(F.coalesce("delivery_status", F.lit(0)), DELIVERY_LABELS).alias("delivery_label")))
+
+
+def prescription_orders(src: Tables, since: str | None = None) -> DataFrame:
+    """Versions of prescription orders with the clerk's and the customer's name."""
+    clerks = _names(src, "staff", "clerk_id", clerk_name="staff_name")
+    customers = newest_per_key(src.customer_versions, "customer_id").select("customer_id", "customer_name")
+    orders = _versions(src, "prescriptions", since).select(
+        F.col("record_id").alias("prescription_id"), *VERSION, "entered", "prescription_name", "status", "clerk_id", "customer_id")
+    return orders.join(clerks, "clerk_id", "left").join(customers, "customer_id", "left").select(
+        "prescription_id", *VERSION, "entered", "prescription_name",
+        decode("status", {0: "void", 1: "confirmed", 2: "draft"}).alias("status_label"),
+        "clerk_id", "clerk_name", "customer_id", "customer_name")
+
+
+def outlet_map(src: Tables, brand: str) -> DataFrame:
+    """Active pharmacies and institutions with coordinates and a display rank: pharmacies
+    with ``brand`` in their name come first, then other pharmacies, then institutions by
+    type. Outlets of one name at one place are one outlet, that with the smallest id."""
+    active = src.outlets.filter(F.col("status") == "1")
+    place = ["province", "city", "latitude", "longitude", "outlet_name"]
+    known = F.col("outlet_name").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    first = active.withColumn("_unplaced", F.when(~known, F.col("outlet_id"))).groupBy("kind", *place, "_unplaced").agg(
+        F.min_by(F.struct("outlet_id", "address", "type_name"), "outlet_id").alias("_o")).select("kind", *place, "_o.*")
+    pharmacy, own = F.col("kind") == "pharmacy", F.coalesce(F.contains("outlet_name", F.lit(brand)), F.lit(False))
+    listed = F.array_position(F.lit(list(OUTLET_TYPES)), F.coalesce("type_name", F.lit("")))
+    label = F.when(pharmacy & own, brand).when(pharmacy, "pharmacy").when(listed > 0, F.col("type_name")).otherwise("other")
+    rank = F.when(pharmacy & own, 1).when(pharmacy, 2).when(listed > 0, listed + 2).otherwise(len(OUTLET_TYPES) + 3)
+    return first.select("outlet_id", *place, "address", label.alias("outlet_type"), rank.cast("int").alias("display_rank"))

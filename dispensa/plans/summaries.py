@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispensa.functions.columns import exact_mean, safe_ratio
+from dispensa.functions.columns import decimal_ratio, exact_mean, safe_ratio
 from dispensa.operators.history import current_versions
 from dispensa.plans.order_to_cash import (
     SUM_AMOUNT, SUM_QTY, Tables, paid_time, receipt_line_fact, receivable_lines, sales_line_fact,
@@ -201,3 +201,16 @@ def approx_distinct_buyers_monthly(src: Tables, sales: DataFrame | None = None,
             .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers_sketch")).alias("buyers"),
                  F.sum("lines").alias("lines"))
             .filter(F.col("buyers") > 0))
+
+
+def settlement_daily_by_product(src: Tables, sales: DataFrame | None = None) -> DataFrame:
+    """Confirmed settlements of known sales per day, product and procurement type: lines,
+    quantity, amounts, cost and profit over it, with the margin as a ratio of sums."""
+    s = settlement_line_fact(src, sales).filter(F.col("has_sale") & F.col("confirm_date").isNotNull())
+    sums = s.groupBy(F.col("confirm_date").alias("stat_date"), "product_id",
+                     F.col("sale_procurement_type").alias("procurement_type")).agg(
+        F.count("*").alias("settle_lines"), F.sum("quantity").cast(T.DecimalType(26, 6)).alias("quantity"),
+        *[F.sum(c).cast(SUM_AMOUNT).alias(n) for c, n in (
+            ("amount", "settle_amount"), ("net_amount", "net_amount"), ("cost", "cost"), ("profit_cost", "profit_cost"))])
+    margin = F.when(F.col("net_amount") == 0, F.lit(0)).otherwise(decimal_ratio("profit_cost", "net_amount", precision=20))
+    return sums.withColumn("margin_cost", margin.cast(T.DecimalType(20, 4)))

@@ -9,6 +9,7 @@ times are wall-clock ``timestamp_ntz``, money is ``decimal(18,4)``, quantities
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L = T.LongType()
@@ -86,6 +87,27 @@ SCHEMAS: dict[str, T.StructType] = {
     "store_turnover": _struct([
         ("row_no", L), ("store_id", L), ("month", T.DateType()), ("store_type", S), ("sales", D),
         ("sold_qty", D), ("opening_qty", D), ("closing_qty", D), ("mean_stock", D), ("turnover", D)]),
+    "credit_bills": _struct([
+        ("bill_id", L), ("kind", S), ("order_id", L), ("settlement_line_id", L), ("unit_id", L), ("customer_id", L),
+        ("salesperson_id", L), ("billed", TS), ("amount", MONEY), ("updated_at", TS), ("is_active", I)]),
+    "outlets": _struct([
+        ("outlet_id", L), ("kind", S), ("province", S), ("city", S), ("latitude", T.DecimalType(10, 6)),
+        ("longitude", T.DecimalType(10, 6)), ("outlet_name", S), ("address", S), ("type_name", S), ("status", S)]),
+    # The approval, transport and retail systems share one history; ``source_table`` says whose row it is.
+    "change_log": _struct(
+        [("record_id", L), ("source_table", S)]
+        + [(c, L) for c in (
+            "request_id", "task_id", "operator_id", "order_id", "settlement_line_id", "unit_id", "parent_id", "dispatch_id",
+            "shipment_id", "warehouse_id", "owner_id", "store_id", "cashier_id", "member_id", "card_type_id", "clerk_id",
+            "customer_id")]
+        + [(c, S) for c in (
+            "staff_name", "staff_code", "bill_no", "node", "comment", "kind", "class_name", "vehicle_no", "company_name",
+            "department", "store_name", "store_type", "tax_no", "branch_tax_no", "card_type_name", "member_name", "card_no",
+            "prescription_name")]
+        + [(c, TS) for c in (
+            "submitted", "notified", "decided", "expires", "created", "ordered", "printed", "loaded", "signed", "sold", "entered")]
+        + [(c, I) for c in ("status", "level", "is_printed", "out_mode", "line_count", "delivery_status", "is_signed")]
+        + [("due", MONEY), ("received", MONEY)] + AUDIT),
 }
 
 # Columns whose values identify one stored version; rows equal in them are copies
@@ -99,6 +121,7 @@ VERSION_KEYS: dict[str, list[str]] = {
     "receipt_lines": ["receipt_line_id", "created_at", "row_hash"],
     "inbound_lines": ["inbound_line_id"],
     "stock_moves": ["movement_id"],
+    "change_log": ["source_table", "record_id", "created_at", "row_hash"],
 }
 
 
@@ -158,6 +181,10 @@ class Tables:
     def of(cls, **frames: DataFrame) -> Tables:
         return cls(None, None, **frames)
 
+    def records(self, source_table: str) -> DataFrame:
+        """History of one source table of the change log; the filter reaches the scan."""
+        return self.change_log.filter(F.col("source_table") == source_table)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

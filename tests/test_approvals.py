@@ -1,13 +1,10 @@
-"""The daily approval summary against a brute-force pandas computation over the same
-derived steps, with office minutes counted minute by minute."""
+"""The daily approval summary against a brute-force computation over the same steps,
+with office minutes counted day by day."""
 
 import datetime as dt
-import os
-import sys
 
-ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, ROOT)
-DATA = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+from dispensa.plans import approvals
+from dispensa.sources.tables import Tables
 
 
 def office_minutes_slow(start, end):
@@ -23,19 +20,14 @@ def office_minutes_slow(start, end):
     return total
 
 
-def test_approval_daily_matches_brute_force():
-    from _checks import approvals
-    from dispensa.plans import approvals as plans
-    from dispensa.session import build_session
-
-    spark = build_session("local[4]", shuffle_partitions=8, app="dispensa-approval-checks")
-    steps = approvals.approval_steps(spark, DATA).cache()
-    got = {(r.stat_date, r.unit_id, r.customer_id): r for r in plans.approval_daily(steps).collect()}
-    rows = [r for r in steps.collect() if r.submitted and r.notified and r.decided and "automatic" not in r.comment]
+def test_approval_daily_matches_brute_force(spark, sf001):
+    steps = approvals.approval_steps(Tables(spark, sf001)).cache()
+    got = {(r.stat_date, r.unit_id, r.customer_id): r for r in approvals.approval_daily(steps).collect()}
+    rows = [r for r in steps.collect() if r.submitted and r.notified and r.decided and "系统自动" not in (r.comment or "")]
     latest = {}
     for r in steps.collect():
         if r.decided and (r.order_id not in latest or (r.decided, r.task_id) > latest[r.order_id][0]):
-            latest[r.order_id] = ((r.decided, r.task_id), "reject" in r.comment)
+            latest[r.order_id] = ((r.decided, r.task_id), "驳回" in (r.comment or ""))
     groups = {}
     for r in rows:
         groups.setdefault((r.decided.date(), r.unit_id, r.customer_id), []).append(r)

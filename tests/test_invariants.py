@@ -21,12 +21,17 @@ KEYS = {
     wholesale.quota_cumulative: ["agreement_id", "created"],
     wholesale.quota_lines: ["agreement_id", "line_id"],
     wholesale.eshop_orders: ["order_id"],
-    wholesale.open_credit_bills: ["customer_id", "unit_id", "source_table", "source_id"],
+    wholesale.open_credit_bills: ["customer_id", "unit_id", "kind", "source_id"],
     wholesale.sales_daily: ["stat_date", "unit_id", "customer_id", "salesperson_id", "clerk_id", "procurement_type",
                             "source"],
     wholesale.product_sales_daily: ["stat_date", "product_id", "unit_id", "customer_id"],
     wholesale.customer_cash_daily: ["stat_date", "unit_id", "customer_id"],
     wholesale.settlement_daily: ["stat_date", "unit_id", "customer_id", "procurement_type"],
+    wholesale.settlement_daily_by_product: ["stat_date", "product_id", "procurement_type"],
+    wholesale.customer_cycle_monthly: ["stat_month", "unit_id", "customer_id"],
+    wholesale.approval_steps: ["task_id"],
+    logistics.delivery_orders: ["delivery_id"],
+    logistics.vehicle_timeline: ["dispatch_id", "shipment_id"],
     wholesale.product_margin_daily: ["stat_date", "product_id", "unit_id", "customer_id"],
     wholesale.receipt_daily: ["stat_date", "unit_id", "customer_id"],
     wholesale.receivable_aging_daily: ["stat_date", "unit_id", "customer_id"],

@@ -238,12 +238,15 @@ def test_open_credit_bills_replace_consignment_and_drop_waived(spark):
                **audit("2024-01-02 10:00:00")} for o, mode in [(10, 1), (11, 3), (12, 3)]]
     lines = [_line(1, "100", order_id=10), _line(2, "80", order_id=11), _line(3, "50", order_id=12)]
     src = _wholesale(spark, lines, [_settlement(11, 2, "80")], orders=orders)
-    waivers = spark.createDataFrame([("order", 10, 2, ts("2030-01-01 00:00:00"))],
-                                    "source_table string, source_id long, status int, expires timestamp_ntz")
-    got = {(r.source_table, r.source_id): r.bill_amount for r in credit.open_credit_bills(src).collect()}
-    assert got == {("order", 10): Decimal("100"), ("settlement", 11): Decimal("80"), ("order", 12): Decimal("0")}
-    waived = {(r.source_table, r.source_id) for r in credit.open_credit_bills(src, waivers=waivers).collect()}
-    assert ("order", 10) not in waived
+    src._frames["credit_bills"] = table(spark, "credit_bills", [
+        {"bill_id": o, "kind": "order", "order_id": o, "unit_id": 1, "customer_id": 100, "billed": ts("2024-01-02 10:00:00"),
+         "amount": Decimal(owed), "is_active": 1} for o, owed in [(10, "100"), (11, "80"), (12, "50")]])
+    for expires, order_bill in [("2025-12-31 00:00:00", {("order", 10): Decimal("100")}), ("2030-01-01 00:00:00", {})]:
+        src._frames["change_log"] = table(spark, "change_log", [
+            {"record_id": 1, "source_table": "credit_waivers", "kind": "order", "order_id": 10, "status": 2,
+             "expires": ts(expires), **audit("2024-01-03 10:00:00")}])
+        got = {(r.kind, r.source_id): r.bill_amount for r in credit.open_credit_bills(src).collect()}
+        assert got == {("settlement_line", 11): Decimal("80"), ("order", 12): Decimal("0"), **order_bill}
 
 
 def test_product_class_levels_join_on_strict_overlap(spark):

@@ -27,6 +27,8 @@ JOBS = {
     "office_minutes": wholesale.order_office_minutes,
     "customer_cash_daily": wholesale.customer_cash_daily,
     "settlement_daily": wholesale.settlement_daily,
+    "settlement_daily_by_product": wholesale.settlement_daily_by_product,
+    "customer_cycle_monthly": wholesale.customer_cycle_monthly,
     "receipt_daily": wholesale.receipt_daily,
     "product_margin_daily": wholesale.product_margin_daily,
     "eshop_customer_daily": wholesale.eshop_customer_daily,
