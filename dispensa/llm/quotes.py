@@ -1,10 +1,15 @@
 """Quotation linking: rebuilds conversations from messages that quote one another.
 
 A line's quote level is its number of leading ``>`` marks. Each quoted passage is
-normalised and hashed, then joined to the first message of the thread that holds it as
-its own text. The message that a reply quotes most at the first level is its parent;
-deeper levels count for it when nothing at the first level is found. Messages linked by
-replies form a conversation, in which every reply follows its parent.
+normalised and hashed, then joined to the earlier messages of the thread that hold it as
+their own text. The message that a reply quotes most at the first level is its parent, and
+the latest of several that it quotes equally; deeper levels count when nothing at the first
+level is found. Messages linked by replies form a conversation, in which every reply follows
+its parent.
+
+Every earlier holder of a passage counts. Passages that many messages hold, such as
+signatures and canned answers, are compared by set: messages that hold the same common
+passages are quoted equally by them, so the latest earlier one stands for all.
 
 Everything is a DataFrame expression, an aggregation or an equi-join. No group is ever
 collected: a thread may hold a third of all messages.
@@ -16,6 +21,8 @@ message id are one message.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +31,8 @@ from dispensa.llm.text import Scratch, lines
 _MARKS = r"^([ \t]*>)+"
 # The line that a mail program puts above a quotation, such as "On Monday, A wrote:".
 _INTRODUCTION = r":[ \t]*$"
+# A passage with more holders in its thread is common. This changes the work, not the result.
+_FEW = 16
 
 
 def quote_level(line: Column) -> Column:
@@ -57,6 +66,51 @@ def _openings(replies: DataFrame, scratch: Scratch) -> DataFrame:
     return state.select("id", "root")
 
 
+def _latest_earlier(members: DataFrame, asked: DataFrame, block: Callable[[Column], Column]) -> DataFrame:
+    """``asked`` with ``original``, the last message of its ``common`` set sent before ``when``.
+
+    Each slice of time is searched by itself and takes over the last message of those before.
+    """
+    nothing = F.lit(None)
+    events = asked.withColumn("member", nothing.cast(members.schema["original"].dataType)).unionByName(
+        members.select("thread", "common", F.col("original").alias("when"), F.col("original").alias("member")),
+        allowMissingColumns=True).withColumn("block", block(F.col("when.sent")))
+    key = ["thread", "common", "block"]
+    before = Window.partitionBy("thread", "common").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy(key).agg(F.max("member").alias("last")).select(*key, F.max("last").over(before).alias("carried"))
+    # A message's own row comes after what it asks for, so it never finds itself.
+    within = Window.partitionBy(key).orderBy("when", F.col("member").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    found = events.withColumn("nearest", F.max("member").over(within)).where("member IS NULL")
+    return found.withColumnRenamed("thread", "t").withColumnRenamed("common", "c").withColumnRenamed("block", "b").join(
+        carried, (F.col("t") == F.col("thread")) & (F.col("c") == F.col("common")) & (F.col("b") == F.col("block"))) \
+        .withColumn("original", F.coalesce("nearest", "carried")).where("original IS NOT NULL")
+
+
+def _parents(passages: DataFrame, block: Callable[[Column], Column], scratch: Scratch) -> DataFrame:
+    """``(id, parent_id, n_quotes)`` of every message that quotes."""
+    quote = ["thread", "when", "level"]
+    quoted = scratch.keep(passages.where("level > 0").groupBy(*quote, "hash").agg(F.count("*").alias("n")), "quoted")
+    own = passages.where("level = 0").select("thread", "hash", F.col("when").alias("original")).distinct().join(
+        quoted.select("thread", "hash").distinct(), ["thread", "hash"], "left_semi")
+    own = scratch.keep(own, "own")
+    holders = own.groupBy("thread", "hash").agg((F.count("*") > _FEW).alias("many"))
+    own = scratch.keep(own.join(holders, ["thread", "hash"]), "holders")
+
+    members = scratch.keep(own.where("many").groupBy("thread", "original").agg(F.bit_xor("hash").alias("common")), "members")
+    sets = own.where("many").join(members, ["thread", "original"]).select("thread", "hash", "common").distinct()
+    alike = scratch.keep(quoted.join(sets, ["thread", "hash"]).groupBy(*quote, "common").agg(F.sum("n").alias("n_common")), "alike")
+    rare = quoted.join(own.where("NOT many"), ["thread", "hash"]).where(F.col("original") < F.col("when")) \
+        .groupBy(*quote, "original").agg(F.sum("n").alias("n"))
+    # What a message holds of a quotation is its rare passages and those of its common set.
+    by_rare = rare.join(members, ["thread", "original"], "left").join(alike, [*quote, "common"], "left").select(
+        "when", "level", (F.col("n") + F.coalesce("n_common", F.lit(0))).alias("n"), "original")
+    by_common = _latest_earlier(members, alike, block).select("when", "level", F.col("n_common").alias("n"), "original")
+    # The nearest level decides, then the number of passages, then the later message.
+    best = by_rare.unionByName(by_common).groupBy("when").agg(F.max(F.struct(-F.col("level"), "n", "original")).alias("best"))
+    return quoted.groupBy("when").agg(F.sum("n").alias("n_quotes")).join(best, "when", "left").select(
+        F.col("when.id").alias("id"), F.col("best.original.id").alias("parent_id"), "n_quotes")
+
+
 def link_quotes(messages: DataFrame, message: str = "message_id", thread: str = "thread_id", sent: str = "sent",
                 text: str = "text", blocks: int = 64) -> DataFrame:
     """One row per message: ``message_id``, ``thread_id``, ``parent_id`` (null where none is
@@ -64,7 +118,7 @@ def link_quotes(messages: DataFrame, message: str = "message_id", thread: str =
     ``n_quotes`` and ``text`` without quotes.
 
     Ids and ``sent`` are longs; equal times are ordered by id. ``blocks`` is the number of
-    slices of time that the numbering of a very long conversation is divided into.
+    slices of time that very long conversations are searched and numbered in.
     """
     scratch = Scratch(messages.sparkSession, "quotes")
     rows = messages.select(F.col(message).alias("id"), F.col(thread).alias("thread"), F.col(sent).alias("sent"),
@@ -76,23 +130,17 @@ def link_quotes(messages: DataFrame, message: str = "message_id", thread: str =
     passages = rows.select("thread", when, F.explode(lines(F.col("text"))).alias("line")).select(
         "thread", "when", quote_level(F.col("line")).alias("level"), _normal(F.col("line")).alias("passage")) \
         .where("passage <> ''").select("thread", "when", "level", F.xxhash64("passage").alias("hash"))
-    originals = passages.where("level = 0").groupBy("thread", "hash").agg(F.min("when").alias("original"))
-    quoted = passages.where("level > 0").join(originals, ["thread", "hash"], "left")
-    earlier = F.col("original") < F.col("when")
-    cited = quoted.groupBy("when", F.when(earlier, F.col("original")).alias("original")).agg(
-        F.min("level").alias("level"), F.count("*").alias("n"))
-    # The nearest level decides, then the number of passages, then the later message.
-    best = F.max(F.when(F.col("original").isNotNull(), F.struct(-F.col("level"), "n", "original")))
-    parents = cited.groupBy("when").agg(best["original"]["id"].alias("parent_id"), F.sum("n").alias("n_quotes")) \
-        .select(F.col("when.id").alias("id"), "parent_id", "n_quotes")
-    parents = scratch.keep(parents, "parents")
+    cuts = rows.approxQuantile("sent", [k / blocks for k in range(1, blocks)], 0.001)
+
+    def block(time: Column) -> Column:
+        return sum((F.coalesce(time > c, F.lit(False)).cast("int") for c in sorted(set(cuts))), F.lit(0))
+
+    parents = scratch.keep(_parents(passages, block, scratch), "parents")
 
     roots = _openings(parents.where("parent_id IS NOT NULL"), scratch)
     placed = rows.select("id", "thread", "sent", own_text(F.col("text")).alias("text")).join(parents, "id", "left") \
         .join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    cuts = rows.approxQuantile("sent", [k / blocks for k in range(1, blocks)], 0.001)
-    block = sum((F.coalesce(F.col("sent") > c, F.lit(False)).cast("int") for c in sorted(set(cuts))), F.lit(0))
-    placed = scratch.keep(placed.withColumn("block", block), "placed")
+    placed = scratch.keep(placed.withColumn("block", block(F.col("sent"))), "placed")
     counts = placed.groupBy("root", "block").agg(F.count("*").alias("n"), F.min(F.struct("sent", "id")).alias("first"))
     earlier_blocks = Window.partitionBy("root").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     opening = counts.groupBy("root").agg(F.min("first").alias("start"))

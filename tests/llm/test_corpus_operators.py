@@ -4,6 +4,7 @@ against a brute-force version or an exact round trip."""
 import base64
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -203,6 +204,42 @@ def test_replies_are_linked_and_lose_their_quotes(spark):
                      4: (None, 4, 0, ""), 5: (None, 5, 0, "Who?")}
 
 
+def quoting(texts):
+    """Messages of one thread from pairs of own text and the number of the message quoted."""
+    return [(k, 7, k, "".join(f"> {line}\n" for line in (texts[of][0].split("\n") if of is not None else [])) + text)
+            for k, (text, of) in enumerate(texts)]
+
+
+@pytest.mark.parametrize("few", [0, 2, 16])
+def test_replies_find_their_parent_among_repeated_passages(spark, monkeypatch, few):
+    # Made-up messages with repeated greetings, signatures and answers.
+    monkeypatch.setattr(quotes, "_FEW", few)
+    texts = [("a\nb", None), ("c", 0), ("a\nb", 1), ("d", 2), ("Hi\nthe offer\nBest, A", None), ("Hi\nBest, A", None), ("fine", 4)]
+    messages = spark.createDataFrame(quoting(texts), "message_id long, thread_id long, sent long, text string")
+    found = {r.message_id: r.parent_id for r in quotes.link_quotes(messages, blocks=3).collect()}
+    assert found == {k: of for k, (_, of) in enumerate(texts)}
+
+
+@pytest.mark.parametrize("few", [0, 3])
+def test_parents_match_brute_force_over_all_holders(spark, monkeypatch, few):
+    # Made-up messages of a few words that repeat all the time.
+    monkeypatch.setattr(quotes, "_FEW", few)
+    draw = random.Random(5)
+    rows = [(k, k % 2, k // 3, "\n".join(draw.choice(["", "> ", "> > "]) + draw.choice("abcdefgh") for _ in range(5))) for k in range(150)]
+    expected = {}
+    for k, thread, sent, text in rows:
+        scores = [(0, 0, (-1, -1), None)]
+        for level, mark in ((1, "> "), (2, "> > ")):
+            quoted = [line[-1] for line in text.split("\n") if line[:-1] == mark]
+            for other, its_thread, its_sent, its_text in rows:
+                n = sum(q in its_text.split("\n") for q in quoted)
+                if n and its_thread == thread and (its_sent, other) < (sent, k):
+                    scores.append((3 - level, n, (its_sent, other), other))
+        expected[k] = max(scores, key=lambda s: s[:3])[3]
+    messages = spark.createDataFrame(rows, "message_id long, thread_id long, sent long, text string")
+    assert {r.message_id: r.parent_id for r in quotes.link_quotes(messages, blocks=8).collect()} == expected
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
