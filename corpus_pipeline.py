@@ -41,9 +41,12 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left, in place of its text."""
-    encoded = docs.withColumn("ids", bpe.Tokenizer(spark).encode(F.col("text"))).drop("text")
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of every document that is left, in place of its text, with a checksum of
+    the text they decode to."""
+    tokenizer = bpe.Tokenizer(spark)
+    encoded = docs.withColumn("ids", tokenizer.encode(F.col("text"))).drop("text")
+    return encoded.select("*", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

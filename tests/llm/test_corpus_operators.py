@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dispensa.llm import (bpe, decontamination, language, line_dedup, near_duplicates, quality, quotes, sharding,
                           url_rules, warc)
 from dispensa.llm.text import Scratch
@@ -145,6 +146,12 @@ def test_tokens_equal_the_reference_encoder(spark):
         assert row.ids == encoder.encode_ordinary(row.text or "") and row.back == (row.text or "").encode()
 
 
+def test_pipeline_decodes_the_tokens_it_returns(spark):
+    texts = [(1, PROSE), (2, "12½ €uro 漢字\n\n  end "), (3, "")]
+    found = corpus_pipeline.encode_text(spark, documents(spark, texts), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in found} == {k: hashlib.sha256(t.encode()).hexdigest() for k, t in texts}
+
+
 def test_shards_are_balanced_and_gapless(spark):
     texts = ODD + [(100 + k, PROSE) for k in range(600)] + [(1000 + k, f"{k} " * (k % 50)) for k in range(600)]
     rows = sharding.assign_shards(documents(spark, texts), 7).collect()
