@@ -46,7 +46,7 @@ def visible_text(html: str | None) -> str:
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows_per_label: int = 1000) \
         -> tuple[list[str], np.ndarray]:
-    """Languages and log odds per trigram, from at most ``rows_per_label`` texts of each.
+    """Languages and log odds per trigram, from at most ``rows_per_label`` different texts of each.
 
     The texts are those with the smallest hashes, so the sample is spread over the table
     and the same on every run.
@@ -59,7 +59,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows_per
         own = known.where(F.col("label") == name)
         # The draws alone settle where the sample ends, so only its texts reach the driver.
         last = own.select("draw").distinct().orderBy("draw").limit(rows_per_label).agg(F.max("draw")).first()[0]
-        for row in own.where(F.col("draw") <= last).limit(rows_per_label).collect():
+        for row in own.where(F.col("draw") <= last).groupBy("draw").agg(F.min("text").alias("text")).collect():
             table[k] += np.bincount(trigrams(row.text), minlength=_BUCKETS)
     return names, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 

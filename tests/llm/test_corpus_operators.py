@@ -200,6 +200,14 @@ def test_languages_combine_text_declaration_and_host(spark):
     assert {r.language for r in language.identify_languages(pages, labelled.limit(0)).collect()} == {None}
 
 
+def test_copies_of_a_text_do_not_fill_the_language_sample(spark):
+    texts = spark.createDataFrame([(f"text number {k} " * 3, "en") for k in range(9)], "text string, lang string").orderBy(F.xxhash64("text"))
+    drawn = texts.limit(4).collect()
+    copies = spark.createDataFrame([drawn[0]] * 50 + texts.collect(), texts.schema)
+    table = language.train(copies, rows_per_label=4)[1]
+    assert (table == language.train(spark.createDataFrame(drawn, texts.schema))[1]).all()
+
+
 def test_replies_are_linked_and_lose_their_quotes(spark):
     # A made-up exchange of messages.
     rows = [(1, 7, 1, "Shall we meet?\nTuesday works."), (2, 7, 2, "A wrote:\n> tuesday   works.\nFine: noon."),
