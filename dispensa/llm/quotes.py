@@ -15,8 +15,9 @@ Everything is a DataFrame expression, an aggregation or an equi-join. No group i
 collected: a thread may hold a third of all messages.
 
 Null and empty texts quote nothing and stay as empty text. A passage that no earlier
-message holds is removed like any other quote but links nothing. Rows that repeat a
-message id are one message.
+message holds is removed like any other quote but links nothing. Equal rows with
+one message id are one message. A row without an id, or with an id under which a smaller row
+stands, cannot be referred to: it is kept by itself, without parent or conversation id.
 """
 
 from __future__ import annotations
@@ -117,14 +118,25 @@ def link_quotes(messages: DataFrame, message: str = "message_id", thread: str =
     found), ``conversation_id`` (its first message), ``place`` from 0 in order of sending,
     ``n_quotes`` and ``text`` without quotes.
 
-    Ids and ``sent`` are longs; equal times are ordered by id. ``blocks`` is the number of
+    Ids are of any type with an order and ``sent`` is a long; equal times are ordered by id. ``blocks`` is the number of
     slices of time that very long conversations are searched and numbered in.
     """
     scratch = Scratch(messages.sparkSession, "quotes")
-    rows = messages.select(F.col(message).alias("id"), F.col(thread).alias("thread"), F.col(sent).alias("sent"),
-                           F.col(text).alias("text")).where("id IS NOT NULL").groupBy("id").agg(
-        F.min(F.struct("sent", "thread", "text")).alias("m")).select("id", "m.*")
+    stated = messages.select(F.col(message).alias("id"), F.col(thread).alias("thread"), F.col(sent).alias("sent"),
+                             F.col(text).alias("text"))
+    named = stated.where("id IS NOT NULL")
+    rows = named.groupBy("id").agg(F.min(F.struct("sent", "thread", "text")).alias("m")).select("id", "m.*")
     rows = scratch.keep(rows, "messages")
+    content = F.struct("sent", "thread", F.xxhash64("text").alias("hash"))
+    shared = named.groupBy("id").agg(F.min(content).alias("a"), F.max(content).alias("b")).where("a <> b").select("id")
+    shared = scratch.keep(shared, "shared_ids")
+    others = named.join(shared, "id", "left_semi").subtract(rows.select("id", "thread", "sent", "text").join(shared, "id", "left_semi"))
+    quotes = F.filter(lines(F.col("text")), lambda x: (quote_level(x) > 0) & (_normal(x) != ""))
+    nobody = F.lit(None).cast(stated.schema["id"].dataType)
+    alone = stated.where("id IS NULL").unionByName(others).select(
+        F.col("id").alias("message_id"), F.col("thread").alias("thread_id"), nobody.alias("parent_id"),
+        nobody.alias("conversation_id"), F.lit(0).cast("long").alias("place"), F.size(quotes).cast("long").alias("n_quotes"),
+        own_text(F.col("text")).alias("text"))
 
     when = F.struct("sent", "id").alias("when")
     passages = rows.select("thread", when, F.explode(lines(F.col("text"))).alias("line")).select(
@@ -149,4 +161,5 @@ def link_quotes(messages: DataFrame, message: str = "message_id", thread: str =
     within = F.row_number().over(Window.partitionBy("root", "block").orderBy("sent", "id")) - 1
     return placed.withColumn("within", within).join(offsets, ["root", "block"]).select(
         F.col("id").alias("message_id"), F.col("thread").alias("thread_id"), "parent_id", "conversation_id",
-        (F.col("before") + F.col("within")).alias("place"), F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"), "text")
+        (F.col("before") + F.col("within")).alias("place"), F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"), "text") \
+        .unionByName(alone)

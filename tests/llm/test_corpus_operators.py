@@ -255,6 +255,15 @@ def test_parents_match_brute_force_over_all_holders(spark, monkeypatch, few):
     assert {r.message_id: r.parent_id for r in quotes.link_quotes(messages, blocks=8).collect()} == expected
 
 
+def test_messages_without_an_id_of_their_own_are_kept(spark):
+    # Made-up messages.
+    rows = [(1, 7, 1, "a"), (1, 7, 1, "b"), (1, 7, 1, "b"), (None, 7, 2, "> a\nc"), (None, None, None, None), (2, 7, 3, "> a\nd")]
+    messages = spark.createDataFrame(rows, "message_id long, thread_id long, sent long, text string")
+    found = [(r.message_id, r.parent_id, r.conversation_id, r.place, r.n_quotes, r.text) for r in quotes.link_quotes(messages).collect()]
+    assert sorted(found, key=str) == sorted([(1, None, 1, 0, 0, "a"), (1, None, None, 0, 0, "b"), (None, None, None, 0, 1, "c"),
+                                             (None, None, None, 0, 0, ""), (2, 1, 1, 1, 1, "d")], key=str)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
