@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensa.llm import bpe, decontamination, language, line_dedup, near_duplicates, quality, sharding, url_rules, warc
+from dispensa.llm import (
+    bpe, clustering, decontamination, language, lexical_search, line_dedup, near_duplicates, quality, sharding,
+    url_rules, warc,
+)
 from dispensa.llm.text import Scratch
 from dispensa.sources.tables import table_path
 
@@ -89,3 +92,15 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> D
     placed = sharding.assign_shards(read(spark, tables_dir, "documents"), shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 8, rounds: int = 10, seed: int = 3) -> DataFrame:
+    """Cluster of every embedding, with checksums of the centroids and the clusters' spread."""
+    placed = clustering.cluster(read(spark, tables_dir, "embeddings"), k, rounds, seed)
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The documents that best match each benchmark item."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k)
