@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dispensa.llm import (
     bpe, clustering, decontamination, language, lexical_search, line_dedup, near_duplicates, quality, sharding,
-    url_rules, warc,
+    substring_dedup, url_rules, warc,
 )
 from dispensa.llm.text import Scratch
 from dispensa.sources.tables import table_path
@@ -104,3 +104,9 @@ def vector_clusters(spark: SparkSession, tables_dir: str, k: int = 8, rounds: in
 def benchmark_matches(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The documents that best match each benchmark item."""
     return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that repeat a long string met before, and a checksum of the rest."""
+    cleaned = substring_dedup.drop_repeated_strings(read(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
