@@ -112,12 +112,3 @@ def outbound_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.device_scans(_src(spark, tables_dir))
-
-
-def delivery_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logistics.delivery_orders(_src(spark, tables_dir))
-
-
-def vehicle_timeline(spark: SparkSession, tables_dir: str, warehouse_id: int = 31) -> DataFrame:
-    """Shipments of one warehouse, by default the main one."""
-    return logistics.vehicle_timeline(_src(spark, tables_dir), warehouse_id)

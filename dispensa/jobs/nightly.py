@@ -30,7 +30,7 @@ from dispensa.plans import credit, dimensions, eshop, logistics, order_to_cash,
 from dispensa.sources.tables import Tables
 
 
-def _month(c: Column) -> Column:
+def month_of(c: Column) -> Column:
     return F.trunc(F.to_date(c), "month")
 
 
@@ -54,12 +54,16 @@ class Run:
     def since(self, name: str, lookback_days: int) -> Column | None:
         """Start of the lookback: the previous run's high-water mark minus the lookback,
         or None (build everything) when the table has no finished run."""
-        t = self.table(name, "")
-        mark = t.last_mark(before=self.tag) if t.exists() else None
+        mark = self.previous_mark(name)
         if not mark:
             return None
         return F.lit(mark).cast("timestamp_ntz") - F.expr(f"INTERVAL {lookback_days} DAYS")
 
+    def previous_mark(self, name: str) -> str | None:
+        """High-water mark of the last run before this one that finished the table."""
+        t = self.table(name, "")
+        return t.last_mark(before=self.tag) if t.exists() else None
+
     def keyed(self, name: str, part: str, key: Sequence[str] | str, build: Callable[[DataFrame | None], DataFrame],
               changed: DataFrame | None, mark: str | None = None) -> DataFrame:
         t = self.table(name, part)
@@ -108,7 +112,7 @@ def _changed_keys(history: DataFrame, key: str, since: Column) -> DataFrame:
     return history.filter(F.col("updated_at") >= since).select(key).distinct()
 
 
-def _source_mark(histories: Sequence[DataFrame], since: Column | None, previous: str | None) -> str | None:
+def source_mark(histories: Sequence[DataFrame], since: Column | None, previous: str | None) -> str | None:
     """Newest update time over the given history tables (one value to the driver).
     After the first run only rows updated since the lookback start can hold a newer
     mark, and that filter reaches the Parquet scan, so old row groups are skipped."""
@@ -140,7 +144,7 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
 
     # 2. keyed facts from a lookback, deletions propagated
     since = run.since("sales_lines", lookback_days)
-    previous_mark = run.table("sales_lines", "").last_mark(before=run.tag) if since is not None else None
+    previous_mark = run.previous_mark("sales_lines")
     changed_orders = changed_lines = changed_settle = changed_receipts = None
     if since is not None:
         changed_orders = _changed_keys(src.order_versions, "order_id", since)
@@ -155,7 +159,7 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
         paid_anew = src.receipt_lines.join(changed_settle, "settlement_line_id", "left_semi")
         changed_receipts = _changed_keys(src.receipt_lines, "receipt_line_id", since).unionByName(
             paid_anew.select("receipt_line_id")).distinct()
-    mark = _source_mark([src.order_versions, src.order_line_versions, src.settlement_lines, src.receipt_lines],
+    mark = source_mark([src.order_versions, src.order_line_versions, src.settlement_lines, src.receipt_lines],
                         since, previous_mark)
 
     def lines_for(keys: DataFrame | None) -> DataFrame:
@@ -165,13 +169,13 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
             orders_h = src.order_versions.join(lines_h.select("order_id").distinct(), "order_id", "left_semi")
             part = Tables.of(order_versions=orders_h, order_line_versions=lines_h,
                              product_versions=src.product_versions, quota_terms=src.quota_terms)
-        return order_to_cash.sales_line_fact(part).withColumn("created_month", _month("created"))
+        return order_to_cash.sales_line_fact(part).withColumn("created_month", month_of("created"))
 
     sales = run.keyed("sales_lines", "created_month", "line_id", lines_for, changed_lines, mark)
 
     def orders_for(keys: DataFrame | None) -> DataFrame:
         rows = src.order_versions if keys is None else src.order_versions.join(keys, "order_id", "left_semi")
-        created = order_to_cash.current_orders(rows).select("order_id", _month("created").alias("created_month"))
+        created = order_to_cash.current_orders(rows).select("order_id", month_of("created").alias("created_month"))
         return order_to_cash.sales_orders(rows, src.customer_versions).join(created, "order_id")
 
     run.keyed("sales_orders", "created_month", "order_id", orders_for, changed_orders, mark)
@@ -188,7 +192,7 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     def receipts_for(keys: DataFrame | None) -> DataFrame:
         rows = src.receipt_lines if keys is None else src.receipt_lines.join(keys, "receipt_line_id", "left_semi")
         return order_to_cash.receipt_line_fact(Tables.of(receipt_lines=rows, settlement_lines=src.settlement_lines)
-                                               ).withColumn("paid_month", _month("paid_at"))
+                                               ).withColumn("paid_month", month_of("paid_at"))
 
     run.keyed("receipt_lines", "paid_month", "receipt_line_id", receipts_for, changed_receipts, mark)
 
@@ -251,7 +255,7 @@ def logistics_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     start = F.date_sub(run.end, lookback_days)
     in_window = ((F.col("ordered") >= start.cast("timestamp_ntz")) & (F.col("ordered") < run.end.cast("timestamp_ntz")))
     recent = logistics.unique_inbound(src).filter(in_window)
-    ordered_month = logistics.unique_inbound(src).select("inbound_line_id", _month("ordered").alias("ordered_month"))
+    ordered_month = logistics.unique_inbound(src).select("inbound_line_id", month_of("ordered").alias("ordered_month"))
 
     def lead_times(keys: DataFrame | None) -> DataFrame:
         lines = logistics.unique_inbound(src) if keys is None else recent

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from dispensa.functions.columns import clean_numeric_id, exact_mean, normalize_label, whole_minutes
 from dispensa.functions.worktime import warehouse_minutes
-from dispensa.operators.history import current_versions, merge_live_archive, newest_per_key, point_in_time_join
+from dispensa.operators.history import newest_per_key, point_in_time_join
 from dispensa.plans.dimensions import product_intervals, storage_category
 from dispensa.sources.tables import Tables
 
@@ -414,35 +414,3 @@ def device_scans(src: Tables) -> DataFrame:
         "movement_id", "warehouse_id", "owner_id", "product_id", "created",
         F.when(F.col("is_out") == 1, "out").otherwise("in").alias("direction"),
         F.regexp_replace("trace_ref", "[\\r\\n\\t]", "").alias("device_code"))
-
-
-def delivery_orders(src: Tables) -> DataFrame:
-    """Live and archived delivery orders stacked, keeping the latest record of each.
-
-    A delivery that moved to the archive has left a retired row among the live ones; one
-    whose record was deleted in both is gone.
-    """
-    columns = [F.col("record_id").alias("delivery_id"), "shipment_id", "created", "ordered", "loaded", "signed", "updated_at"]
-    live, archive = (current_versions(src.records(name), "record_id").select(*columns)
-                     for name in ("deliveries_live", "deliveries_archive"))
-    return merge_live_archive(live, archive, "delivery_id", "updated_at")
-
-
-def vehicle_timeline(src: Tables, warehouse_id: int) -> DataFrame:
-    """When each shipment's vehicle was dispatched and its papers printed, and when it was
-    loaded and signed for: shipments that left ``warehouse_id`` on a printed dispatch, to
-    be delivered and signed by the customer. A shipment with several outbound orders or
-    deliveries shows the latest of each."""
-    here = F.col("warehouse_id") == warehouse_id
-    dispatches = current_versions(src.records("dispatches"), "record_id").filter(here & (F.col("is_printed") == 1)).select(
-        F.col("record_id").alias("dispatch_id"), "vehicle_no", "warehouse_id", "created")
-    notes = current_versions(src.records("transport_notes"), "record_id").filter(here & F.col("signed").isNotNull())
-    notes = newest_per_key(notes, ["dispatch_id", "shipment_id"], ("created_at", "updated_at", "record_id")).select(
-        "dispatch_id", "shipment_id", "owner_id", "company_name")
-    orders = current_versions(src.records("outbound_orders"), "record_id").filter(F.col("out_mode") == 1)
-    orders = newest_per_key(orders, "shipment_id", ("created", "record_id")).select("shipment_id", "department", "printed")
-    deliveries = newest_per_key(delivery_orders(src), "shipment_id", ("created", "delivery_id")).select(
-        "shipment_id", "loaded", "signed")
-    return (notes.join(dispatches, "dispatch_id").join(orders, "shipment_id").join(deliveries, "shipment_id")
-            .select("dispatch_id", "shipment_id", "vehicle_no", "warehouse_id", "owner_id", "company_name", "department",
-                    "created", "printed", "loaded", "signed"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["business_units", "customer_versions", "product_versions", "order_versions", "order_line_versions",
           "settlement_lines", "receipt_lines", "quota_terms", "campaigns", "web_listings", "inbound_lines",
-          "stock_moves", "store_turnover", "documents", "pages"]
+          "stock_moves", "store_turnover", "change_log", "documents", "pages"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

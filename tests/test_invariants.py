@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dispensa.jobs import ingestion, logistics, wholesale
+from dispensa.jobs import ingestion, logistics, transport, wholesale
 from dispensa.operators.capture import history_as_of, snapshot_merge, source_snapshot
 from dispensa.sources.tables import Tables
 
@@ -30,8 +30,11 @@ KEYS = {
     wholesale.settlement_daily_by_product: ["stat_date", "product_id", "procurement_type"],
     wholesale.customer_cycle_monthly: ["stat_month", "unit_id", "customer_id"],
     wholesale.approval_steps: ["task_id"],
-    logistics.delivery_orders: ["delivery_id"],
-    logistics.vehicle_timeline: ["dispatch_id", "shipment_id"],
+    transport.outbound_orders: ["outbound_order_id"],
+    transport.dispatches: ["dispatch_id"],
+    transport.transport_notes: ["note_id"],
+    transport.delivery_orders: ["delivery_id"],
+    transport.vehicle_timeline: ["dispatch_id", "shipment_id"],
     wholesale.product_margin_daily: ["stat_date", "product_id", "unit_id", "customer_id"],
     wholesale.receipt_daily: ["stat_date", "unit_id", "customer_id"],
     wholesale.receivable_aging_daily: ["stat_date", "unit_id", "customer_id"],

@@ -2,30 +2,14 @@
 
 All rows here are made up for the tests."""
 
-import datetime as dt
 from decimal import Decimal
 
-from dispensa.plans import logistics, retail
+from dispensa.plans import retail, transport
 from dispensa.sources.tables import SCHEMAS, Tables
+from records import at, log
 
 
-def at(day, hour=0):
-    return dt.datetime(2024, 1, day, hour)
-
-
-def log(spark, **tables):
-    """A change log from lists of rows by source table; ``seen`` and ``active`` set the audit columns."""
-    rows = []
-    for source, records in tables.items():
-        for r in records:
-            seen = at(r.get("seen", 1))
-            full = {**r, "source_table": source, "created_at": seen, "updated_at": at(r["left"]) if "left" in r else seen,
-                    "is_active": r.get("active", 1), "row_hash": repr(sorted(r.items(), key=str))}
-            rows.append(tuple(full.get(f.name) for f in SCHEMAS["change_log"].fields))
-    return spark.createDataFrame(rows, SCHEMAS["change_log"])
-
-
-def transport(spark):
+def shipments(spark):
     return Tables.of(change_log=log(
         spark,
         deliveries_live=[{"record_id": 1, "shipment_id": 7, "created": at(2), "seen": 2, "left": 5, "active": 0},
@@ -43,15 +27,15 @@ def transport(spark):
 
 
 def test_archived_delivery_survives_its_retired_live_row(spark):
-    got = {r.delivery_id: r.signed for r in logistics.delivery_orders(transport(spark)).collect()}
+    got = {r.delivery_id: r.signed for r in transport.delivery_orders(shipments(spark)).collect()}
     assert got == {1: at(4), 2: None}
 
 
 def test_vehicle_timeline_keeps_printed_signed_deliveries_once(spark):
-    rows = logistics.vehicle_timeline(transport(spark), 1).collect()
+    rows = transport.vehicle_timeline(shipments(spark), 1).collect()
     assert [(r.dispatch_id, r.shipment_id, r.department, r.printed, r.loaded, r.signed) for r in rows] == \
         [(50, 7, "second", at(2, 1), at(3), at(4))]
-    assert logistics.vehicle_timeline(transport(spark), 2).count() == 0
+    assert transport.vehicle_timeline(shipments(spark), 2).count() == 0
 
 
 def test_till_receipts_keep_versions_and_fall_back_to_the_branch_tax_number(spark):
