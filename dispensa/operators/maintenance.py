@@ -220,6 +220,10 @@ class PartitionedTable:
     def finished(self, tag: str) -> bool:
         return tag in self._manifests()
 
+    def next_tag(self, name: str) -> str:
+        """A tag for an unscheduled refresh that sorts after all earlier ones."""
+        return f"{name}-{len(self._manifests()) + 1:06d}"
+
     def last_mark(self, before: str | None = None) -> str | None:
         """High-water mark recorded by the newest finished run, or by the newest run
         tagged before ``before`` (runs are tagged so that their names sort by date)."""

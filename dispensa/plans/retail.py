@@ -2,7 +2,7 @@
 the store study: monthly turnover per store beside its store type's mean, the change
 across a cutoff month, and the stores that moved most.
 
-The study's input is a monthly turnover table (``csv_scan``'s columns: month, store_id,
+The study's input is a monthly turnover table (``csv_scan``'s columns: row_no, month, store_id,
 store_type, sales, sold_qty, opening_qty, closing_qty, mean_stock, turnover) with any
 number of rows per store and month. Every step is a grouped aggregation or a window,
 so the study runs over all stores at once instead of one store at a time.
@@ -11,12 +11,15 @@ so the study runs over all stores at once instead of one store at a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensa.functions.columns import decode, flag
-from dispensa.operators.history import dedupe, newest_per_key
+from dispensa.operators.dimension import Dimension, Lookup
+from dispensa.operators.history import dedupe, newest_per_key, scd2_closed, scd2_open
+from dispensa.plans.dimensions import dim_business_unit
 from dispensa.sources.tables import VERSION_KEYS, Tables
 
 MEASURES = {"turnover": "turnover", "sales": "sales"}
@@ -30,7 +33,7 @@ def _finite(c: Column) -> Column:
 def store_turnover_monthly(turnover: DataFrame, store_type: str, stores: Sequence[int] | None = None) -> DataFrame:
     """Per store of ``store_type`` (only ``stores`` when given) and month: summed
     sales, quantities and mean stock, and the store's first turnover ratio (that of its
-    row with the largest sales, ties by the smaller ratio; infinite shown as 0), beside
+    row with the smallest ``row_no`` that has one; infinite shown as 0), beside
     the month's mean turnover and mean sales over every row of that store type. Rows
     without stock have an infinite ratio and take no part in the mean turnover."""
     typed = turnover.filter(F.col("store_type") == store_type)
@@ -39,7 +42,7 @@ def store_turnover_monthly(turnover: DataFrame, store_type: str, stores: Sequenc
         F.sum("sales").alias("sales"), F.sum("sold_qty").alias("sold_qty"),
         F.sum("opening_qty").alias("opening_qty"), F.sum("closing_qty").alias("closing_qty"),
         F.sum("mean_stock").alias("mean_stock"),
-        F.min_by("turnover", F.struct(-F.col("sales"), F.col("turnover"))).alias("_first"))
+        F.min_by("turnover", F.when(F.col("turnover").isNotNull(), F.col("row_no"))).alias("_first"))
     peers = typed.groupBy("month").agg(F.avg(F.when(F.abs("turnover") < float("inf"), F.col("turnover"))).alias("peer_turnover"),
                                        F.avg("sales").alias("peer_sales"))
     return (per_store.join(peers, "month", "left")
@@ -105,42 +108,64 @@ OUTLET_TYPES = ("普通诊所", "中医诊所", "综合医院", "中心卫生院
                 "综合门诊部", "妇幼保健院", "中医（综合）医院")
 
 
-def _versions(src: Tables, source_table: str, since: str | None) -> DataFrame:
-    """Every version, deleted ones included; with ``since`` those touched from then on."""
+def _versions(src: Tables, source_table: str, since: Column | str | None, until: Column | str | None) -> DataFrame:
+    """Every version, deleted ones included, that was last touched in ``[since, until)``."""
     rows = dedupe(src.records(source_table), VERSION_KEYS["change_log"])
-    return rows if since is None else rows.filter(F.col("updated_at") >= F.lit(since).cast("timestamp_ntz"))
-
-
-def _names(src: Tables, source_table: str, key: str, **columns: str) -> DataFrame:
-    """Latest names of a master table, also of records deleted since: a receipt still
-    names the cashier who has left."""
-    return newest_per_key(src.records(source_table), "record_id").select(
-        F.col("record_id").alias(key), *[F.col(c).alias(n) for n, c in columns.items()])
-
-
-def retail_sales(src: Tables, since: str | None = None) -> DataFrame:
+    for bound, inside in ((since, F.col("updated_at").__ge__), (until, F.col("updated_at").__lt__)):
+        if bound is not None:
+            rows = rows.filter(inside((F.lit(bound) if isinstance(bound, str) else bound).cast("timestamp_ntz")))
+    return rows
+
+
+_CARD_TYPES = Lookup("card_type_id", lambda src: newest_per_key(src.records("card_types"), "record_id").select(
+    F.col("record_id").alias("card_type_id"), "card_type_name"), ("card_type_name",))
+_UNITS = Lookup("unit_id", lambda src: dim_business_unit(src.business_units), ("unit_name", "province", "city"), "UNKNOWN")
+
+STORES = Dimension(
+    "dim_store", "stores", "store_id", scd2_closed,
+    {"store_name": "store_name", "store_type": "coalesce(trim(store_type), 'unclassified')",
+     "tax_no": "tax_no", "branch_tax_no": "branch_tax_no", "unit_id": "unit_id"}, (_UNITS,), ("is_current",))
+MEMBERS = Dimension(
+    "dim_member", "members", "member_id", scd2_open,
+    {"member_name": "member_name", "card_no": "card_no", "card_type_id": "card_type_id"}, (_CARD_TYPES,))
+STAFF = Dimension("dim_staff", "staff", "staff_id", scd2_open, {"staff_name": "staff_name", "staff_code": "staff_code"})
+DIMENSIONS = (STORES, MEMBERS, STAFF)
+
+
+def latest_masters(src: Tables, stored: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The last version of every store, member and member of staff by dimension name, from
+    ``stored`` dimensions or else the histories. Those deleted since count too: a receipt
+    still names the cashier who has left."""
+    placeless = replace(STORES, lookups=())  # receipts do not show where a store is
+    dims = stored or {d.name: d.build(src) for d in (placeless, MEMBERS, STAFF)}
+    return {d.name: newest_per_key(dims[d.name], d.key, ("version",)) for d in DIMENSIONS}
+
+
+def retail_sales(src: Tables, since: Column | str | None = None, until: Column | str | None = None,
+                 masters: dict[str, DataFrame] | None = None) -> DataFrame:
     """Versions of till receipts with store, cashier, member, card type and delivery
     state. The tax number is the store's own, else its branch's."""
-    stores = _names(src, "stores", "store_id", store_name="store_name", _own="tax_no", _branch="branch_tax_no")
-    cashiers = _names(src, "staff", "cashier_id", cashier_name="staff_name")
-    members = _names(src, "members", "member_id", member_name="member_name", card_no="card_no", _card="card_type_id")
-    cards = _names(src, "card_types", "_card", card_type_name="card_type_name")
-    receipts = _versions(src, "till_receipts", since).select(
+    masters = masters or latest_masters(src)
+    stores = masters["dim_store"].select("store_id", "store_name", F.coalesce("tax_no", "branch_tax_no").alias("tax_no"))
+    cashiers = masters["dim_staff"].select(F.col("staff_id").alias("cashier_id"), F.col("staff_name").alias("cashier_name"))
+    members = masters["dim_member"].select("member_id", "member_name", "card_no", "card_type_name")
+    receipts = _versions(src, "till_receipts", since, until).select(
         F.col("record_id").alias("till_receipt_id"), *VERSION, "sold", "due", "received", "store_id", "cashier_id",
         "member_id", "is_signed", "delivery_status")
-    return (receipts.join(stores, "store_id", "left").join(cashiers, "cashier_id", "left")
-            .join(members.join(cards, "_card", "left"), "member_id", "left")
-            .select("till_receipt_id", *VERSION, "sold", "due", "received", "store_name",
-                    F.coalesce("_own", "_branch").alias("tax_no"), "cashier_name", "member_name", "card_no", "card_type_name",
+    return (receipts.join(stores, "store_id", "left").join(cashiers, "cashier_id", "left").join(members, "member_id", "left")
+            .select("till_receipt_id", *VERSION, "sold", "due", "received", "store_name", "tax_no", "cashier_name",
+                    "member_name", "card_no", "card_type_name",
                     decode(flag(F.col("is_signed") == 1), {1: "signed", 0: "unsigned"}).alias("sign_label"),
                     decode(F.coalesce("delivery_status", F.lit(0)), DELIVERY_LABELS).alias("delivery_label")))
 
 
-def prescription_orders(src: Tables, since: str | None = None) -> DataFrame:
+def prescription_orders(src: Tables, since: Column | str | None = None, until: Column | str | None = None,
+                        masters: dict[str, DataFrame] | None = None) -> DataFrame:
     """Versions of prescription orders with the clerk's and the customer's name."""
-    clerks = _names(src, "staff", "clerk_id", clerk_name="staff_name")
+    masters = masters or latest_masters(src)
+    clerks = masters["dim_staff"].select(F.col("staff_id").alias("clerk_id"), F.col("staff_name").alias("clerk_name"))
     customers = newest_per_key(src.customer_versions, "customer_id").select("customer_id", "customer_name")
-    orders = _versions(src, "prescriptions", since).select(
+    orders = _versions(src, "prescriptions", since, until).select(
         F.col("record_id").alias("prescription_id"), *VERSION, "entered", "prescription_name", "status", "clerk_id", "customer_id")
     return orders.join(clerks, "clerk_id", "left").join(customers, "customer_id", "left").select(
         "prescription_id", *VERSION, "entered", "prescription_name",

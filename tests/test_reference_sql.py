@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from dispensa.jobs import ingestion, logistics, nightly, streams, transport, wholesale
+from dispensa.jobs import ingestion, logistics, nightly, retail, streams, transport, wholesale
 from dispensa.sql import reference_sql
 
 JOBS = {
@@ -100,6 +100,8 @@ JOBS = {
     "receipt_headers": wholesale.receipt_headers,
     "auto_putaways": logistics.auto_putaways,
     "receivable_detail": wholesale.receivable_detail,
+    "dim_store": retail.store_dimension,
+    "dim_member": retail.member_dimension,
     "dispatches": transport.dispatches,
     "outbound_orders": transport.outbound_orders,
     "transport_notes": transport.transport_notes,
@@ -111,7 +113,8 @@ SQL = reference_sql()
 
 WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "replace_window",
            "order_change_stream_capture", "stock_move_stream_workload", "wholesale_nightly_refresh",
-           "logistics_nightly_refresh", "transport_nightly_refresh"}
+           "logistics_nightly_refresh", "transport_nightly_refresh",
+           "dim_store", "dim_member"}
 
 
 def _run(spark, name, tables_dir, tmp_path):

@@ -23,11 +23,14 @@ def test_monthly_matches_pandas(study):
     raw, monthly, _, _ = study
     t = raw[raw.store_type == "community"]
     sums = t.groupby(["month", "store_id"])["sales"].sum()
+    ratios = t.sort_values("row_no").groupby(["month", "store_id"])["turnover"].first().replace(np.inf, 0)
     peers = t.replace(np.inf, np.nan).groupby("month")["turnover"].mean()
     assert len(monthly) == len(sums)
     for row in monthly.itertuples():
         assert math.isclose(row.sales, sums[(row.month, row.store_id)], rel_tol=1e-9)
-        assert math.isfinite(row.turnover) and math.isclose(row.peer_turnover, peers[row.month], rel_tol=1e-9)
+        ratio = ratios[(row.month, row.store_id)]
+        assert math.isclose(row.turnover, ratio) or math.isnan(row.turnover) and math.isnan(ratio)
+        assert math.isclose(row.peer_turnover, peers[row.month], rel_tol=1e-9)
 
 
 def test_before_after_and_movers_match_pandas(study):
