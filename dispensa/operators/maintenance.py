@@ -1,8 +1,8 @@
 """Keyed tables on plain Parquet: upsert, delete propagation, incremental loads and
 window replacement.
 
-Parquet has no MERGE and a folder must not be overwritten while it is read. Two
-table shapes cover the jobs:
+Parquet has no MERGE and a folder must not be overwritten while it is read. Three
+shapes cover the jobs:
 
 - :class:`VersionedTable` writes every change of a small table as a new numbered
   version folder. Spark's committer writes ``_SUCCESS`` only after the whole job has
@@ -10,13 +10,14 @@ table shapes cover the jobs:
   half-way leaves an incomplete folder that nobody reads.
 - :class:`PartitionedTable` keeps a large table partitioned (by month) and writes only
   the partitions a change touches, switching to all of them at once.
+- :class:`TableSet` publishes many tables of one load together.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,23 +153,14 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
-class PartitionedTable:
-    """A Parquet table partitioned by one date column (for example a month), refreshed by
-    replacing whole partitions, so a nightly change rewrites only the partitions it
-    touches rather than the table.
+class _Manifests:
+    """Small numbered files under ``_runs`` of a folder; the newest says what readers see.
 
-    A refresh writes its partitions to a new folder, ``data/refresh=<id>``, and then
-    switches to all of them at once: it adds one small manifest under ``_runs`` that
-    names the folder each partition of the table is read from. Readers follow the newest
-    manifest, so a refresh stopped at any point changes nothing, its rerun starts from
-    the same table, and a DataFrame read earlier stays valid. The manifest also records
-    the refresh's tag, by which a rerun of a finished refresh is skipped, and its
-    high-water mark, from which the next one looks back. One job refreshes a table at a
-    time; folders that no manifest names any more are left to the owner of the storage.
-    """
+    A manifest appears under its final name only once it is complete, so readers find
+    either the old state or the new one."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str):
-        self.spark, self.path, self.col = spark, path.rstrip("/"), partition_col
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -201,6 +193,26 @@ class PartitionedTable:
         if not self._fs.rename(draft, self._Path(f"{self.path}/_runs/{number:09d}-{tag}")):
             raise OSError(f"could not commit {tag} to {self.path}")
 
+
+class PartitionedTable(_Manifests):
+    """A Parquet table partitioned by one date column (for example a month), refreshed by
+    replacing whole partitions, so a nightly change rewrites only the partitions it
+    touches rather than the table.
+
+    A refresh writes its partitions to a new folder, ``data/refresh=<id>``, and then
+    switches to all of them at once: it adds one small manifest under ``_runs`` that
+    names the folder each partition of the table is read from. Readers follow the newest
+    manifest, so a refresh stopped at any point changes nothing, its rerun starts from
+    the same table, and a DataFrame read earlier stays valid. The manifest also records
+    the refresh's tag, by which a rerun of a finished refresh is skipped, and its
+    high-water mark, from which the next one looks back. One job refreshes a table at a
+    time; folders that no manifest names any more are left to the owner of the storage.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        super().__init__(spark, path)
+        self.col = partition_col
+
     def exists(self) -> bool:
         """True once a refresh has finished."""
         return bool(self._manifests())
@@ -265,3 +277,48 @@ class PartitionedTable:
         kept = (old.join(parts, old[self.col].eqNullSafe(parts["_part"]), "left_semi")
                 .join(changed, keys, "left_anti"))
         return self.replace(kept.unionByName(fresh.select(*old.columns)), touched, tag, mark)
+
+
+class TableSet(_Manifests):
+    """Tables that readers see change together.
+
+    A load writes all of them to a folder of its own and then switches to that folder with
+    one manifest. Until then readers stay on the load before, whatever stops the new one.
+    ``tag`` names what is loaded: a rerun under the same tag keeps the tables that were
+    finished, which Spark's ``_SUCCESS`` marker tells, and writes the others.
+    """
+
+    def _folder(self, tag: str) -> str:
+        return f"{self.path}/data/{tag}"
+
+    def finished(self, tag: str) -> bool:
+        return tag in self._manifests()
+
+    def write(self, tag: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """One table of a load, built unless an earlier attempt finished it."""
+        path = f"{self._folder(tag)}/{name}"
+        if not self._fs.exists(self._Path(f"{path}/_SUCCESS")):
+            # what a stopped attempt left here is no table yet
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(self, tag: str, names: Sequence[str]) -> None:
+        """Let readers see these tables of the load, each with its number of rows."""
+        counts = {n: self.spark.read.parquet(f"{self._folder(tag)}/{n}").count() for n in names}
+        self._switch({"folder": self._folder(tag), "rows": counts}, tag)
+
+    def _current(self) -> dict:
+        names = list(self._manifests().values())
+        if not names:
+            raise FileNotFoundError(f"no finished load under {self.path}")
+        return self._load(names[-1])
+
+    def counts(self) -> dict[str, int]:
+        return self._current()["rows"]
+
+    def read(self, name: str) -> DataFrame:
+        """A published table."""
+        current = self._current()
+        if name not in current["rows"]:
+            raise KeyError(f"no table {name!r} in the load under {self.path}")
+        return self.spark.read.parquet(f"{current['folder']}/{name}")

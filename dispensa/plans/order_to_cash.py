@@ -339,11 +339,11 @@ def quota_cumulative(src: Tables, sales: DataFrame | None = None) -> DataFrame:
                       F.col("cumulative_qty").cast(SUM_QTY).alias("cumulative_qty"))
 
 
-def quota_lines(src: Tables) -> DataFrame:
+def quota_lines(src: Tables, sales: DataFrame | None = None) -> DataFrame:
     """Each procured sale line within or over its customer's quota, with contractual
     payment days. The quota is compared with the agreement's cumulative quantity over
     all customers, as the contract terms are written."""
-    sales = procured_sales(src)
+    sales = sales if sales is not None else procured_sales(src)
     cum = quota_cumulative(src, sales).select("agreement_id", "created", "cumulative_qty")
     terms = src.quota_terms.filter(F.col("is_active") == 1)
     best = (terms.groupBy("agreement_id", "customer_id")
