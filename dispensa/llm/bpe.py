@@ -5,7 +5,8 @@ entries themselves: a minimal perfect hash answers those with one probe. The res
 merged from single bytes, lowest rank first and leftmost among equals, with a heap over
 a linked list, so a piece of n bytes costs n log n however long it is.
 
-Null and empty texts have no tokens, and decode to empty bytes. Encoding is exact: the
+Null and empty texts have no tokens, and decode to empty bytes; repeated texts get the same
+tokens each time. Encoding is exact: the
 decoded bytes are the text's UTF-8 bytes.
 """
 
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces that a worker remembers before it starts afresh.
 MEMO_PIECES = 400_000
+# Far more than a bucket ever needs: each shift fits with odds of some percent at least.
+_MOST_SHIFTS = 100_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -51,8 +54,9 @@ def latin_pattern(pattern: str) -> str:
     return pattern.replace(r"\S", r"[^\t-\r \x85\xa0]")
 
 
-def _slot(key: int, shift: int, size: int) -> int:
-    return ((key >> 20) + shift * (key & 0xFFFFF | 1)) % size
+def _slot(token: bytes, shift: int, size: int) -> int:
+    """Every shift is the seed of a hash of its own, so no two tokens clash under all of them."""
+    return xxhash.xxh64_intdigest(token, shift) % size
 
 
 def perfect_hash(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +66,8 @@ def perfect_hash(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     first: each looks for a shift that moves all its tokens to free slots. A bucket with
     one token then takes any free slot, stored as its negative.
     """
+    if len(set(tokens)) < len(tokens):
+        raise ValueError("the vocabulary repeats a token")
     size = len(tokens)
     keys = [xxhash.xxh64_intdigest(t) for t in tokens]
     buckets: dict[int, list[int]] = {}
@@ -73,12 +79,12 @@ def perfect_hash(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if len(members) == 1:
             single.append((bucket, members[0]))
             continue
-        shift = 1
-        while True:
-            slots = [_slot(keys[m], shift, size) for m in members]
+        for shift in range(1, _MOST_SHIFTS):
+            slots = [_slot(tokens[m], shift, size) for m in members]
             if len(set(slots)) == len(slots) and all(ranks[s] < 0 for s in slots):
                 break
-            shift += 1
+        else:
+            raise RuntimeError(f"no perfect hash of {size} tokens within {_MOST_SHIFTS} shifts")
         shifts[bucket] = shift
         ranks[slots] = members
     for (bucket, member), slot in zip(single, np.flatnonzero(ranks < 0).tolist()):
@@ -143,7 +149,7 @@ class Encoder:
         size = len(self.slots)
         key = xxhash.xxh64_intdigest(piece)
         shift = self.shifts[key % size]
-        rank = self.slots[-shift - 1 if shift < 0 else _slot(key, shift, size)]
+        rank = self.slots[-shift - 1 if shift < 0 else _slot(piece, shift, size)]
         return rank if self.tokens[rank] == piece else None
 
     def resolve(self, piece: str) -> tuple[int, ...]:

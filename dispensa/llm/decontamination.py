@@ -99,7 +99,7 @@ def _scanner(shared):
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                         item_text: str = "text", part_bytes: int = 16_000_000) -> DataFrame:
-    """``docs`` with a struct column ``found``: ``n_words``, the ``spans`` hit (word numbers
+    """``docs`` with a struct column ``found`` (replacing such a column): ``n_words``, the ``spans`` hit (word numbers
     and character offsets, stop excluded) and the ``items`` whose windows occur.
 
     The benchmark reaches executors in parts of about ``part_bytes`` of text, an automaton
@@ -119,4 +119,5 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text: str = "text
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` without those that hold benchmark text."""
-    return find_benchmark_text(docs, benchmark, text, **options).where(F.size("found.spans") == 0).drop("found")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+    return find_benchmark_text(rows, benchmark, "text", **options).where(F.size("found.spans") == 0).select("row.*")

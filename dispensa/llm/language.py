@@ -7,7 +7,7 @@ prior is the mix of languages on the page's host, smoothed towards that of its s
 then of its address suffix, then of the whole crawl, so a host with few pages leans on
 what it belongs to. A page's own text is left out of its host's counts.
 
-A null or empty page has no text evidence and is placed by its declaration and host; a
+Repeated rows each count as a page. A null or empty page has no text evidence and is placed by its declaration and host; a
 null address has the empty host. Without labelled text there are no languages to choose
 from, and every page gets a null language.
 """
@@ -27,7 +27,10 @@ from dispensa.llm.text import Scratch
 from dispensa.llm.url_rules import host_of
 
 _BUCKETS = 1 << 16
-_HIDDEN = re.compile(r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+# Markup that hides what it encloses, by how it opens and what closes it; other tags hide themselves.
+_OPENING = re.compile(r"<(script\b|style\b|nav\b|!--|)", re.IGNORECASE)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "nav")} | {
+    "!--": re.compile("-->"), "": re.compile(">")}
 # Trigrams of one text depend on each other; beyond this many they add no certainty.
 _EVIDENCE = 60
 
@@ -41,7 +44,20 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def visible_text(html: str | None) -> str:
-    return _HIDDEN.sub(" ", html or "")
+    """The page without markup, scripts, styles, menus and comments. One that is never closed
+    hides only its own tag; that it is not closed is looked up once, so time stays linear."""
+    page, kept, at, unclosed = html or "", [], 0, set()
+    for opening in _OPENING.finditer(page):
+        if opening.start() < at:
+            continue
+        for name in (opening[1].lower(), ""):
+            end = None if name in unclosed else _CLOSING[name].search(page, opening.end())
+            if end:
+                kept.append(page[at:opening.start()])
+                at = end.end()
+                break
+            unclosed.add(name)
+    return " ".join([*kept, page[at:]])
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", rows_per_label: int = 1000) \
@@ -95,7 +111,7 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, page_id: str = "pa
     level of the prior weighs.
     """
     spark = pages.sparkSession
-    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     rows = pages.select(F.col(page_id).alias("page_id"), host_of(F.col(url)).alias("host"), declared.alias("declared"),
                         F.col(html).alias("html"))
     names, table = train(labelled, label=label, rows_per_label=rows_per_label)

@@ -93,7 +93,7 @@ def _clean_batch(docs: DataFrame, index: LineIndex, row_id: str, text: str, min_
         *_HASH, F.coalesce("known", "first").alias("owner"))
     dropped = keyed.join(shared, _HASH).where("doc <> owner").groupBy("doc", "body").agg(
         F.sort_array(F.collect_set("at")).alias("dropped"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("kept_text", "n_lines", "n_dropped")]
     rows = docs.select(F.struct(*columns).alias("row"), F.coalesce(F.col(row_id), F.lit(_LAST)).alias("doc"),
                        F.xxhash64(text).alias("body"), F.col(text).alias("text"))
     joined = rows.join(dropped, ["doc", "body"], "left").select(
@@ -106,7 +106,7 @@ def _clean_batch(docs: DataFrame, index: LineIndex, row_id: str, text: str, min_
 
 def drop_repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "text", batches: int = 4,
                         min_length: int = MIN_LENGTH) -> DataFrame:
-    """``docs`` with ``kept_text``, ``n_lines`` before dropping and ``n_dropped``.
+    """``docs`` with ``kept_text``, ``n_lines`` before dropping and ``n_dropped`` (replacing such columns).
 
     Lines equal but for case (A-Z) and surrounding blanks, with at least ``min_length``
     characters, stay only in the document with the smallest id that holds one. Within that

@@ -130,5 +130,5 @@ def keep_good(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RUL
     # An always-true test of the row number pins the filter above the measures. Otherwise
     # the optimizer pushes it to the scan and writes out every measure within each other.
     pinned = F.monotonically_increasing_id() >= 0
-    return judge(docs, text, rules).withColumn("kept", F.col("kept") & pinned).where("kept").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+    return judge(rows, "text", rules).withColumn("kept", F.col("kept") & pinned).where("kept").select("row.*")

@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 from dispensa.llm.text import Scratch, lines
 
-_MARKS = r"^([ \t]*>)+"
+# The last mark that only marks and blanks precede. Groups repeated by the regex engine would
+# take a stack frame per mark.
+_MARKS = r"^[ \t>]*>"
 # The line that a mail program puts above a quotation, such as "On Monday, A wrote:".
 _INTRODUCTION = r":[ \t]*$"
 # A passage with more holders in its thread is common. This changes the work, not the result.

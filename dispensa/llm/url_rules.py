@@ -13,13 +13,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispensa.llm.text import Scratch
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Keys of trie nodes that hold no label or segment: the path trie of a host, and the
-# unfinished last segments of the rules that end there.
-_PATHS, _ENDS = 0, 1
+# unfinished last segments of the rules that end there, with the longest one's length.
+_PATHS, _ENDS, _LONGEST = 0, 1, 2
 
 
 @dataclass(frozen=True)
@@ -58,54 +60,69 @@ def build_trie(rules: Sequence[UrlRule]) -> dict:
         for segment in whole:
             node = node.setdefault(segment, {})
         node.setdefault(_ENDS, {})[rest] = (rule.name, rule.verdict)
+        node[_LONGEST] = max(len(rest), node.get(_LONGEST, 0))
     return root
 
 
-def find(trie: dict, host: str, path: str) -> tuple[str, str] | None:
-    """Name and verdict of the rule that fits best, or None."""
+def find(trie: dict, host: str, path: str) -> tuple[int, int, str, str] | None:
+    """The rule that fits best, or None: the labels of its host, the length of its path, its
+    name and its verdict."""
     segments = path.split("/")
     best, node = None, trie
-    for label in reversed(host.split(".")):
+    for depth, label in enumerate(reversed(host.split(".")), 1):
         node = node.get(label)
         if node is None:
             break
-        at, found = node.get(_PATHS), None
+        at, found, before = node.get(_PATHS), None, 0
         for segment in segments:
             if at is None:
                 break
             ends = at.get(_ENDS, {})
-            fitting = [end for end in ends if segment.startswith(end)]
-            if fitting:
-                found = ends[max(fitting, key=len)]
-            at = at.get(segment)
+            for n in range(min(len(segment), at.get(_LONGEST, -1)), -1, -1):
+                if segment[:n] in ends:
+                    found = (depth, before + n, *ends[segment[:n]])
+                    break
+            at, before = at.get(segment), before + len(segment) + 1
         best = found or best
     return best
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", default: str = "allow",
-               max_rules: int = 1_000_000) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (replacing such columns).
+def _matches(spark: SparkSession, rules: Sequence[UrlRule], part: int) -> Column:
+    """The best rule of one part of the list, as a struct that sorts by how well it fits."""
+    shared = spark.sparkContext.broadcast(build_trie(rules))
 
-    A URL that no rule fits gets ``default`` and a null ``rule``. A null URL, or one
-    without ``://``, has an empty host and path, which no rule fits. The trie is sent to
-    every executor, so more than ``max_rules`` rules (some hundred MB) are refused; apply
-    a longer list in parts.
-    """
-    if len(rules) > max_rules:
-        raise ValueError(f"{len(rules)} rules exceed max_rules={max_rules}")
-    shared = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-
-    @F.pandas_udf("struct<rule string, verdict string>")
+    @F.pandas_udf("struct<labels int, length int, part int, rule string, verdict string>")
     def match(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         trie = shared.value
         for hosts, paths in batches:
-            found = [find(trie, h, p) or (None, default) for h, p in zip(hosts, paths)]
-            yield pd.DataFrame(found, columns=["rule", "verdict"], dtype=object)
+            found = [find(trie, h, p) or (-1, -1, None, None) for h, p in zip(hosts, paths)]
+            yield pd.DataFrame([(*f[:2], part, *f[2:]) for f in found],
+                               columns=["labels", "length", "part", "rule", "verdict"], dtype=object)
+
+    return match("host", "path")
 
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", default: str = "allow",
+               part_rules: int = 1_000_000) -> DataFrame:
+    """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (replacing such columns).
+
+    A URL that no rule fits gets ``default`` and a null ``rule``. A null URL, or one
+    without ``://``, has an empty host and path, which no rule fits. Of equal rules the last
+    counts; repeated pages are each judged.
+
+    The trie is sent to every executor, so a list of more than ``part_rules`` rules (some
+    hundred MB) is matched in parts. Each part's matches are written down before the next
+    part is sent, and the best match over all parts decides.
+    """
+    spark = pages.sparkSession
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    parts = pages.select(*kept, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    matched = parts.withColumn("match", match("host", "path"))
-    return matched.select(*kept, "host", "path", "match.rule", "match.verdict")
+    rows = pages.select(F.struct(*kept).alias("page"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
+    rows = rows.withColumn("match", _matches(spark, rules[:part_rules], 0))
+    for part in range(1, -(-len(rules) // part_rules)):
+        rows = Scratch(spark, "url_rules").keep(rows, "matches")
+        more = _matches(spark, rules[part * part_rules:(part + 1) * part_rules], part)
+        rows = rows.withColumn("match", F.greatest("match", more))
+    return rows.select("page.*", "host", "path", "match.rule", F.coalesce("match.verdict", F.lit(default)).alias("verdict"))
 
 
 URL_VERDICT_SQL = """
