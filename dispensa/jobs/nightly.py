@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from dispensa.jobs.ingestion import table_root
 from dispensa.operators.maintenance import PartitionedTable, VersionedTable
-from dispensa.plans import credit, dimensions, eshop, logistics, order_to_cash, summaries
+from dispensa.plans import campaigns, credit, dimensions, eshop, logistics, order_to_cash, summaries
+from dispensa.plans.dimensions import current_products
 from dispensa.sources.tables import Tables
 
 
@@ -112,6 +113,20 @@ def _changed_keys(history: DataFrame, key: str, since: Column) -> DataFrame:
     return history.filter(F.col("updated_at") >= since).select(key).distinct()
 
 
+def _differently_rated(src: Tables, stored: DataFrame, since: Column) -> DataFrame:
+    """Stored sales lines that a changed product or procurement agreement shows differently: those
+    with another business date now that the product is a device or no longer one, and those of
+    the unit and product of an agreement touched since."""
+    products = src.product_versions.filter(F.col("updated_at") >= since).select("product_id").distinct()
+    devices = current_products(src.product_versions.join(products, "product_id", "left_semi")).select(
+        "product_id", (F.col("is_device") == 1).alias("_device"))
+    lines = stored.join(products, "product_id", "left_semi").join(devices, "product_id", "left")
+    day = F.to_date(F.when(F.coalesce("_device", F.lit(False)), F.col("confirmed")).otherwise(F.col("created")))
+    redated = lines.filter(~day.eqNullSafe(F.col("business_date"))).select("line_id")
+    terms = src.quota_terms.filter(F.col("updated_at") >= since).select("unit_id", "product_id").distinct()
+    return redated.unionByName(stored.join(terms, ["unit_id", "product_id"], "left_semi").select("line_id"))
+
+
 def source_mark(histories: Sequence[DataFrame], since: Column | None, previous: str | None) -> str | None:
     """Newest update time over the given history tables (one value to the driver).
     After the first run only rows updated since the lookback start can hold a newer
@@ -137,7 +152,7 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     run.dimension("dim_customer", lambda: dimensions.dim_customer(src.customer_versions))
     run.dimension("dim_credit_terms", lambda: dimensions.dim_credit_terms(src.customer_versions))
     run.dimension("dim_storage_category", lambda: dimensions.dim_storage_category(src.product_versions))
-    run.dimension("dim_campaign_scope", lambda: dimensions.dim_campaign_scope(
+    scope = run.dimension("dim_campaign_scope", lambda: dimensions.dim_campaign_scope(
         src.campaigns, src.business_units, src.customer_versions))
     run.dimension("dim_eshop_customer", lambda: dimensions.dim_eshop_customer(src.web_listings))
     run.dimension("dim_eshop_product", lambda: dimensions.dim_eshop_product(src.web_listings))
@@ -149,8 +164,9 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     if since is not None:
         changed_orders = _changed_keys(src.order_versions, "order_id", since)
         lines_of_orders = src.order_line_versions.join(changed_orders, "order_id", "left_semi").select("line_id")
+        stored_lines = run.table("sales_lines", "created_month").read()
         changed_lines = _changed_keys(src.order_line_versions, "line_id", since).unionByName(
-            lines_of_orders).distinct()
+            lines_of_orders).unionByName(_differently_rated(src, stored_lines, since)).distinct()
         # a settlement shows its sale's customer, unit and price, a receipt its settlement's values
         settled_anew = src.settlement_lines.join(
             changed_lines.withColumnRenamed("line_id", "sales_line_id"), "sales_line_id", "left_semi")
@@ -217,8 +233,15 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     rec_orders = run.dimension("receivable_orders", lambda: order_to_cash.receivable_orders(receivables))
 
     # 4. daily summaries: the recent window of days
-    out = run.window("sales_daily", daily_days, lambda: summaries.sales_daily(src, as_of, sales))
-    run.window("product_sales_daily", daily_days, lambda: summaries.product_sales_daily(src, sales))
+    def window_sales(name: str) -> DataFrame:
+        """Facts of the months that a refresh of the table needs; other partitions stay unread."""
+        if not run.table(name, "stat_month").exists():
+            return sales
+        return sales.filter(F.col("created_month") >= F.trunc(F.date_sub(run.end, daily_days), "month"))
+
+    out = run.window("sales_daily", daily_days, lambda: summaries.sales_daily(src, as_of, window_sales("sales_daily")))
+    run.window("product_sales_daily", daily_days,
+               lambda: summaries.product_sales_daily(src, window_sales("product_sales_daily")))
     run.window("product_margin_daily", daily_days, lambda: summaries.product_margin_daily(src, settlements))
     run.window("customer_cash_daily", daily_days, lambda: summaries.customer_cash_daily(src, sales, receivables))
     run.window("settlement_daily", daily_days, lambda: summaries.settlement_daily(src, sales, receivables))
@@ -239,6 +262,16 @@ def wholesale_nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str =
     run.recent_months("eshop_product_monthly", monthly_months, lambda: eshop.eshop_product_monthly(src, shop_products))
     run.recent_months("eshop_salesperson_monthly", monthly_months,
                       lambda: eshop.eshop_salesperson_monthly(src, shop_staff))
+    # Campaigns look back to a customer's first purchase, so their days cover all stored facts.
+    days = run.dimension("campaign_days", lambda: summaries.product_sales_daily(src, sales))
+    run.recent_months("campaign_anomaly_monthly", monthly_months,
+                      lambda: campaigns.campaign_anomaly_monthly(src, days, scope))
+    run.recent_months("campaign_lifecycle_monthly", monthly_months,
+                      lambda: campaigns.campaign_lifecycle_monthly(src, days, scope))
+    run.recent_months("campaign_acquisition_monthly", monthly_months,
+                      lambda: campaigns.campaign_acquisition(src, "month", days, scope))
+    run.recent_months("campaign_acquisition_quarterly", monthly_months,
+                      lambda: campaigns.campaign_acquisition(src, "quarter", days, scope), "quarter")
 
     start = F.date_sub(run.end, daily_days)
     return (out.filter((F.col("stat_date") >= start) & (F.col("stat_date") < run.end))
