@@ -3,16 +3,15 @@ all history, published together."""
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensa.jobs.ingestion import table_root
+from dispensa.jobs.ingestion import source_tag, table_root
 from dispensa.operators.history import current_versions
 from dispensa.operators.maintenance import TableSet
 from dispensa.plans import campaigns, credit, dimensions, eshop, order_to_cash, summaries
-from dispensa.sources.tables import Tables, table_path
+from dispensa.sources.tables import Tables
 
 SOURCES = ("order_versions", "order_line_versions", "settlement_lines", "receipt_lines", "customer_versions",
            "product_versions", "quota_terms", "campaigns", "web_listings", "business_units", "credit_bills", "change_log")
@@ -77,21 +76,6 @@ REPORTS: dict[str, Callable[[Tables, Built], DataFrame]] = {
 PUBLISHED = [*FACTS, *SUMMARIES, *REPORTS]
 
 
-def _source_tag(spark: SparkSession, tables_dir: str) -> str:
-    """Name for the present content of the source tables, from their files' names, sizes and
-    times of change."""
-    jvm, digest = spark.sparkContext._jvm, hashlib.sha1()
-    for name in SOURCES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
-        found = []
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
-        digest.update("\n".join([name, *sorted(found)]).encode())
-    return f"load-{digest.hexdigest()[:16]}"
-
-
 def wholesale_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> TableSet:
     """The published tables of a warehouse."""
     return TableSet(spark, table_root(spark, "wholesale_load", tables_dir, root))
@@ -107,8 +91,8 @@ def wholesale_full_load(spark: SparkSession, tables_dir: str, root: str | None =
     source that is already published writes nothing.
     """
     tables = wholesale_tables(spark, tables_dir, root)
-    tag = _source_tag(spark, tables_dir)
-    if not tables.finished(tag):
+    tag = source_tag(spark, tables_dir, SOURCES)
+    if tables.last_tag() != tag:
         source = Tables(spark, tables_dir)
         current = {name: tables.write(tag, f"current_{name}", lambda name=name, key=key: current_versions(
             getattr(source, name), key)) for name, key in CURRENT.items()}

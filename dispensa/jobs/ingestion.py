@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,21 @@ def table_root(spark: SparkSession, name: str, tables_dir: str, root: str | None
     return f"{root or work_root(spark)}/{name}/{digest}-{LAYOUT}"
 
 
+def source_tag(spark: SparkSession, tables_dir: str, names: Sequence[str]) -> str:
+    """Name for the present content of the source tables, from their files' names, sizes and
+    times of change."""
+    jvm, digest = spark.sparkContext._jvm, hashlib.sha1()
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        found = []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+        digest.update("\n".join([name, *sorted(found)]).encode())
+    return f"load-{digest.hexdigest()[:16]}"
+
+
 def _unique(df: DataFrame, table: str) -> DataFrame:
     return dedupe(df, VERSION_KEYS.get(table))
 

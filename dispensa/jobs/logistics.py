@@ -112,3 +112,7 @@ def outbound_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistics.device_scans(_src(spark, tables_dir))
+
+
+def shelving_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logistics.shelving_backlog(_src(spark, tables_dir))

@@ -3,9 +3,14 @@ model as a DataFrame (nothing is collected to the driver)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dispensa.plans import approvals, campaigns, credit, dimensions, eshop, order_to_cash, summaries
+from dispensa.jobs.ingestion import source_tag, table_root
+from dispensa.operators.maintenance import PartitionedTable
+from dispensa.plans import approvals, campaigns, credit, dimensions, eshop, order_to_cash, periods, summaries
 from dispensa.sources.tables import Tables
 
 
@@ -228,8 +233,6 @@ def campaign_acquisition_quarterly(spark: SparkSession, tables_dir: str) -> Data
 def order_office_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Office minutes (Monday to Friday, 08:00-20:00) from creation to confirmation of
     each current order that has both."""
-    from pyspark.sql import functions as F
-
     from dispensa.functions.worktime import office_minutes
 
     o = order_to_cash.current_orders(_src(spark, tables_dir).order_versions).filter(
@@ -241,6 +244,33 @@ def open_credit_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credit.open_credit_bills(_src(spark, tables_dir))
 
 
+def _stored_days(spark: SparkSession, tables_dir: str, name: str, sources: Sequence[str],
+                 build: Callable[[Tables], DataFrame], root: str | None) -> DataFrame:
+    """A daily table, kept by month; written anew once the source tables have changed."""
+    table = PartitionedTable(spark, f"{table_root(spark, 'days', tables_dir, root)}/{name}", "stat_month")
+    tag = source_tag(spark, tables_dir, sources)
+    if table.last_tag() == tag:
+        return table.read()
+    rows = build(_src(spark, tables_dir)).withColumn("stat_month", F.trunc("stat_date", "month"))
+    return table.replace(rows, None, tag)
+
+
+SALES_TABLES = ("order_versions", "order_line_versions")
+
+
+def customer_control_monthly(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Control report per customer, from the daily figures that it keeps."""
+    sources = (*SALES_TABLES, "settlement_lines", "receipt_lines", "product_versions", "quota_terms")
+    days = _stored_days(spark, tables_dir, "control_days", sources, periods.control_days, root)
+    return periods.customer_control_monthly(days.drop("stat_month"))
+
+
+def sales_reach_periods(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct buyers, products and orders of longer periods, from the daily sets that it keeps."""
+    days = _stored_days(spark, tables_dir, "reach_days", SALES_TABLES, periods.reach_days, root)
+    return periods.sales_reach_periods(days.drop("stat_month"))
+
+
 def customer_cycle_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credit.customer_cycle_monthly(_src(spark, tables_dir))
 

@@ -170,8 +170,17 @@ class _Manifests:
         folder = self._Path(f"{self.path}/_runs")
         if not self._fs.exists(folder):
             return {}
-        names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder))
-        return {n.split("-", 1)[1]: n for n in names if n[0].isdigit()}
+        found: dict[str, str] = {}
+        for name in sorted(s.getPath().getName() for s in self._fs.listStatus(folder)):
+            if name[0].isdigit():
+                tag = name.split("-", 1)[1]
+                found.pop(tag, None)  # a tag that came back counts where it was last
+                found[tag] = name
+        return found
+
+    def last_tag(self) -> str | None:
+        """Tag of the newest finished refresh."""
+        return next(reversed(self._manifests()), None)
 
     def _load(self, name: str) -> dict:
         stream = self._fs.open(self._Path(f"{self.path}/_runs/{name}"))
@@ -291,9 +300,6 @@ class TableSet(_Manifests):
     def _folder(self, tag: str) -> str:
         return f"{self.path}/data/{tag}"
 
-    def finished(self, tag: str) -> bool:
-        return tag in self._manifests()
-
     def write(self, tag: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """One table of a load, built unless an earlier attempt finished it."""
         path = f"{self._folder(tag)}/{name}"

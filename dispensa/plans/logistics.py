@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from dispensa.functions.columns import clean_numeric_id, exact_mean, normalize_label, whole_minutes
 from dispensa.functions.worktime import warehouse_minutes
 from dispensa.operators.history import newest_per_key, point_in_time_join
+from dispensa.operators.windows import running_total
 from dispensa.plans.dimensions import product_intervals, storage_category
 from dispensa.sources.tables import Tables
 
@@ -414,3 +415,38 @@ def device_scans(src: Tables) -> DataFrame:
         "movement_id", "warehouse_id", "owner_id", "product_id", "created",
         F.when(F.col("is_out") == 1, "out").otherwise("in").alias("direction"),
         F.regexp_replace("trace_ref", "[\\r\\n\\t]", "").alias("device_code"))
+
+
+def shelving_backlog(src: Tables) -> DataFrame:
+    """For each received inbound line, what was already waiting for shelving in its warehouse:
+    other lines, their cases, and those of the same owner; and its own wait in whole minutes.
+
+    A line waits from receipt until it is shelved. What waits at a time is what has arrived less
+    what has been shelved by then, so one running sum over arrivals and shelvings answers all
+    lines, however many wait together. Sums run within days, so a busy warehouse is spread
+    over many tasks.
+    """
+    shelf = F.coalesce("shelved", "auto_shelved")
+    lines = unique_inbound(src).filter(F.col("received").isNotNull()).select(
+        "inbound_line_id", "warehouse_id", "owner_id", "received", "cases", shelf.alias("shelf"),
+        F.coalesce(shelf > F.col("received"), F.lit(False)).alias("waits"))
+    # A line that never waits asks too, and moves nothing.
+    moves = lines.select("warehouse_id", "owner_id", F.explode(F.array(
+        F.struct(F.col("received").alias("at"), F.col("waits").cast("int").alias("n")),
+        F.struct(F.when(F.col("waits"), F.col("shelf")).alias("at"), F.lit(-1).alias("n")))).alias("_m"), "cases").select(
+        "warehouse_id", "owner_id", "_m.*", (F.col("cases") * F.col("_m.n")).alias("moved")).filter(F.col("at").isNotNull())
+
+    def waiting(keys: list[str], measures: dict[str, str]) -> DataFrame:
+        at = moves.groupBy(*keys, "at").agg(*[F.sum(c).alias(c) for c in measures])
+        for c, name in measures.items():
+            at = running_total(at, keys, "at", c, name, bucket=F.to_date("at"))
+        return at.select(*keys, F.col("at").alias("received"), *measures.values())
+
+    here = waiting(["warehouse_id"], {"n": "all_lines", "moved": "all_cases"})
+    own = waiting(["warehouse_id", "owner_id"], {"n": "own_lines"})
+    itself = F.col("waits").cast("int")
+    return lines.join(here, ["warehouse_id", "received"]).join(own, ["warehouse_id", "owner_id", "received"]).select(
+        "inbound_line_id", "warehouse_id", "owner_id", "received", (F.col("all_lines") - itself).cast("long").alias("waiting_lines"),
+        (F.col("all_cases") - F.col("cases") * itself).cast(SUM_QTY).alias("waiting_cases"),
+        (F.col("own_lines") - itself).cast("long").alias("waiting_own"),
+        F.when(F.col("waits"), whole_minutes("received", "shelf")).alias("wait_minutes"))

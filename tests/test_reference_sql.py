@@ -100,6 +100,9 @@ JOBS = {
     "receipt_headers": wholesale.receipt_headers,
     "auto_putaways": logistics.auto_putaways,
     "receivable_detail": wholesale.receivable_detail,
+    "sales_reach_periods": wholesale.sales_reach_periods,
+    "customer_control_monthly": wholesale.customer_control_monthly,
+    "shelving_backlog": logistics.shelving_backlog,
     "dim_store": retail.store_dimension,
     "dim_member": retail.member_dimension,
     "dispatches": transport.dispatches,
@@ -114,7 +117,7 @@ SQL = reference_sql()
 WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "replace_window",
            "order_change_stream_capture", "stock_move_stream_workload", "wholesale_nightly_refresh",
            "logistics_nightly_refresh", "transport_nightly_refresh",
-           "dim_store", "dim_member"}
+           "dim_store", "dim_member", "sales_reach_periods", "customer_control_monthly"}
 
 
 def _run(spark, name, tables_dir, tmp_path):
