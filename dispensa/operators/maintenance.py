@@ -245,6 +245,11 @@ class PartitionedTable(_Manifests):
         """A tag for an unscheduled refresh that sorts after all earlier ones."""
         return f"{name}-{len(self._manifests()) + 1:06d}"
 
+    def newest_mark(self) -> str | None:
+        """High-water mark of the newest finished refresh, whatever its tag."""
+        names = list(self._manifests().values())
+        return self._load(names[-1])["mark"] if names else None
+
     def last_mark(self, before: str | None = None) -> str | None:
         """High-water mark recorded by the newest finished run, or by the newest run
         tagged before ``before`` (runs are tagged so that their names sort by date)."""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from dispensa.jobs import ingestion, logistics, nightly, retail, streams, transport, wholesale
+from dispensa.jobs import ingestion, logistics, nightly, receivables, retail, streams, transport, wholesale
 from dispensa.sql import reference_sql
 
 JOBS = {
@@ -100,6 +100,7 @@ JOBS = {
     "receipt_headers": wholesale.receipt_headers,
     "auto_putaways": logistics.auto_putaways,
     "receivable_detail": wholesale.receivable_detail,
+    "receivable_rollforward_monthly": receivables.receivable_rollforward_monthly,
     "sales_reach_periods": wholesale.sales_reach_periods,
     "customer_control_monthly": wholesale.customer_control_monthly,
     "shelving_backlog": logistics.shelving_backlog,
@@ -117,7 +118,7 @@ SQL = reference_sql()
 WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "replace_window",
            "order_change_stream_capture", "stock_move_stream_workload", "wholesale_nightly_refresh",
            "logistics_nightly_refresh", "transport_nightly_refresh",
-           "dim_store", "dim_member", "sales_reach_periods", "customer_control_monthly"}
+           "dim_store", "dim_member", "receivable_rollforward_monthly", "sales_reach_periods", "customer_control_monthly"}
 
 
 def _run(spark, name, tables_dir, tmp_path):

@@ -6,11 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from dispensa.jobs import transport
-from dispensa.operators.capture import history_as_of
-from dispensa.operators.history import dedupe
 from dispensa.operators.maintenance import PartitionedTable
-from dispensa.sources.tables import SCHEMAS, VERSION_KEYS, Tables
-from records import at, log
+from dispensa.sources.tables import Tables
+from records import at, known_at, log
 
 
 def stored(spark, folder, root, name="vehicle_timeline"):
@@ -61,12 +59,10 @@ def test_late_changes_reach_old_shipments(spark, tmp_path):
 
 
 def test_nights_over_a_growing_history_equal_a_full_build(spark, sf001, tmp_path):
-    versions = dedupe(Tables(spark, sf001).change_log, VERSION_KEYS["change_log"])
+    versions = Tables(spark, sf001).change_log
     folder, root = str(tmp_path / "tables"), str(tmp_path / "out")
     for night in ("2025-09-01", "2025-10-20", "2026-03-01"):
-        known = history_as_of(versions, ["source_table", "record_id"], F.lit(night).cast("timestamp_ntz"))
-        known = known.withColumn("updated_at", F.when(F.col("is_active") == 1, F.col("created_at")).otherwise(F.col("updated_at")))
-        known.select(*SCHEMAS["change_log"].names).coalesce(1).write.mode("overwrite").parquet(f"{folder}/change_log.parquet")
+        known_at(versions, "change_log", night).write.mode("overwrite").parquet(f"{folder}/change_log.parquet")
         out = transport.transport_nightly_refresh(spark, folder, night, root=root)
         full = transport.vehicle_timeline(spark, folder)
         assert full.count() > 0 and rows(stored(spark, folder, root).read()) == rows(full)
