@@ -16,8 +16,8 @@ import base64
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -135,7 +135,8 @@ class Encoder:
         self.single = [self.ranks[bytes([b])] for b in range(256)]
         self.any_pieces = regex.compile(pattern).findall
         self.latin_pieces = re.compile(latin_pattern(pattern)).findall
-        self.memo: dict[str, tuple[int, ...]] = {}
+        # Ids of each piece as packed 32-bit numbers: a fraction of a tuple's memory, and joined at once.
+        self.memo: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         try:
@@ -152,18 +153,19 @@ class Encoder:
         rank = self.slots[-shift - 1 if shift < 0 else _slot(piece, shift, size)]
         return rank if self.tokens[rank] == piece else None
 
-    def resolve(self, piece: str) -> tuple[int, ...]:
+    def resolve(self, piece: str) -> bytes:
         data = piece.encode("utf-8")
         rank = self.whole(data)
-        return (rank,) if rank is not None else tuple(merge_bytes(data, self.ranks, self.single))
+        return array("i", [rank] if rank is not None else merge_bytes(data, self.ranks, self.single)).tobytes()
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> bytes:
+        """The text's token ids, packed like the memo's."""
         pieces = self.pieces(text or "")
         if len(self.memo) > MEMO_PIECES:
             self.memo.clear()
         for piece in set(pieces).difference(self.memo):
             self.memo[piece] = self.resolve(piece)
-        return list(chain.from_iterable(map(self.memo.__getitem__, pieces)))
+        return b"".join(map(self.memo.__getitem__, pieces))
 
 
 def _encoder(held: dict, pattern: str) -> Encoder:
@@ -190,7 +192,10 @@ class Tokenizer:
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(shared.value, pattern)
             for texts in batches:
-                yield pa.array((np.array(encoder.encode(t.as_py()), np.int32) for t in texts), pa.list_(pa.int32()))
+                packed = [encoder.encode(t.as_py()) for t in texts]
+                stops = np.cumsum([0, *map(len, packed)]) // 4
+                ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
+                yield pa.ListArray.from_arrays(pa.array(stops, pa.int32()), ids)
 
         return encoded(text)
 
