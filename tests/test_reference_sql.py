@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from dispensa.jobs import ingestion, logistics, nightly, receivables, retail, streams, transport, wholesale
+from dispensa.jobs import audit, closing, ingestion, logistics, nightly, receivables, retail, streams, transport, wholesale
 from dispensa.sql import reference_sql
 
 JOBS = {
@@ -110,6 +110,8 @@ JOBS = {
     "outbound_orders": transport.outbound_orders,
     "transport_notes": transport.transport_notes,
     "transport_nightly_refresh": transport.transport_nightly_refresh,
+    "late_sales_correction": closing.late_sales_correction,
+    "source_integrity_audit": audit.source_integrity_audit,
 }
 
 SQL = reference_sql()
@@ -117,7 +119,7 @@ SQL = reference_sql()
 
 WRITING = {"order_line_nightly_capture", "keyed_upsert", "incremental_load", "replace_window",
            "order_change_stream_capture", "stock_move_stream_workload", "wholesale_nightly_refresh",
-           "logistics_nightly_refresh", "transport_nightly_refresh",
+           "logistics_nightly_refresh", "transport_nightly_refresh", "late_sales_correction", "source_integrity_audit",
            "dim_store", "dim_member", "receivable_rollforward_monthly", "sales_reach_periods", "customer_control_monthly"}
 
 
