@@ -4,7 +4,8 @@ The index remembers, for every line seen so far, the smallest document id that h
 A new batch of documents is compared with all runs by merge joins on the hash; lines that
 no run knows become a new run. When a level has collected several runs they are merged
 into one run of the next level, so a batch never meets more than a few runs per level.
-Runs are bucketed and sorted by hash: neither a look-up nor a merge moves them again.
+Runs are bucketed and sorted by hash, one file a bucket: neither a look-up nor a merge moves
+them again.
 
 Batches are taken in ascending order of id, so the first document to hold a line is the
 one with the smallest id.
@@ -39,10 +40,27 @@ class LineIndex:
 
     def _write(self, entries: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
-        entries.repartition(self.buckets, *_HASH).write.format("parquet").option("path", self.scratch.path(name)) \
+        entries.write.format("parquet").option("path", self.scratch.path(name)) \
             .bucketBy(self.buckets, *_HASH).sortBy(*_HASH).saveAsTable(name)
         return name
 
+    def _merge(self, names: list[str]) -> str:
+        """One run of several, bucket by bucket. A line is in one run only, so a full join on the
+        hash is their union; unlike a union, it keeps the rows of a bucket in one task."""
+        runs = [self.spark.table(name).withColumnRenamed("owner", f"run_{i}") for i, name in enumerate(names)]
+        merged = reduce(lambda a, b: a.join(b.hint("merge"), _HASH, "full"), runs)
+        return self._write(merged.select(*_HASH, F.coalesce(*[f"run_{i}" for i in range(len(runs))]).alias("owner")))
+
+    def _forget(self, level: list[str]) -> None:
+        """Take runs out of the catalog; their files stay until the folder of this use goes."""
+        for name in level:
+            self.spark.sql(f"DROP TABLE {name}")
+        level.clear()
+
+    def close(self) -> None:
+        for level in self.levels:
+            self._forget(level)
+
     def owners(self, seen: DataFrame) -> DataFrame:
         """``seen`` (hash, ``first`` and ``last`` id in the batch) with ``known``, the id
         that an earlier batch recorded, or null."""
@@ -55,17 +73,14 @@ class LineIndex:
 
     def add(self, entries: DataFrame) -> None:
         """Record lines that no run knows, then merge the levels that are full."""
-        self.levels[0].append(self._write(entries))
+        self.levels[0].append(self._write(entries.repartition(self.buckets, *_HASH)))
         for k, level in enumerate(self.levels):
             if len(level) < self.fan_out:
                 break
-            merged = reduce(DataFrame.unionByName, [self.spark.table(name) for name in level])
             if k + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[k + 1].append(self._write(merged))
-            for name in level:  # forgets the names; the files stay until the run's folder goes
-                self.spark.sql(f"DROP TABLE {name}")
-            level.clear()
+            self.levels[k + 1].append(self._merge(level))
+            self._forget(level)
 
 
 def _keyed_lines(docs: DataFrame, row_id: str, text: str, min_length: int) -> DataFrame:
@@ -84,11 +99,12 @@ def _without(rows: Column, dropped: Column) -> Column:
     return F.flatten(F.zip_with(starts, stops, lambda a, b: F.slice(rows, a + 1, b - a)))
 
 
-def _clean_batch(docs: DataFrame, index: LineIndex, row_id: str, text: str, min_length: int) -> DataFrame:
+def _clean_batch(docs: DataFrame, index: LineIndex, row_id: str, text: str, min_length: int, last: bool) -> DataFrame:
     keyed = _keyed_lines(docs, row_id, text, min_length)
     seen = keyed.groupBy(*_HASH).agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     owned = index.scratch.keep(index.owners(seen), "owned")
-    index.add(owned.where("known IS NULL").select(*_HASH, F.col("first").alias("owner")))
+    if not last:  # no batch would read its run
+        index.add(owned.where("known IS NULL").select(*_HASH, F.col("first").alias("owner")))
     shared = owned.where("known IS NOT NULL OR first < last").select(
         *_HASH, F.coalesce("known", "first").alias("owner"))
     dropped = keyed.join(shared, _HASH).where("doc <> owner").groupBy("doc", "body").agg(
@@ -122,7 +138,8 @@ def drop_repeated_lines(docs: DataFrame, row_id: str = "doc_id", text: str = "te
         batch = docs if low is None else docs.where((ident > low) | ident.isNull())
         if high is not None:
             batch = batch.where(ident <= high)
-        cleaned.append(_clean_batch(batch, index, row_id, text, min_length))
+        cleaned.append(_clean_batch(batch, index, row_id, text, min_length, last=high is None))
+    index.close()
     return reduce(DataFrame.unionByName, cleaned)
 
 

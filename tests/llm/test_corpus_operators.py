@@ -90,6 +90,22 @@ def test_every_close_pair_meets_and_passes_the_chains():
                    for s, mask in masks)
 
 
+def test_merged_line_runs_keep_one_sorted_file_a_bucket(spark):
+    index = line_dedup.LineIndex(spark, Scratch(spark, "line_runs"), fan_out=2, buckets=4)
+    entries = lambda k: spark.range(1000 * k, 1000 * k + 1000).selectExpr("xxhash64(id) AS h1", "xxhash64(1, id) AS h2", "id AS owner")
+    for k in range(4):
+        index.add(entries(k))
+    [run] = index.runs()
+    files = run.inputFiles()
+    assert [len(level) for level in index.levels] == [0, 0, 1] and len(files) == 4
+    assert sorted(r.owner for r in run.collect()) == list(range(4000))
+    for file in files:
+        hashes = [(r.h1, r.h2) for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert hashes == sorted(hashes)
+    index.close()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
 def test_repeated_lines_stay_with_the_smallest_id(spark):
     texts = ODD + [(20, "A shared line\nown line of twenty\nshort"), (21, " a SHARED line \nshort\n\n"),
                    (19, "a shared line"), (22, "twice in one text\ntwice in one text")]
