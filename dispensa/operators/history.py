@@ -137,6 +137,27 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return left.join(r, cond, how)
 
 
+def range_join(points: DataFrame, intervals: DataFrame, key: str | Sequence[str], at: str,
+               span: tuple[str, str] = ("starts", "ends")) -> DataFrame:
+    """Every point with each interval of its key that holds it, both ends included.
+
+    An interval is filed under the one or two time bins it touches, of a width that suits its
+    length (a power of two, in days). A point looks into its own bin of each width in use. So a
+    key with many intervals compares only those near a point, and a key that most rows share is
+    spread over time. The widths are found first; there are at most 32. Reversed intervals hold
+    nothing.
+    """
+    start, end = span
+    day = lambda c: F.unix_date(F.to_date(c))
+    sized = intervals.filter(F.col(start) <= F.col(end)).withColumn("_width", F.length(F.bin(day(end) - day(start))))
+    widths = [w for (w,) in sized.select("_width").distinct().collect()]
+    bin_of = lambda c, width: F.call_function("shiftright", day(c), width)
+    filed = sized.withColumn("_bin", F.explode(F.array_distinct(F.array(*[bin_of(c, F.col("_width")) for c in span]))))
+    looked = points.withColumn("_width", F.explode(F.array(*map(F.lit, widths)).cast("array<int>"))).withColumn(
+        "_bin", bin_of(at, F.col("_width")))
+    return looked.join(filed, [*_keys(key), "_width", "_bin"]).filter(F.col(at).between(F.col(start), F.col(end))).drop("_width", "_bin")
+
+
 def merge_live_archive(live: DataFrame, archive: DataFrame, key: str | Sequence[str], ts: str) -> DataFrame:
     """Stack live and archived records and keep the latest of each key by ``ts`` (ties
     prefer the live record); a partial top-1 per key, so copies never move whole."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispensa.functions.columns import decimal_ratio, decode, flag
-from dispensa.operators.history import current_versions, point_in_time_join
+from dispensa.operators.history import current_versions, point_in_time_join, range_join
 from dispensa.operators.windows import running_total
 from dispensa.plans.dimensions import current_products, customer_intervals
 from dispensa.sources.tables import Tables
@@ -316,12 +316,8 @@ def procured_sales(src: Tables) -> DataFrame:
     orders = current_orders(src.order_versions)
     lines = current_lines(src.order_line_versions, orders).filter(
         (F.col("status") == 1) & F.col("created").isNotNull())
-    agr = quota_agreements(src.quota_terms).select(
-        "agreement_id", F.col("unit_id").alias("_a_unit"), F.col("product_id").alias("_a_product"), "starts", "ends")
-    cond = ((F.col("unit_id") == F.col("_a_unit")) & (F.col("product_id") == F.col("_a_product"))
-            & (F.col("starts") <= F.col("created")) & (F.col("created") <= F.col("ends")))
-    return (lines.join(agr, cond).select("agreement_id", "unit_id", "product_id", "customer_id", "line_id",
-                                         "created", "quantity")
+    return (range_join(lines, quota_agreements(src.quota_terms), ["unit_id", "product_id"], "created")
+            .select("agreement_id", "unit_id", "product_id", "customer_id", "line_id", "created", "quantity")
             .dropDuplicates(["agreement_id", "line_id"]))
 
 
