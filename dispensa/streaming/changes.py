@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from dispensa.operators.maintenance import PartitionedTable
 from dispensa.sources.tables import SCHEMAS
 
+# Input of one micro-batch. Each batch costs a fixed number of jobs, so their number has to
+# follow the amount of data, not the number of files.
+BATCH_BYTES = 1 << 30
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder, read as a stream under its declared schema: ``name.parquet``,
     a single file or a folder of part files, and any ``name-*.parquet`` that arrive later."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{tables_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}"))
 
 
