@@ -45,3 +45,13 @@ def test_more_data_than_a_batch_takes_is_split(spark, moves, tmp_path, monkeypat
     [day] = changes.stock_move_workload(spark, moves, root).collect()
     assert (day.moves, day.cases, day.loose) == (5, 10, 5)
     assert batches(spark, root) > 1
+
+
+def test_many_small_files_of_orders_are_one_batch(spark, tmp_path):
+    rows = [{"order_id": k, "row_hash": f"{k}-{seen}", "status": seen, "created_at": DAY + dt.timedelta(days=seen),
+             "updated_at": DAY + dt.timedelta(days=seen), "is_active": int((k, seen) != (2, 2))} for k in (1, 2, 3) for seen in (2, 1)]
+    write_files(spark, tmp_path, "order_versions", rows)
+    root = str(tmp_path / "out")
+    stored = changes.order_change_capture(spark, str(tmp_path), root)
+    assert sorted(r.row_hash for r in stored.collect()) == ["1-2", "3-2"]
+    assert batches(spark, root) == 1
