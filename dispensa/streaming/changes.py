@@ -21,6 +21,10 @@ from dispensa.sources.tables import SCHEMAS
 # follow the amount of data, not the number of files.
 BATCH_BYTES = 1 << 30
 
+# Most partitions of a stream's state, ample for one batch. Each of their tasks reports to
+# Spark's driver on all of them, so what the driver receives grows with their number squared.
+STATE_PARTITIONS = 200
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder, read as a stream under its declared schema: ``name.parquet``,
@@ -43,8 +47,15 @@ def _run(stream: DataFrame, table: PartitionedTable, key: list[str], checkpoint:
         else:
             table.upsert(rows, rows.select(*key), key, tag)
 
-    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(write).trigger(availableNow=True).start())
+    # a stream copies the session's settings as it starts; one that resumes keeps its partitions
+    conf, setting = table.spark.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(setting)
+    conf.set(setting, str(min(int(partitions), STATE_PARTITIONS)))
+    try:
+        query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+                 .foreachBatch(write).trigger(availableNow=True).start())
+    finally:
+        conf.set(setting, partitions)
     query.awaitTermination()
 
 

@@ -55,3 +55,15 @@ def test_many_small_files_of_orders_are_one_batch(spark, tmp_path):
     stored = changes.order_change_capture(spark, str(tmp_path), root)
     assert sorted(r.row_hash for r in stored.collect()) == ["1-2", "3-2"]
     assert batches(spark, root) == 1
+
+
+def test_state_partitions_do_not_follow_a_large_session_setting(spark, moves, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "STATE_PARTITIONS", 2, raising=False)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) > 2
+    root = tmp_path / "out"
+    [day] = changes.stock_move_workload(spark, moves, str(root)).collect()
+    assert (day.moves, day.cases, day.loose) == (5, 10, 5)
+    for operator in (0, 1):  # dropping repeats, then counting
+        assert len(list((root / "checkpoint" / "state" / str(operator)).glob("[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
