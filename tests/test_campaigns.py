@@ -67,11 +67,33 @@ def test_lifecycle_of_odd_campaigns(spark):
     assert lifecycle(spark, [campaign(1, "2024-03-01", "2024-04-01")], sales=[]) == []
 
 
-@pytest.mark.parametrize("report", [campaign_lifecycle_monthly, lambda src, daily, scope: campaign_acquisition(src, "month", daily, scope)],
-                         ids=["lifecycle", "acquisition"])
-def test_a_common_product_is_not_matched_with_campaigns_of_other_units(spark, report):
+def acquisition(spark, grain, campaigns, sales=SALES):
+    src, daily, scope = inputs(spark, campaigns, sales, PAIRS)
+    rows = campaign_acquisition(src, grain, daily, scope).collect()
+    return sorted((r[0].month, r.campaign_id, r.product_id, int(r.sales), r.first_buyers, int(r.first_sales), r.multi_day_buyers) for r in rows)
+
+
+def test_acquisition_by_month_and_quarter(spark):
+    """A buyer is new in the period of the first purchase ever, also when that was before the campaign."""
+    campaigns = [campaign(1, "2024-02-10", "2024-07-02", [7, 7, None])]
+    assert acquisition(spark, "month", campaigns) == [(3, 1, 7, 21, 0, 0, 1), (4, 1, 7, 30, 1, 30, 0), (7, 1, 7, 40, 0, 0, 0)]
+    assert acquisition(spark, "quarter", campaigns) == [(1, 1, 7, 31, 1, 31, 1), (4, 1, 7, 30, 1, 30, 0), (7, 1, 7, 90, 1, 50, 0)]
+
+
+def test_acquisition_of_odd_campaigns(spark):
+    """Of a campaign stored twice, each row's sales and days count twice; one without a start or end has none."""
+    twice = [campaign(1, "2024-03-01", "2024-03-31"), campaign(1, "2024-04-01", "2024-05-02")]
+    assert acquisition(spark, "month", twice) == [(3, 1, 7, 42, 0, 0, 1), (4, 1, 7, 60, 1, 60, 1)]
+    assert acquisition(spark, "month", [campaign(1, "2024-03-01", None), campaign(2, None, "2024-05-01")]) == []
+    assert acquisition(spark, "quarter", [campaign(1, "2024-03-01", "2024-04-01")], sales=[]) == []
+
+
+@pytest.mark.parametrize("report,bounds", [
+    (campaign_lifecycle_monthly, ["stat_month <= "]),
+    (lambda src, *rest: campaign_acquisition(src, "month", *rest), ["stat_month >= ", "stat_month <= "])], ids=["lifecycle", "acquisition"])
+def test_a_common_product_is_matched_on_unit_and_time_too(spark, report, bounds):
     """Joined on the product alone, sales of a product that all campaigns list would be repeated for each campaign."""
     frame = report(*inputs(spark, [campaign(1, "2024-03-01", "2024-04-01")], SALES, PAIRS))
     plan = re.sub(r"#\d+L?", "", frame._jdf.queryExecution().optimizedPlan().toString())
     joins = [line for line in plan.splitlines() if "Join Inner" in line and "product_id = product_id" in line]
-    assert joins and all("unit_id = unit_id" in join for join in joins)
+    assert joins and all(part in join for join in joins for part in ["unit_id = unit_id", *bounds])
