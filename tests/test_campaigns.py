@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from dispensa.jobs import wholesale
 from dispensa.plans.campaigns import campaign_acquisition, campaign_lifecycle_monthly
 from dispensa.sources.tables import SCHEMAS, Tables
 
@@ -97,3 +98,14 @@ def test_a_common_product_is_matched_on_unit_and_time_too(spark, report, bounds)
     plan = re.sub(r"#\d+L?", "", frame._jdf.queryExecution().optimizedPlan().toString())
     joins = [line for line in plan.splitlines() if "Join Inner" in line and "product_id = product_id" in line]
     assert joins and all(part in join for join in joins for part in ["unit_id = unit_id", *bounds])
+
+
+def test_acquisition_sums_up_daily_sales_once(spark, sf001):
+    """First purchases and the sales of the period come from one shuffle of the daily sums."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = wholesale.campaign_acquisition_monthly(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sums = re.findall(r"[+:]- (\w*Exchange).*hashpartitioning\(_groupingexpression#\d+, product_id", plan)
+    assert sorted(sums) == ["Exchange", "ReusedExchange"]
